@@ -31,20 +31,20 @@ def translate_column(df: DataFrame, column: str, dictionary: DataFrame,
     return joined.withColumn(output, translated).drop("__origen", "__destino")
 
 
-_SPACES = re.compile(r"\s+")
+def _make_name_key_udf():
+    # The body is defined inside this factory so it is shipped to the Python
+    # workers by value: they need no access to this package.
+    def fold_all(names: pd.Series) -> pd.Series:
+        spaces = re.compile(r"\s+")
 
+        def fold(name: str) -> str:
+            decomposed = unicodedata.normalize("NFKD", name)
+            stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+            return spaces.sub(" ", stripped.lower().strip())
 
-def _fold(name: str | None) -> str | None:
-    if name is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", name)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return _SPACES.sub(" ", stripped.lower().strip())
+        return names.map(fold, na_action="ignore")
 
-
-@F.pandas_udf(T.StringType())
-def _name_key_udf(names: pd.Series) -> pd.Series:
-    return names.map(_fold, na_action="ignore")
+    return F.pandas_udf(fold_all, T.StringType())
 
 
 def name_key(c: Column) -> Column:
@@ -54,4 +54,4 @@ def name_key(c: Column) -> Column:
     Spark has no Unicode normalisation function, so this is an Arrow-batched
     pandas UDF; callers apply it to distinct names only.
     """
-    return _name_key_udf(c)
+    return _make_name_key_udf()(c)
