@@ -44,7 +44,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     machine-local folder.  The RDD checkpoint directory is aligned with it so
     that ``DataFrame.checkpoint`` writes to the same shared storage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

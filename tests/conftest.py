@@ -24,13 +24,14 @@ def data_dir(scale: str = "sf0.001") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Tests own a fresh checkpoint folder so streaming checkpoints and
+    # published tables never leak between runs.
     session = build_session("local[4]", **{
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.enabled": "false",
         "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="paisaje-test-"),
     })
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="paisaje-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
