@@ -98,3 +98,48 @@ WITH RECURSIVE walk(start, cur, visited, steps, cycle, done) AS (
 SELECT start AS nombre_origen, CASE WHEN cycle THEN NULL ELSE cur END AS nombre_final,
        CAST(steps AS INTEGER) AS pasos, cycle AS ciclo
 FROM walk WHERE done"""
+
+
+def _tokens(key):
+    return F.array_distinct(F.filter(F.split(key, " "), lambda t: F.length(t) > 0))
+
+
+def name_match_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Best relational country for each translated document name that matches none exactly.
+
+    Candidates never come from all pairs.  A document name is paired with
+    the relational names of equal folding key (score 1, method 'forma') and
+    with the relational names containing its rarest token, the folded token
+    shared by the fewest relational names (method 'token').  Token pairs
+    are scored by 1 - Levenshtein distance / longer length of the folded
+    names.  Returns (pais_documento, documentos, id_pais, nombre_pais,
+    puntaje, metodo) for the best candidate of each name (ties: smallest
+    id_pais).
+    """
+    from paisaje.functions.names import translate_column
+
+    s = Sources(spark, source_dir)
+    docs = translate_column(
+        s.costos_turisticos.select("_id", "pais").unionByName(s.indice_big_mac.select("_id", "pais")),
+        "pais", s.traducciones).where(F.col("pais").isNotNull())
+    names = s.paises.select("id_pais", "nombre_pais")
+    unmatched = docs.join(names, F.col("pais") == F.col("nombre_pais"), "left_anti").groupBy("pais").agg(
+        F.count(F.lit(1)).alias("documentos"))
+    doc_keys = unmatched.withColumn("__k", name_key(F.col("pais"))).withColumn("__toks", _tokens(F.col("__k")))
+    rel_keys = names.withColumn("__rk", name_key(F.col("nombre_pais")))
+    rel_tokens = rel_keys.select("id_pais", "nombre_pais", "__rk", F.explode(_tokens(F.col("__rk"))).alias("__t"))
+    freq = rel_tokens.groupBy("__t").agg(F.count(F.lit(1)).alias("__f"))
+    rarest = doc_keys.select("pais", F.explode("__toks").alias("__t")).join(freq, "__t").groupBy("pais").agg(
+        F.min_by("__t", F.struct("__f", "__t")).alias("__t"))
+    by_token = doc_keys.join(rarest, "pais").join(rel_tokens, "__t").select(
+        "pais", "documentos", "id_pais", "nombre_pais",
+        (1 - F.levenshtein("__k", "__rk") / F.greatest(F.length("__k"), F.length("__rk"))).alias("puntaje"),
+        F.lit("token").alias("metodo"))
+    by_form = doc_keys.join(rel_keys, F.col("__k") == F.col("__rk")).select(
+        "pais", "documentos", "id_pais", "nombre_pais", F.lit(1.0).alias("puntaje"), F.lit("forma").alias("metodo"))
+    candidates = by_form.unionByName(by_token)
+    best = candidates.groupBy("pais", "documentos").agg(F.max_by(
+        F.struct("id_pais", "nombre_pais", "puntaje", "metodo"),
+        F.struct("puntaje", F.when(F.col("metodo") == "forma", 1).otherwise(0), -F.col("id_pais"))).alias("__b"))
+    return best.select(F.col("pais").alias("pais_documento"), "documentos", "__b.id_pais", "__b.nombre_pais",
+                       "__b.puntaje", "__b.metodo")
