@@ -19,7 +19,7 @@ from paisaje.functions.calendar import utc_date, utc_month_start, utc_wall_clock
 from paisaje.functions.documents import flatten_cost_documents as flatten
 from paisaje.functions.names import translate_column
 from paisaje.functions.numeric import nan_to_null, sum_strict
-from paisaje.operators.stats import exact_median
+from paisaje.operators.stats import exact_mean, exact_median
 from paisaje.session import job_folder
 from paisaje.sources.tables import COST_CATEGORIES, COST_ROOT, PRICE_LEAF, SCHEMAS, Sources
 
@@ -76,7 +76,7 @@ def country_cost_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return docs.where(F.col("pais").isNotNull()).groupBy("pais").agg(
         F.count(F.lit(1)).alias("documentos"),
         F.min("registrado_en").alias("primera"), F.max("registrado_en").alias("ultima"),
-        *[F.avg(c).alias(f"media_{c}") for c in COST_CATEGORIES],
+        *[exact_mean(F.col(c)).alias(f"media_{c}") for c in COST_CATEGORIES],
         exact_median(daily_cost()).alias("mediana_diaria"))
 
 
@@ -107,7 +107,7 @@ def monthly_cost_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.groupBy("continente", utc_month_start(F.col("registrado_en")).alias("mes")).agg(
         F.count(F.lit(1)).alias("documentos"),
         exact_median(F.col("diario")).alias("mediana_diaria"),
-        F.avg("diario").alias("media_diaria"))
+        exact_mean(F.col("diario")).alias("media_diaria"))
 
 
 def document_country_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,8 +321,10 @@ COUNTRY_COST_SUMMARY_SQL = "WITH " + FLAT_DOCS_CTE + """,
 tr AS (SELECT f.*, CASE WHEN t.nombre_origen IS NOT NULL THEN t.nombre_destino ELSE f.pais END AS nombre
        FROM flat f LEFT JOIN traducciones t ON f.pais = t.nombre_origen)
 SELECT nombre AS pais, count(*) AS documentos, min(registrado_en) AS primera, max(registrado_en) AS ultima,
-       avg(hospedaje) AS media_hospedaje, avg(comida) AS media_comida, avg(transporte) AS media_transporte,
-       avg(entretenimiento) AS media_entretenimiento,
+       CAST(avg(CAST(hospedaje AS DECIMAL(38,10))) AS DOUBLE) AS media_hospedaje,
+       CAST(avg(CAST(comida AS DECIMAL(38,10))) AS DOUBLE) AS media_comida,
+       CAST(avg(CAST(transporte AS DECIMAL(38,10))) AS DOUBLE) AS media_transporte,
+       CAST(avg(CAST(entretenimiento AS DECIMAL(38,10))) AS DOUBLE) AS media_entretenimiento,
        median(hospedaje + comida + transporte + entretenimiento) AS mediana_diaria
 FROM tr WHERE nombre IS NOT NULL GROUP BY nombre"""
 
@@ -346,7 +348,7 @@ MONTHLY_COST_TREND_SQL = "WITH " + FLAT_DOCS_CTE + """
 SELECT continente, CAST(date_trunc('month', registrado_en AT TIME ZONE 'UTC') AS DATE) AS mes,
        count(*) AS documentos,
        median(hospedaje + comida + transporte + entretenimiento) AS mediana_diaria,
-       avg(hospedaje + comida + transporte + entretenimiento) AS media_diaria
+       CAST(avg(CAST(hospedaje + comida + transporte + entretenimiento AS DECIMAL(38,10))) AS DOUBLE) AS media_diaria
 FROM flat
 WHERE registrado_en IS NOT NULL AND hospedaje IS NOT NULL AND comida IS NOT NULL
   AND transporte IS NOT NULL AND entretenimiento IS NOT NULL
