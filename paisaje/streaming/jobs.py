@@ -33,14 +33,15 @@ def _run_keyed(spark: SparkSession, name: str, source_dir: str, aggregated: Data
     return table
 
 
-def _translated_cost_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    docs = document_stream(spark, source_dir, "costos_turisticos")
+def _translated_cost_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    docs = document_stream(spark, source_dir, "costos_turisticos", max_files)
     return translate_column(docs, "pais", Sources(spark, source_dir).traducciones)
 
 
-def stream_latest_cost_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_latest_cost_per_country(spark: SparkSession, source_dir: str,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest cost document per translated name, kept as documents stream in."""
-    docs = _translated_cost_stream(spark, source_dir).where(F.col("pais").isNotNull())
+    docs = _translated_cost_stream(spark, source_dir, max_files_per_trigger).where(F.col("pais").isNotNull())
     latest = docs.groupBy("pais").agg(F.max(F.struct(
         F.col("registrado_en").isNotNull().alias("o1"), F.col("registrado_en").alias("o2"),
         F.col("_id").alias("o3"), *cost_prices())).alias("__r"))
@@ -51,9 +52,10 @@ def stream_latest_cost_per_country(spark: SparkSession, source_dir: str) -> Data
     return _run_keyed(spark, "latest_cost", source_dir, out, schema, ["pais"]).read()
 
 
-def stream_big_mac_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_big_mac_upsert(spark: SparkSession, source_dir: str,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Most recent Big Mac price per translated name, merged from the document stream."""
-    docs = document_stream(spark, source_dir, "indice_big_mac")
+    docs = document_stream(spark, source_dir, "indice_big_mac", max_files_per_trigger)
     docs = translate_column(docs, "pais", Sources(spark, source_dir).traducciones).withColumn(
         "precio_big_mac_usd", nan_to_null(F.col("precio_big_mac_usd")))
     docs = docs.where(F.col("pais").isNotNull() & F.col("fecha_publicacion").isNotNull()
@@ -66,9 +68,10 @@ def stream_big_mac_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return _run_keyed(spark, "big_mac_upsert", source_dir, out, schema, ["pais"]).read()
 
 
-def stream_country_doc_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_country_doc_counts(spark: SparkSession, source_dir: str,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Running distinct-document counts per translated name (null names form one row)."""
-    docs = _translated_cost_stream(spark, source_dir).dropDuplicates(["_id"])
+    docs = _translated_cost_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["_id"])
     counts = docs.groupBy("pais").agg(F.count(F.lit(1)).alias("documentos"),
                                       F.max("registrado_en").alias("ultimo"))
     schema = T.StructType([T.StructField("pais", T.StringType()), T.StructField("documentos", T.LongType()),
@@ -76,9 +79,10 @@ def stream_country_doc_counts(spark: SparkSession, source_dir: str) -> DataFrame
     return _run_keyed(spark, "country_counts", source_dir, counts, schema, ["pais"]).read()
 
 
-def stream_continent_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_continent_daily_counts(spark: SparkSession, source_dir: str,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct documents per continent and UTC day; late rows update their own day."""
-    docs = document_stream(spark, source_dir, "costos_turisticos").where(
+    docs = document_stream(spark, source_dir, "costos_turisticos", max_files_per_trigger).where(
         F.col("registrado_en").isNotNull()).dropDuplicates(["_id"])
     complete = F.lit(True)
     for p in cost_prices():
@@ -90,10 +94,11 @@ def stream_continent_daily_counts(spark: SparkSession, source_dir: str) -> DataF
     return _run_keyed(spark, "continent_daily", source_dir, counts, schema, ["continente", "dia"]).read()
 
 
-def stream_weekly_continent_median(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_weekly_continent_median(spark: SparkSession, source_dir: str,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Approximate weekly median daily cost per continent over the document stream."""
-    docs = document_stream(spark, source_dir, "costos_turisticos").dropDuplicates(["_id"]).select(
-        "continente", "registrado_en", *cost_prices())
+    docs = document_stream(spark, source_dir, "costos_turisticos", max_files_per_trigger).dropDuplicates(
+        ["_id"]).select("continente", "registrado_en", *cost_prices())
     daily = F.col("hospedaje") + F.col("comida") + F.col("transporte") + F.col("entretenimiento")
     rows = docs.where(F.col("registrado_en").isNotNull() & daily.isNotNull()).withColumn("diario", daily)
     weekly = rows.groupBy("continente", utc_week_monday(F.col("registrado_en")).alias("semana")).agg(
@@ -113,14 +118,15 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("problemas", T.ArrayType(T.StringType()))])
 
 
-def stream_clean_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_clean_documents(spark: SparkSession, source_dir: str,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Route each streamed cost document once to the clean table or the quarantine."""
     from paisaje.plans.documents import _issues
     from paisaje.sources.tables import COST_ROOT, PRICE_LEAF
     from functools import reduce
 
     s = Sources(spark, source_dir)
-    raw = document_stream(spark, source_dir, "costos_turisticos").dropDuplicates(["_id"])
+    raw = document_stream(spark, source_dir, "costos_turisticos", max_files_per_trigger).dropDuplicates(["_id"])
     docs = translate_column(raw, "pais", s.traducciones, output="__traducido")
     known = s.paises.select(F.col("nombre_pais").alias("__known")).distinct()
     docs = docs.join(known, F.col("__traducido") == F.col("__known"), "left")
