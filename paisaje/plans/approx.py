@@ -4,7 +4,8 @@ Quantiles use ``percentile_approx`` (Greenwald-Khanna summaries merged
 across tasks); with accuracy 10 000 the rank error is at most 1/10 000 of
 the count, well inside the one-percent bound the reports need, and the
 summary size is fixed whatever the row count.  Distinct counts use
-HyperLogLog++ with a 0.5% standard error.
+HyperLogLog++ with a 1% standard error (near-exact linear counting below
+about ten thousand distinct values per group).
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from paisaje.plans.reports import COST, _star
 from paisaje.sources.tables import COST_CATEGORIES, Sources
 
 ACCURACY = 10_000
-DISTINCT_RSD = 0.005
+DISTINCT_RSD = 0.01
 
 
 def approx_quantiles(col: str, probabilities: list[float]):
@@ -55,7 +56,7 @@ def approx_continent_box_stats(spark: SparkSession, source_dir: str) -> DataFram
 
 def approx_document_category_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of each cost category."""
-    docs = distinct_cost_documents(Sources(spark, source_dir).costos_turisticos)
+    docs = distinct_cost_documents(Sources(spark, source_dir).costos_turisticos, list(COST_CATEGORIES))
     prices = category_rows(docs, [])
     agg = prices.groupBy("categoria").agg(F.count(F.lit(1)).alias("n"),
                                           approx_quantiles("precio", [0.1, 0.5, 0.9]).alias("__q"))
@@ -65,10 +66,10 @@ def approx_document_category_quantiles(spark: SparkSession, source_dir: str) ->
 
 def approx_distinct_names_per_continent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per stored continent: exact distinct documents, approximate distinct spellings."""
-    # Rows equal in _id are replays of one document, so after one shuffle on
-    # _id a plain count is the exact distinct-document count; this avoids the
-    # row-expanding plan Spark uses for count(DISTINCT) beside another aggregate.
-    c = Sources(spark, source_dir).costos_turisticos.select("_id", "continente", "pais").dropDuplicates(["_id"])
+    # Rows equal in _id are replays of one document, so after one de-duplicating
+    # shuffle a plain count is the exact distinct-document count; this avoids
+    # the row-expanding plan Spark uses for count(DISTINCT) beside another aggregate.
+    c = Sources(spark, source_dir).costos_turisticos.select("_id", "continente", "pais").distinct()
     return c.groupBy("continente").agg(
         F.count(F.lit(1)).alias("documentos"),
         F.approx_count_distinct("pais", DISTINCT_RSD).alias("nombres"))
@@ -82,7 +83,7 @@ def approx_top_document_countries(spark: SparkSession, source_dir: str, k: int =
     any error bound; the top k come from a distributed top-k.
     """
     s = Sources(spark, source_dir)
-    docs = translate_column(s.costos_turisticos.select("_id", "pais").dropDuplicates(["_id"]), "pais",
+    docs = translate_column(s.costos_turisticos.select("_id", "pais").distinct(), "pais",
                             s.traducciones)
     counts = docs.where(F.col("pais").isNotNull()).groupBy("pais").agg(F.count(F.lit(1)).alias("documentos"))
     return counts.orderBy(F.col("documentos").desc(), F.col("pais")).limit(k)

@@ -1,10 +1,12 @@
 """Jobs over the exported document collections (cost and Big Mac documents).
 
 Document exports replay some rows (same ``_id``, same content), so jobs that
-count documents first keep one row per ``_id`` with a hash-partitioned
-``dropDuplicates``; aggregations then run with map-side partial aggregation,
-which keeps the hot country (a large share of all documents) from
-overloading one task.
+count documents first keep one row per ``_id``.  Because replays are exact
+copies, that is a ``distinct`` over ``_id`` and just the columns the job
+needs: a hash aggregate with partial de-duplication before the shuffle (a
+``dropDuplicates(["_id"])`` would plan a sort-based ``first()`` aggregate).
+Aggregations then run with map-side partial aggregation, which keeps the hot
+country (a large share of all documents) from overloading one task.
 """
 
 from __future__ import annotations
@@ -27,9 +29,14 @@ FLAT_COLUMNS = ["_id", "pais", "capital", "continente", "region", "poblacion",
                 *COST_CATEGORIES, "registrado_en"]
 
 
-def distinct_cost_documents(costos: DataFrame) -> DataFrame:
-    """Flattened cost documents, one row per ``_id`` (replays removed)."""
-    return flatten(costos).dropDuplicates(["_id"])
+def distinct_cost_documents(costos: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Flattened cost documents, one row per ``_id`` (replays removed).
+
+    ``columns`` limits the flattened columns kept beside ``_id``; only those
+    take part in the de-duplicating shuffle.
+    """
+    keep = [c for c in (columns or FLAT_COLUMNS) if c != "_id"]
+    return flatten(costos).select("_id", *keep).distinct()
 
 
 def daily_cost(prefix: str = "") -> Column:
@@ -57,13 +64,13 @@ def translate_document_names(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     docs = s.costos_turisticos.select(F.lit("costos").alias("coleccion"), "_id", "pais").unionByName(
         s.indice_big_mac.select(F.lit("big_mac").alias("coleccion"), "_id", "pais")
-    ).dropDuplicates(["coleccion", "_id"]).withColumnRenamed("pais", "pais_original")
+    ).distinct().withColumnRenamed("pais", "pais_original")
     return translate_column(docs, "pais_original", s.traducciones, output="pais_traducido")
 
 
 def continent_category_medians(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact median price of each cost category per stored continent."""
-    docs = distinct_cost_documents(Sources(spark, source_dir).costos_turisticos)
+    docs = distinct_cost_documents(Sources(spark, source_dir).costos_turisticos, ["continente", *COST_CATEGORIES])
     return docs.where(F.col("continente").isNotNull()).groupBy("continente").agg(
         F.count(F.lit(1)).alias("documentos"),
         *[exact_median(F.col(c)).alias(f"mediana_{c}") for c in COST_CATEGORIES])
@@ -72,7 +79,9 @@ def continent_category_medians(spark: SparkSession, source_dir: str) -> DataFram
 def country_cost_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per translated country: documents, observation span, mean prices, median daily cost."""
     s = Sources(spark, source_dir)
-    docs = translate_column(distinct_cost_documents(s.costos_turisticos), "pais", s.traducciones)
+    docs = translate_column(
+        distinct_cost_documents(s.costos_turisticos, ["pais", "registrado_en", *COST_CATEGORIES]),
+        "pais", s.traducciones)
     return docs.where(F.col("pais").isNotNull()).groupBy("pais").agg(
         F.count(F.lit(1)).alias("documentos"),
         F.min("registrado_en").alias("primera"), F.max("registrado_en").alias("ultima"),
@@ -83,8 +92,8 @@ def country_cost_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def big_mac_edition_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median Big Mac price per country and half-year edition, and its change."""
     s = Sources(spark, source_dir)
-    bm = s.indice_big_mac.dropDuplicates(["_id"]).select(
-        "_id", "pais", nan_to_null(F.col("precio_big_mac_usd")).alias("precio"), "fecha_publicacion")
+    bm = s.indice_big_mac.select(
+        "_id", "pais", nan_to_null(F.col("precio_big_mac_usd")).alias("precio"), "fecha_publicacion").distinct()
     bm = translate_column(bm, "pais", s.traducciones).where(
         F.col("pais").isNotNull() & F.col("fecha_publicacion").isNotNull() & F.col("precio").isNotNull())
     wall = utc_wall_clock(F.col("fecha_publicacion"))
@@ -101,7 +110,8 @@ def big_mac_edition_change(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_cost_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median and mean daily cost per continent and UTC observation month."""
-    docs = distinct_cost_documents(Sources(spark, source_dir).costos_turisticos)
+    docs = distinct_cost_documents(Sources(spark, source_dir).costos_turisticos,
+                                   ["continente", "registrado_en", *COST_CATEGORIES])
     rows = docs.where(F.col("registrado_en").isNotNull()).withColumn("diario", daily_cost()).where(
         F.col("diario").isNotNull())
     return rows.groupBy("continente", utc_month_start(F.col("registrado_en")).alias("mes")).agg(
@@ -113,13 +123,13 @@ def monthly_cost_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_country_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per relational country: cost and Big Mac documents naming it, and its span."""
     s = Sources(spark, source_dir)
-    costs = translate_column(s.costos_turisticos.select("_id", "pais", "registrado_en").dropDuplicates(["_id"]),
+    costs = translate_column(s.costos_turisticos.select("_id", "pais", "registrado_en").distinct(),
                              "pais", s.traducciones)
     cost_counts = costs.where(F.col("pais").isNotNull()).groupBy(F.col("pais").alias("nombre_pais")).agg(
         F.count(F.lit(1)).alias("documentos_costos"),
         F.min("registrado_en").alias("primera_observacion"),
         F.max("registrado_en").alias("ultima_observacion"))
-    bm = translate_column(s.indice_big_mac.select("_id", "pais").dropDuplicates(["_id"]), "pais", s.traducciones)
+    bm = translate_column(s.indice_big_mac.select("_id", "pais").distinct(), "pais", s.traducciones)
     bm_counts = bm.where(F.col("pais").isNotNull()).groupBy(F.col("pais").alias("nombre_pais")).agg(
         F.count(F.lit(1)).alias("documentos_big_mac"))
     return s.paises.select("id_pais", "nombre_pais").join(cost_counts, "nombre_pais", "left").join(
@@ -132,8 +142,8 @@ def document_country_coverage(spark: SparkSession, source_dir: str) -> DataFrame
 
 def document_price_anomalies(spark: SparkSession, source_dir: str, threshold: float = 3.5) -> DataFrame:
     """Prices far from their (continent, category) median by robust z-score."""
-    docs = distinct_cost_documents(Sources(spark, source_dir).costos_turisticos).where(
-        F.col("continente").isNotNull())
+    docs = distinct_cost_documents(Sources(spark, source_dir).costos_turisticos,
+                                   ["continente", *COST_CATEGORIES]).where(F.col("continente").isNotNull())
     prices = category_rows(docs, ["_id", "continente"])
     keys = ["continente", "categoria"]
     med = prices.groupBy(*keys).agg(exact_median(F.col("precio")).alias("med"))
@@ -210,7 +220,7 @@ def document_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     known = s.paises.select(F.col("nombre_pais").alias("__known")).distinct()
     padded = F.col("pais").rlike(r"^\s|\s$")
 
-    costs = translate_column(s.costos_turisticos.dropDuplicates(["_id"]), "pais", s.traducciones,
+    costs = translate_column(s.costos_turisticos.distinct(), "pais", s.traducciones,
                              output="__traducido")
     costs = costs.join(known, F.col("__traducido") == F.col("__known"), "left")
     root = F.col(COST_ROOT)
@@ -228,7 +238,7 @@ def document_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     ])
     cost_rows = costs.select(F.lit("costos").alias("coleccion"), "_id", cost_flags.alias("problemas"))
 
-    bm = translate_column(s.indice_big_mac.dropDuplicates(["_id"]), "pais", s.traducciones,
+    bm = translate_column(s.indice_big_mac.distinct(), "pais", s.traducciones,
                           output="__traducido")
     bm = bm.join(known, F.col("__traducido") == F.col("__known"), "left")
     price = F.col("precio_big_mac_usd")

@@ -247,7 +247,7 @@ def source_conflict_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return exploded.where(
         F.col("valor_relacional").isNotNull() & F.col("valor_documento").isNotNull()
         & (F.col("valor_relacional") != F.col("valor_documento"))
-    ).dropDuplicates(["id_pais", "columna"])
+    ).distinct()  # fan-out repeats are identical rows
 
 
 def population_source_gap(spark: SparkSession, source_dir: str) -> DataFrame:

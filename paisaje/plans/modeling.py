@@ -57,7 +57,8 @@ def continent_cost_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     Monthly exact medians of daily cost (documents with all four prices and
     a date), then a linear trend over the last 24 months per continent.
     """
-    docs = distinct_cost_documents(Sources(spark, source_dir).costos_turisticos)
+    docs = distinct_cost_documents(Sources(spark, source_dir).costos_turisticos,
+                                   ["continente", "registrado_en", *COST_CATEGORIES])
     monthly = docs.where(F.col("registrado_en").isNotNull()).withColumn("diario", daily_cost()).where(
         F.col("diario").isNotNull()).groupBy(
         "continente", utc_month_start(F.col("registrado_en")).alias("mes")).agg(
@@ -130,5 +131,7 @@ def impute_prices(docs: DataFrame) -> DataFrame:
 def impute_missing_document_costs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated values for the missing (null or NaN) category prices of cost documents."""
     s = Sources(spark, source_dir)
-    docs = translate_column(distinct_cost_documents(s.costos_turisticos), "pais", s.traducciones)
+    docs = translate_column(
+        distinct_cost_documents(s.costos_turisticos, ["pais", "continente", *COST_CATEGORIES]), "pais",
+        s.traducciones)
     return impute_prices(docs)

@@ -253,3 +253,17 @@ def test_imputation_beats_global_median_on_held_out_prices(spark):
     base = scored.agg(F.avg(F.abs(F.lit(overall) - F.col("verdad")))).first()[0]
     assert scored.count() == truth.count()
     assert mae < base
+
+
+def test_approximate_distinct_names_within_two_percent(spark, duck):
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    path = os.path.join(small, "costos_turisticos.parquet")
+    exact = {r[0]: (r[1], r[2]) for r in duck.execute(
+        f"SELECT continente, count(DISTINCT _id), count(DISTINCT pais) FROM read_parquet('{path}') "
+        "GROUP BY continente").fetchall()}
+    got = {r.continente: (r.documentos, r.nombres) for r in approx.approx_distinct_names_per_continent(
+        spark, small).collect()}
+    assert set(got) == set(exact)
+    for cont, (docs, names) in exact.items():
+        assert got[cont][0] == docs
+        assert abs(got[cont][1] - names) <= 0.02 * names
