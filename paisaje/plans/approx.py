@@ -78,12 +78,14 @@ def approx_distinct_names_per_continent(spark: SparkSession, source_dir: str) ->
 def approx_top_document_countries(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """Top translated country names by number of cost documents.
 
-    Counting per name is a partially aggregated group-by (each task sends
-    one partial count per name), so the counts are exact, which is within
-    any error bound; the top k come from a distributed top-k.
+    Counting per stored spelling is a partially aggregated group-by (each
+    task sends one partial count per spelling); only those counts are
+    translated and summed, so the counts are exact, which is within any
+    error bound; the top k come from a distributed top-k.
     """
     s = Sources(spark, source_dir)
-    docs = translate_column(s.costos_turisticos.select("_id", "pais").distinct(), "pais",
-                            s.traducciones)
-    counts = docs.where(F.col("pais").isNotNull()).groupBy("pais").agg(F.count(F.lit(1)).alias("documentos"))
+    per_spelling = s.costos_turisticos.select("_id", "pais").distinct().where(F.col("pais").isNotNull()).groupBy(
+        "pais").agg(F.count(F.lit(1)).alias("__n"))
+    counts = translate_column(per_spelling, "pais", s.traducciones).groupBy("pais").agg(
+        F.sum("__n").alias("documentos"))
     return counts.orderBy(F.col("documentos").desc(), F.col("pais")).limit(k)

@@ -119,12 +119,13 @@ def name_match_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
     from paisaje.functions.names import translate_column
 
     s = Sources(spark, source_dir)
-    docs = translate_column(
-        s.costos_turisticos.select("_id", "pais").unionByName(s.indice_big_mac.select("_id", "pais")),
-        "pais", s.traducciones).where(F.col("pais").isNotNull())
+    spellings = s.costos_turisticos.select("_id", "pais").unionByName(
+        s.indice_big_mac.select("_id", "pais")).where(F.col("pais").isNotNull()).groupBy("pais").agg(
+        F.count(F.lit(1)).alias("__n"))
+    translated = translate_column(spellings, "pais", s.traducciones).groupBy("pais").agg(
+        F.sum("__n").alias("documentos"))
     names = s.paises.select("id_pais", "nombre_pais")
-    unmatched = docs.join(names, F.col("pais") == F.col("nombre_pais"), "left_anti").groupBy("pais").agg(
-        F.count(F.lit(1)).alias("documentos"))
+    unmatched = translated.join(names, F.col("pais") == F.col("nombre_pais"), "left_anti")
     doc_keys = unmatched.withColumn("__k", name_key(F.col("pais"))).withColumn("__toks", _tokens(F.col("__k")))
     rel_keys = names.withColumn("__rk", name_key(F.col("nombre_pais")))
     rel_tokens = rel_keys.select("id_pais", "nombre_pais", "__rk", F.explode(_tokens(F.col("__rk"))).alias("__t"))

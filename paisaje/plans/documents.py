@@ -121,17 +121,25 @@ def monthly_cost_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_country_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per relational country: cost and Big Mac documents naming it, and its span."""
+    """Per relational country: cost and Big Mac documents naming it, and its span.
+
+    Documents are counted per stored spelling first (one row per spelling
+    after the document-scale aggregation); only those rows are translated
+    and summed per translated name.
+    """
     s = Sources(spark, source_dir)
-    costs = translate_column(s.costos_turisticos.select("_id", "pais", "registrado_en").distinct(),
-                             "pais", s.traducciones)
-    cost_counts = costs.where(F.col("pais").isNotNull()).groupBy(F.col("pais").alias("nombre_pais")).agg(
-        F.count(F.lit(1)).alias("documentos_costos"),
-        F.min("registrado_en").alias("primera_observacion"),
-        F.max("registrado_en").alias("ultima_observacion"))
-    bm = translate_column(s.indice_big_mac.select("_id", "pais").distinct(), "pais", s.traducciones)
-    bm_counts = bm.where(F.col("pais").isNotNull()).groupBy(F.col("pais").alias("nombre_pais")).agg(
-        F.count(F.lit(1)).alias("documentos_big_mac"))
+    cost_spellings = s.costos_turisticos.select("_id", "pais", "registrado_en").distinct().where(
+        F.col("pais").isNotNull()).groupBy("pais").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("registrado_en").alias("__lo"), F.max("registrado_en").alias("__hi"))
+    cost_counts = translate_column(cost_spellings, "pais", s.traducciones).groupBy(
+        F.col("pais").alias("nombre_pais")).agg(
+        F.sum("__n").alias("documentos_costos"),
+        F.min("__lo").alias("primera_observacion"),
+        F.max("__hi").alias("ultima_observacion"))
+    bm_spellings = s.indice_big_mac.select("_id", "pais").distinct().where(F.col("pais").isNotNull()).groupBy(
+        "pais").agg(F.count(F.lit(1)).alias("__n"))
+    bm_counts = translate_column(bm_spellings, "pais", s.traducciones).groupBy(
+        F.col("pais").alias("nombre_pais")).agg(F.sum("__n").alias("documentos_big_mac"))
     return s.paises.select("id_pais", "nombre_pais").join(cost_counts, "nombre_pais", "left").join(
         bm_counts, "nombre_pais", "left").select(
         "id_pais", "nombre_pais",

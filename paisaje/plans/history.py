@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from paisaje.functions.calendar import utc_wall_clock
 from paisaje.operators.keys import dense_ids
-from paisaje.plans.integrate import (_reconciled_columns, complete, integrate, relational_rows,
-                                     translated_big_mac_documents, translated_cost_documents)
+from paisaje.functions.documents import flatten_cost_documents
+from paisaje.functions.names import translate_column
+from paisaje.functions.numeric import nan_to_null
+from paisaje.plans.integrate import _reconciled_columns, complete, integrate, relational_rows
 from paisaje.plans.warehouse import DIMENSION_COLUMNS, MEASURES, dimension_from, fact_from
 from paisaje.session import job_folder
 from paisaje.sources.tables import Sources
@@ -34,15 +36,21 @@ def _visible_year(ts: Column, first: int, last: int) -> Column:
     return F.when(ts.isNull(), F.lit(last)).when(y <= last, y)
 
 
-def _latest_as_of(docs: DataFrame, date_col: str, fields: list[str], years: DataFrame,
-                  first: int, last: int) -> DataFrame:
-    """Per (pais, anio) the latest document visible in that year's build."""
+def _latest_as_of(docs: DataFrame, dictionary: DataFrame, date_col: str, fields: list[str],
+                  years: DataFrame, first: int, last: int) -> DataFrame:
+    """Per (translated pais, anio) the latest document visible in that year's build.
+
+    Documents are reduced per (stored spelling, first visible year) before
+    the dictionary join, which then runs on one row per spelling and year.
+    """
     ordering = [F.col(date_col).isNotNull(), F.col(date_col), F.col("_id")]
     row = F.struct(*[c.alias(f"__o{i}") for i, c in enumerate(ordering)], *[F.col(f) for f in fields])
-    per_year = (docs.where(F.col("pais").isNotNull())
-                .withColumn("anio", _visible_year(F.col(date_col), first, last))
-                .where(F.col("anio").isNotNull())
-                .groupBy("pais", "anio").agg(F.max(row).alias("__row")))
+    per_spelling = (docs.where(F.col("pais").isNotNull())
+                    .withColumn("anio", _visible_year(F.col(date_col), first, last))
+                    .where(F.col("anio").isNotNull())
+                    .groupBy("pais", "anio").agg(F.max(row).alias("__row")))
+    per_year = translate_column(per_spelling, "pais", dictionary).groupBy("pais", "anio").agg(
+        F.max("__row").alias("__row"))
     grid = per_year.select("pais").distinct().crossJoin(F.broadcast(years))
     carried = grid.join(per_year, ["pais", "anio"], "left").withColumn(
         "__row", F.max("__row").over(Window.partitionBy("pais").orderBy("anio")
@@ -55,10 +63,12 @@ def integrate_by_year(s: Sources, first: int = FIRST_YEAR, last: int = LAST_YEAR
     """Typed integrated rows of every yearly build, with an ``anio`` column."""
     spark = s.spark
     years = spark.range(first, last + 1).select(F.col("id").cast("int").alias("anio"))
-    cost = _latest_as_of(translated_cost_documents(s.costos_turisticos, s.traducciones), "registrado_en",
+    cost = _latest_as_of(flatten_cost_documents(s.costos_turisticos), s.traducciones, "registrado_en",
                          ["_id", "capital", "continente", "region", "poblacion", "hospedaje", "comida",
                           "transporte", "entretenimiento"], years, first, last)
-    bm = _latest_as_of(translated_big_mac_documents(s.indice_big_mac, s.traducciones), "fecha_publicacion",
+    bm_docs = s.indice_big_mac.select("_id", "pais", nan_to_null(F.col("precio_big_mac_usd")).alias(
+        "precio_big_mac_usd"), "fecha_publicacion")
+    bm = _latest_as_of(bm_docs, s.traducciones, "fecha_publicacion",
                        ["_id", "precio_big_mac_usd"], years, first, last)
     rel = relational_rows(s.paises, s.indicadores_envejecimiento, s.indicadores_poblacion_costos).crossJoin(
         F.broadcast(years))

@@ -63,18 +63,31 @@ def translated_big_mac_documents(big_mac: DataFrame, dictionary: DataFrame) -> D
     return translate_column(bm, "pais", dictionary)
 
 
+def _latest_translated(docs: DataFrame, dictionary: DataFrame, date_col: str, fields: list[str]) -> DataFrame:
+    """Latest document per translated name, translating only one row per spelling.
+
+    Translation is a function of the stored name, so the latest document of
+    a translated name is the latest among the latest documents of the
+    spellings that translate to it.  The document-scale work is a partial
+    aggregate by stored name; the dictionary join and the second aggregate
+    then run on one row per spelling.
+    """
+    order = [*nulls_last_desc(date_col), F.col("_id")]
+    per_spelling = latest_per_key(docs, "pais", order, fields)
+    return latest_per_key(translate_column(per_spelling, "pais", dictionary), "pais", order, fields)
+
+
 def latest_cost_documents(costos: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per translated name, the cost document with the latest ``registrado_en``."""
-    docs = translated_cost_documents(costos, dictionary)
-    return latest_per_key(docs, "pais", [*nulls_last_desc("registrado_en"), F.col("_id")],
-                          _COST_DOC_FIELDS)
+    return _latest_translated(flatten_cost_documents(costos), dictionary, "registrado_en", _COST_DOC_FIELDS)
 
 
 def latest_big_mac_documents(big_mac: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per translated name, the Big Mac document with the latest ``fecha_publicacion``."""
-    docs = translated_big_mac_documents(big_mac, dictionary)
-    return latest_per_key(docs, "pais", [*nulls_last_desc("fecha_publicacion"), F.col("_id")],
-                          ["_id", "precio_big_mac_usd", "fecha_publicacion"])
+    bm = big_mac.select("_id", "pais", nan_to_null(F.col("precio_big_mac_usd")).alias(
+        "precio_big_mac_usd"), "fecha_publicacion")
+    return _latest_translated(bm, dictionary, "fecha_publicacion",
+                              ["_id", "precio_big_mac_usd", "fecha_publicacion"])
 
 
 # --------------------------------------------------------------- relational

@@ -91,9 +91,10 @@ def unmatchable_country_names(spark: SparkSession, source_dir: str) -> DataFrame
     s = Sources(spark, source_dir)
 
     def names(df: DataFrame, flag: str) -> DataFrame:
-        tr = translate_column(df.select("pais"), "pais", s.traducciones)
-        return tr.where(F.col("pais").isNotNull()).select(F.col("pais").alias("nombre_pais")).distinct().withColumn(
-            flag, F.lit(True))
+        # Distinct spellings first: only they are translated, not every document.
+        spellings = df.select("pais").where(F.col("pais").isNotNull()).distinct()
+        tr = translate_column(spellings, "pais", s.traducciones)
+        return tr.select(F.col("pais").alias("nombre_pais")).distinct().withColumn(flag, F.lit(True))
 
     joined = s.paises.select("id_pais", "nombre_pais").join(
         names(s.costos_turisticos, "__c"), "nombre_pais", "left").join(
