@@ -105,10 +105,8 @@ class RefreshRejected(RuntimeError):
 
 def input_run_key(spark: SparkSession, s: Sources) -> str:
     """Identity of one refresh: the input files' names, sizes and times plus the rules version."""
-    files = []
-    for name in WAREHOUSE_SOURCES:
-        files.extend(s.table(name).inputFiles())
-    payload = json.dumps([BUILD_RULES_VERSION, fs.file_fingerprint(spark, files)])
+    roots = [table_path(s.root, name) for name in WAREHOUSE_SOURCES]
+    payload = json.dumps([BUILD_RULES_VERSION, fs.tree_fingerprint(spark, roots)])
     return hashlib.sha1(payload.encode()).hexdigest()[:20]
 
 
