@@ -68,3 +68,12 @@ def exact_mean(value: Column, scale: int = 4) -> Column:
     unit = 10 ** scale
     units = F.round(value.cast("double") * unit).cast("long")
     return F.sum(units).cast("double") / (F.count(units).cast("double") * unit)
+
+
+def flag_outliers(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Every row of ``df`` with its group's whiskers and an outlier flag (rows
+    with a null group or value get null whiskers and no flag)."""
+    stats = box_stats(df, group, value).select(group, "bigote_inferior", "bigote_superior")
+    v = F.col(value).cast("double")
+    return df.join(stats, group, "left").withColumn(
+        "atipico", F.coalesce((v < F.col("bigote_inferior")) | (v > F.col("bigote_superior")), F.lit(False)))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paisaje.functions.numeric import positive_log10, sum_strict
-from paisaje.operators.stats import box_stats, exact_median, exact_quantiles
+from paisaje.operators.stats import box_stats, exact_median, exact_quantiles, flag_outliers
 from paisaje.plans.warehouse import (COST_COLUMNS, WAREHOUSE_CTES, published_pair, star_from)
 from paisaje.session import job_folder
 
@@ -261,6 +261,14 @@ def cost_category_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return category_share(dim, fact)
 
 
+def continent_cost_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each star row with its continent's whiskers and an outlier flag: the
+    individual points behind the per-continent box statistics."""
+    star = _star(spark, source_dir)
+    return flag_outliers(star, "continente", COST).select(
+        "id_hecho", "nombre_pais", "continente", COST, "bigote_inferior", "bigote_superior", "atipico")
+
+
 def analysis_entry(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compute the three core reports from one star extract and write each to its folder.
 
@@ -395,3 +403,9 @@ SELECT continente, filas, total_diario,
        CASE WHEN total_diario <> 0 THEN CAST(t AS DOUBLE) / CAST(total_diario AS DOUBLE) END AS cuota_transporte,
        CASE WHEN total_diario <> 0 THEN CAST(e AS DOUBLE) / CAST(total_diario AS DOUBLE) END AS cuota_entretenimiento
 FROM a"""
+
+CONTINENT_POINTS_SQL = GROUP_DISTRIBUTION_SQL.split("SELECT q.continente,\n       CAST(row_number()")[0] + """
+SELECT s.id_hecho, s.nombre_pais, s.continente, s.costo_turistico_diario, w.bigote_inferior, w.bigote_superior,
+       COALESCE(CAST(s.costo_turistico_diario AS DOUBLE) < w.bigote_inferior
+                OR CAST(s.costo_turistico_diario AS DOUBLE) > w.bigote_superior, false) AS atipico
+FROM star s LEFT JOIN w ON s.continente = w.continente"""

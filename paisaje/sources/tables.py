@@ -100,6 +100,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_document_export(spark: SparkSession, path: str, table: str, fmt: str = "json") -> DataFrame:
+    """Read an exported document collection (JSON lines by default) with its declared schema.
+
+    The declared nested schema keeps irregular documents usable: a field
+    whose value is not an object, or is absent, reads as null instead of
+    turning the whole column into text as schema inference would.
+    """
+    return spark.read.schema(SCHEMAS[table]).option("mode", "PERMISSIVE").format(fmt).load(path)
+
+
 class Sources:
     """Lazy, typed access to every table of a source folder."""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from paisaje.plans import bootstrap, dictionary, documents, quality
+from paisaje.plans import bootstrap, dictionary, documents, quality, reports
 from paisaje.streaming import jobs as streaming
 from tests.conftest import assert_same
 
@@ -36,6 +36,7 @@ CASES = [
     (streaming.stream_country_doc_counts, streaming.COUNTRY_DOC_COUNTS_SQL),
     (streaming.stream_continent_daily_counts, streaming.CONTINENT_DAILY_COUNTS_SQL),
     (streaming.stream_clean_documents, streaming.CLEAN_DOCUMENTS_SQL),
+    (reports.continent_cost_points, reports.CONTINENT_POINTS_SQL),
 ]
 
 
