@@ -30,9 +30,12 @@ def dense_ids(df: DataFrame, order_by: list[str | Column], id_col: str,
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count adaptive execution may merge adjacent ranges,
+    # which keeps the global order and avoids thousands of near-empty tasks.
+    ranged = df.repartitionByRange(num_partitions, *order_by) if num_partitions else df.repartitionByRange(
+        *order_by)
     stamped = (
-        df.repartitionByRange(n, *order_by)
+        ranged
         .sortWithinPartitions(*order_by)
         .withColumn("__stamp", F.monotonically_increasing_id())
         .checkpoint(eager=True)

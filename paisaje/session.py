@@ -19,12 +19,23 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Context-level settings applied when a session is created: checkpoints of
+#: dropped DataFrames are removed, and streaming state lives in RocksDB on
+#: local disk rather than in executor memory (exact de-duplication keeps
+#: every document id).
+STARTUP_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "paisaje", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings applied."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    for key, value in {**STARTUP_CONF, **RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_conf(spark)
