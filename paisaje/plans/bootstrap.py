@@ -195,3 +195,35 @@ WITH a AS ({AGEING_BATCH_SQL}), c AS ({COST_BATCH_SQL})
 SELECT row_number() OVER (ORDER BY a.id_pais, c._id, c.poblacion) AS id_registro, a.id_pais, c.poblacion,
        c.costo_bajo_hospedaje, c.costo_promedio_comida, c.costo_bajo_transporte, c.costo_promedio_entretenimiento
 FROM c JOIN a ON c.pais = a.nombre_pais"""
+
+BATCH_REJECTIONS_SQL = f"""
+WITH a AS (
+  SELECT id_pais AS clave, NULLIF(nombre_pais, '') AS nombre,
+         {_typed('id_pais', 'BIGINT')} AS id,
+         (id_pais <> '' AND {_typed('id_pais', 'BIGINT')} IS NULL)
+           OR (poblacion <> '' AND {_typed('poblacion', 'DECIMAL(38,18)')} IS NULL)
+           OR (tasa_de_envejecimiento <> '' AND {_typed('tasa_de_envejecimiento', 'DECIMAL(5,2)')} IS NULL) AS tipo,
+         length(nombre_pais) > 100 OR length(capital) > 100 OR length(continente) > 50
+           OR length(region) > 100 AS longitud
+  FROM carga_envejecimiento),
+ar AS (
+  SELECT a.*, count(*) OVER (PARTITION BY id) AS id_n, count(*) OVER (PARTITION BY nombre) AS nombre_n FROM a),
+c AS (
+  SELECT _id AS clave,
+         (poblacion <> '' AND {_typed('poblacion', 'BIGINT')} IS NULL)
+           OR (costo_bajo_hospedaje <> '' AND {_typed('costo_bajo_hospedaje', 'DECIMAL(10,2)')} IS NULL)
+           OR (costo_promedio_comida <> '' AND {_typed('costo_promedio_comida', 'DECIMAL(10,2)')} IS NULL)
+           OR (costo_bajo_transporte <> '' AND {_typed('costo_bajo_transporte', 'DECIMAL(10,2)')} IS NULL)
+           OR (costo_promedio_entretenimiento <> ''
+               AND {_typed('costo_promedio_entretenimiento', 'DECIMAL(10,2)')} IS NULL) AS tipo,
+         length(pais) > 100 OR length(continente) > 50 AS longitud
+  FROM carga_poblacion),
+r AS (
+  SELECT 'envejecimiento' AS tabla, clave, 'tipo' AS regla FROM ar WHERE tipo
+  UNION ALL SELECT 'envejecimiento', clave, 'nulo' FROM ar WHERE nombre IS NULL
+  UNION ALL SELECT 'envejecimiento', clave, 'longitud' FROM ar WHERE longitud
+  UNION ALL SELECT 'envejecimiento', clave, 'id_repetido' FROM ar WHERE id IS NOT NULL AND id_n > 1
+  UNION ALL SELECT 'envejecimiento', clave, 'nombre_repetido' FROM ar WHERE nombre IS NOT NULL AND nombre_n > 1
+  UNION ALL SELECT 'poblacion', clave, 'tipo' FROM c WHERE tipo
+  UNION ALL SELECT 'poblacion', clave, 'longitud' FROM c WHERE longitud)
+SELECT tabla, clave, regla, count(*) AS lineas FROM r GROUP BY ALL"""

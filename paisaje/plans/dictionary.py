@@ -144,3 +144,11 @@ def name_match_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
         F.struct("puntaje", F.when(F.col("metodo") == "forma", 1).otherwise(0), -F.col("id_pais"))).alias("__b"))
     return best.select(F.col("pais").alias("pais_documento"), "documentos", "__b.id_pais", "__b.nombre_pais",
                        "__b.puntaje", "__b.metodo")
+
+ALIAS_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT nombre_origen AS a, nombre_destino AS b FROM traducciones WHERE nombre_origen <> nombre_destino
+  UNION SELECT nombre_destino, nombre_origen FROM traducciones WHERE nombre_origen <> nombre_destino),
+v AS (SELECT nombre_origen AS n FROM traducciones UNION SELECT nombre_destino FROM traducciones),
+reach(n, m) AS (SELECT n, n FROM v UNION SELECT r.n, e.b FROM reach r JOIN e ON r.m = e.a)
+SELECT n AS nombre, min(m) AS componente, count(*) AS tamano FROM reach GROUP BY n"""

@@ -199,3 +199,41 @@ def warehouse_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(F.col("__d") > F.col("__a"), F.col("fila")).alias("despues"),
         F.abs(F.col("__d") - F.col("__a")).cast("bigint").alias("veces"))
     return countries.unionByName(facts)
+
+
+def _split_ctes() -> str:
+    from paisaje.plans.integrate import INTEGRATION_CTES
+    return (INTEGRATION_CTES
+            .replace("FROM costos_turisticos c LEFT JOIN",
+                     "FROM (SELECT * FROM costos_turisticos WHERE registrado_en < TIMESTAMPTZ '2023-01-01 00:00:00+00') c "
+                     "LEFT JOIN")
+            .replace("FROM indice_big_mac b LEFT JOIN",
+                     "FROM (SELECT * FROM indice_big_mac WHERE fecha_publicacion < TIMESTAMPTZ '2023-01-01 00:00:00+00') b "
+                     "LEFT JOIN"))
+
+
+def _stable_keys_sql() -> str:
+    from paisaje.plans.integrate import INTEGRATION_CTES
+    attrs = "nombre_pais, capital, continente, region"
+    return f"""
+WITH r1 AS (
+  SELECT row_number() OVER (ORDER BY {attrs}) AS id_pais, {attrs}
+  FROM (WITH {_split_ctes()} SELECT DISTINCT {attrs} FROM integrated)),
+r2 AS (WITH {INTEGRATION_CTES} SELECT DISTINCT {attrs} FROM integrated),
+kept AS (
+  SELECT r1.id_pais, r1.nombre_pais, r1.capital, r1.continente, r1.region,
+         EXISTS (SELECT 1 FROM r2 WHERE r2.nombre_pais = r1.nombre_pais AND r2.capital = r1.capital
+                 AND r2.continente = r1.continente AND r2.region = r1.region) AS vigente
+  FROM r1),
+fresh AS (
+  SELECT * FROM r2 WHERE NOT EXISTS (
+    SELECT 1 FROM r1 WHERE r2.nombre_pais = r1.nombre_pais AND r2.capital = r1.capital
+      AND r2.continente = r1.continente AND r2.region = r1.region))
+SELECT * FROM kept
+UNION ALL
+SELECT (SELECT COALESCE(max(id_pais), 0) FROM r1) + row_number() OVER (ORDER BY {attrs}) AS id_pais,
+       {attrs}, true AS vigente
+FROM fresh"""
+
+
+STABLE_KEYS_SQL = _stable_keys_sql()

@@ -390,3 +390,22 @@ SELECT id_pais, poblacion_pg, poblacion_documento,
             THEN abs(CAST(poblacion_documento AS DOUBLE) - CAST(poblacion_pg AS DOUBLE))
                  / CAST(poblacion_pg AS DOUBLE) END > 0.1, false) AS alerta
 FROM pairs""")
+
+INCOMPLETE_ROWS_SQL = ("WITH " + INTEGRATION_CTES + """
+SELECT nombre_pais AS pais, id_pais, id_registro_envejecimiento, id_registro_costos,
+       list_filter([CASE WHEN capital IS NULL THEN 'capital' END,
+                    CASE WHEN continente IS NULL THEN 'continente' END,
+                    CASE WHEN region IS NULL THEN 'region' END,
+                    CASE WHEN poblacion IS NULL THEN 'poblacion' END,
+                    CASE WHEN tasa_envejecimiento IS NULL THEN 'tasa_envejecimiento' END,
+                    CASE WHEN costo_hospedaje_promedio IS NULL THEN 'costo_hospedaje_promedio' END,
+                    CASE WHEN costo_comida_promedio IS NULL THEN 'costo_comida_promedio' END,
+                    CASE WHEN costo_transporte_promedio IS NULL THEN 'costo_transporte_promedio' END,
+                    CASE WHEN costo_entretenimiento_promedio IS NULL THEN 'costo_entretenimiento_promedio' END,
+                    CASE WHEN precio_big_mac IS NULL THEN 'precio_big_mac' END], lambda x: x IS NOT NULL) AS faltantes
+FROM reconciled
+WHERE NOT (nombre_pais IS NOT NULL AND capital IS NOT NULL AND continente IS NOT NULL
+    AND region IS NOT NULL AND poblacion IS NOT NULL AND tasa_envejecimiento IS NOT NULL
+    AND costo_hospedaje_promedio IS NOT NULL AND costo_comida_promedio IS NOT NULL
+    AND costo_transporte_promedio IS NOT NULL AND costo_entretenimiento_promedio IS NOT NULL
+    AND precio_big_mac IS NOT NULL)""")

@@ -155,3 +155,17 @@ f AS (SELECT p.id_pais, p.nombre_pais,
              p.nombre_pais NOT IN (SELECT n FROM b WHERE n IS NOT NULL) AS sin_big_mac
       FROM paises p)
 SELECT * FROM f WHERE sin_costos OR sin_big_mac"""
+
+
+def _profile_sql(table: str) -> str:
+    parts = []
+    for path, dtype in _leaves(SCHEMAS[table]):
+        c = f"{table}.{path}" if "." in path else path
+        nan = f"count(*) FILTER (WHERE isnan({c}))" if isinstance(dtype, T.DoubleType) else "0"
+        empty = f"count(*) FILTER (WHERE {c} = '')" if isinstance(dtype, T.StringType) else "0"
+        parts.append(f"SELECT '{table}' AS tabla, '{path}' AS columna, count(*) AS filas, "
+                     f"count(*) FILTER (WHERE {c} IS NULL) AS nulos, {nan} AS nan, {empty} AS vacios FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+NULL_PROFILE_SQL = " UNION ALL ".join(_profile_sql(t) for t in PROFILED_TABLES)

@@ -409,3 +409,11 @@ SELECT s.id_hecho, s.nombre_pais, s.continente, s.costo_turistico_diario, w.bigo
        COALESCE(CAST(s.costo_turistico_diario AS DOUBLE) < w.bigote_inferior
                 OR CAST(s.costo_turistico_diario AS DOUBLE) > w.bigote_superior, false) AS atipico
 FROM star s LEFT JOIN w ON s.continente = w.continente"""
+
+ANALYSIS_SUMMARY_SQL = f"""
+SELECT 'cuadrantes' AS informe, count(*) AS filas, count(*) FILTER (WHERE destacado) AS destacados
+FROM ({QUADRANT_SQL}) q
+UNION ALL
+SELECT 'notables', count(*), count(*) FILTER (WHERE destacado) FROM ({NOTABLE_SQL}) n
+UNION ALL
+SELECT 'continentes', count(*), COALESCE(sum(atipicos), 0) FROM ({GROUP_DISTRIBUTION_SQL}) g"""

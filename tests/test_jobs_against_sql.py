@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from paisaje.plans import bootstrap, dictionary, documents, quality, reports
+from paisaje.plans import bootstrap, dictionary, documents, history, integrate, quality, reports
 from paisaje.streaming import jobs as streaming
 from tests.conftest import assert_same
 
@@ -37,6 +37,12 @@ CASES = [
     (streaming.stream_continent_daily_counts, streaming.CONTINENT_DAILY_COUNTS_SQL),
     (streaming.stream_clean_documents, streaming.CLEAN_DOCUMENTS_SQL),
     (reports.continent_cost_points, reports.CONTINENT_POINTS_SQL),
+    (integrate.incomplete_rows_report, integrate.INCOMPLETE_ROWS_SQL),
+    (quality.null_profile, quality.NULL_PROFILE_SQL),
+    (bootstrap.bootstrap_source, bootstrap.BATCH_REJECTIONS_SQL),
+    (reports.analysis_entry, reports.ANALYSIS_SUMMARY_SQL),
+    (dictionary.alias_components, dictionary.ALIAS_COMPONENTS_SQL),
+    (history.upsert_dimension_stable_keys, history.STABLE_KEYS_SQL),
 ]
 
 
