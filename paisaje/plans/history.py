@@ -237,3 +237,33 @@ FROM fresh"""
 
 
 STABLE_KEYS_SQL = _stable_keys_sql()
+
+
+def _yearly_ctes(year: int) -> str:
+    from paisaje.plans.integrate import INTEGRATION_CTES
+    end = f"TIMESTAMPTZ '{year + 1}-01-01 00:00:00+00'"
+    undated = " OR {c} IS NULL" if year == LAST_YEAR else ""
+    return (INTEGRATION_CTES
+            .replace("FROM costos_turisticos c LEFT JOIN",
+                     f"FROM (SELECT * FROM costos_turisticos WHERE registrado_en < {end}"
+                     f"{undated.format(c='registrado_en')}) c LEFT JOIN")
+            .replace("FROM indice_big_mac b LEFT JOIN",
+                     f"FROM (SELECT * FROM indice_big_mac WHERE fecha_publicacion < {end}"
+                     f"{undated.format(c='fecha_publicacion')}) b LEFT JOIN"))
+
+
+def _history_sql() -> str:
+    attrs = "nombre_pais, capital, continente, region"
+    years = " UNION ALL ".join(
+        f"SELECT * FROM (WITH {_yearly_ctes(y)} SELECT DISTINCT {y} AS anio, {attrs} FROM integrated)"
+        for y in range(FIRST_YEAR, LAST_YEAR + 1))
+    return f"""
+WITH built AS ({years}),
+runs AS (SELECT *, anio - row_number() OVER (PARTITION BY {attrs} ORDER BY anio) AS grp FROM built)
+SELECT {attrs}, CAST(min(anio) AS INTEGER) AS desde,
+       CAST(CASE WHEN max(anio) = {LAST_YEAR} THEN NULL ELSE max(anio) END AS INTEGER) AS hasta
+FROM runs GROUP BY {attrs}, grp"""
+
+
+#: Yearly builds as nine filtered integrations, then maximal runs of years.
+DIMENSION_HISTORY_SQL = _history_sql()

@@ -43,6 +43,7 @@ CASES = [
     (reports.analysis_entry, reports.ANALYSIS_SUMMARY_SQL),
     (dictionary.alias_components, dictionary.ALIAS_COMPONENTS_SQL),
     (history.upsert_dimension_stable_keys, history.STABLE_KEYS_SQL),
+    (history.dimension_history, history.DIMENSION_HISTORY_SQL),
 ]
 
 
