@@ -267,3 +267,80 @@ def test_approximate_distinct_names_within_two_percent(spark, duck):
     for cont, (docs, names) in exact.items():
         assert got[cont][0] == docs
         assert abs(got[cont][1] - names) <= 0.02 * names
+
+
+def test_iterative_trimming_matches_a_pandas_loop(spark, small_dir):
+    from paisaje.plans import reports
+    star = warehouse.star_cost_extract(spark, small_dir).where(
+        F.col("continente").isNotNull() & F.col("costo_turistico_diario").isNotNull()).toPandas()
+    got = {r.continente: r for r in reports.iterative_outlier_trimming(spark, small_dir).collect()}
+    for cont, grp in star.groupby("continente"):
+        values = grp["costo_turistico_diario"].astype(float)
+        rounds = 0
+        while True:
+            q1, q3 = values.quantile(0.25), values.quantile(0.75)
+            keep = values[(values >= q1 - 1.5 * (q3 - q1)) & (values <= q3 + 1.5 * (q3 - q1))]
+            if len(keep) == len(values):
+                break
+            rounds, values = rounds + 1, keep
+        r = got[cont]
+        assert (r.iteraciones, r.n_inicial, r.n_final) == (rounds, len(grp), len(values))
+        assert (r.q1, r.mediana, r.q3) == pytest.approx(
+            (values.quantile(0.25), values.quantile(0.5), values.quantile(0.75)))
+
+
+def test_approximate_percentile_and_medians_within_rank_error(spark, small_dir):
+    star = warehouse.star_cost_extract(spark, small_dir).collect()
+    costs = [float(r.costo_turistico_diario) for r in star if r.costo_turistico_diario is not None]
+    prices = [float(r.precio_big_mac) for r in star if r.precio_big_mac is not None]
+    p85 = approx.approx_cost_percentile_85(spark, small_dir).first()
+    assert p85.n == len(costs) and _rank_bounds_hold(costs, 0.85, p85.percentil_85)
+    assert p85.por_encima == sum(c > p85.percentil_85 for c in costs)
+    med = approx.approx_cost_medians(spark, small_dir).first()
+    assert (med.n_costo, med.n_big_mac) == (len(costs), len(prices))
+    assert _rank_bounds_hold(costs, 0.5, med.mediana_costo) and _rank_bounds_hold(prices, 0.5, med.mediana_big_mac)
+
+
+def test_approximate_category_quantiles_within_rank_error(spark, small_dir):
+    docs = documents.flatten_cost_documents(spark, small_dir).toPandas()
+    for r in approx.approx_document_category_quantiles(spark, small_dir).collect():
+        values = docs[r.categoria].dropna().tolist()
+        assert r.n == len(values) and r.p10 <= r.p50 <= r.p90
+        for p, est in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
+            assert _rank_bounds_hold(values, p, est)
+
+
+def test_top_document_countries_within_count_bound(spark, small_dir, duck):
+    exact = dict(duck.execute(
+        "WITH d AS (SELECT DISTINCT _id, pais FROM costos_turisticos) "
+        "SELECT CASE WHEN t.nombre_origen IS NOT NULL THEN t.nombre_destino ELSE d.pais END AS p, count(*) "
+        "FROM d LEFT JOIN traducciones t ON d.pais = t.nombre_origen WHERE d.pais IS NOT NULL GROUP BY p").fetchall())
+    total = sum(exact.values())
+    c20 = sorted(exact.values(), reverse=True)[min(19, len(exact) - 1)]
+    got = {r.pais: r.documentos for r in approx.approx_top_document_countries(spark, small_dir).collect()}
+    assert len(got) == min(20, len(exact))
+    for name, est in got.items():
+        assert abs(est - exact[name]) <= 0.001 * total
+        assert exact[name] >= c20 - 0.002 * total
+    for name, c in exact.items():
+        if c > c20 + 0.002 * total:
+            assert name in got
+
+
+def test_stream_weekly_median_within_rank_error(spark, small_dir):
+    docs = documents.flatten_cost_documents(spark, small_dir).toPandas().dropna(
+        subset=["registrado_en", "hospedaje", "comida", "transporte", "entretenimiento"])
+    docs["diario"] = docs[["hospedaje", "comida", "transporte", "entretenimiento"]].sum(axis=1)
+    ts = pd.to_datetime(docs["registrado_en"], utc=True)
+    docs["semana"] = (ts.dt.tz_convert("UTC").dt.normalize() - pd.to_timedelta(ts.dt.weekday, unit="D")).dt.date
+    missing = "<sin continente>"
+    groups = {(None if c == missing else c, w): g["diario"].tolist()
+              for (c, w), g in docs.groupby([docs["continente"].fillna(missing), "semana"])}
+    rows = streaming.stream_weekly_continent_median(spark, small_dir).collect()
+    assert len(rows) == len(groups)
+    for r in rows:
+        values = sorted(groups[(r.continente, r.semana)])
+        n = len(values)
+        assert r.documentos == n
+        lo, hi = values[max(1, math.floor(0.49 * n)) - 1], values[min(n, math.ceil(0.51 * n)) - 1]
+        assert lo <= r.mediana_diaria <= hi
