@@ -78,14 +78,50 @@ def keyed_upsert(table: VersionedTable, keys: list[str]):
     return apply
 
 
-def append_batches(tables: dict[str, VersionedTable], route):
-    """foreachBatch function appending each routed part as the next version of its table."""
+class AppendOnlyTable:
+    """A table grown by micro-batches: each batch writes only its own rows as a
+    part, and its commit record lists every committed part, so a batch costs
+    its own size, not the table's."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _commits(self) -> list[str]:
+        return [n for n in fs.list_names(self.spark, f"{self.root}/_commits")
+                if n.endswith(".json") and not n.startswith(".")]
+
+    def committed(self, batch_id: int) -> bool:
+        return fs.exists(self.spark, f"{self.root}/_commits/{batch_id:012d}.json")
+
+    def parts(self) -> list[str]:
+        names = self._commits()
+        if not names:
+            return []
+        return json.loads(fs.read_text(self.spark, f"{self.root}/_commits/{names[-1]}"))["parts"]
+
+    def read(self, spark: SparkSession | None = None) -> DataFrame:
+        spark = spark or self.spark
+        parts = self.parts()
+        if not parts:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*parts)
+
+    def append(self, batch_id: int, df: DataFrame) -> None:
+        path = f"{self.root}/parts/{batch_id:012d}"
+        df.write.mode("overwrite").parquet(path)
+        fs.write_text_atomically(self.spark, f"{self.root}/_commits/{batch_id:012d}.json",
+                                 json.dumps({"parts": self.parts() + [path], "batch": batch_id}))
+
+
+def append_batches(tables: dict[str, AppendOnlyTable], route):
+    """foreachBatch function appending each routed part of a batch to its table, once."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         parts = route(batch)
         for name, table in tables.items():
-            if table.committed(batch_id):
-                continue
-            table.publish(batch_id, table.read(batch.sparkSession).unionByName(parts[name]))
+            if not table.committed(batch_id):
+                table.append(batch_id, parts[name])
     return apply
 
 

@@ -13,8 +13,8 @@ from paisaje.functions.numeric import nan_to_null
 from paisaje.plans.documents import FLAT_DOCS_CTE as _FLAT
 from paisaje.session import job_folder
 from paisaje.sources.tables import COST_CATEGORIES, Sources
-from paisaje.streaming.io import (VersionedTable, append_batches, document_stream, keyed_upsert,
-                                  run_to_completion)
+from paisaje.streaming.io import (AppendOnlyTable, VersionedTable, append_batches, document_stream,
+                                  keyed_upsert, run_to_completion)
 
 APPROX_ACCURACY = 10_000
 PRICES = [T.StructField(c, T.DoubleType()) for c in COST_CATEGORIES]
@@ -157,8 +157,8 @@ def stream_clean_documents(spark: SparkSession, source_dir: str,
         return {"clean": good, "quarantine": bad}
 
     folder = _folder(spark, "clean_documents", source_dir)
-    tables = {"clean": VersionedTable(spark, f"{folder}/clean", CLEAN_SCHEMA),
-              "quarantine": VersionedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)}
+    tables = {"clean": AppendOnlyTable(spark, f"{folder}/clean", CLEAN_SCHEMA),
+              "quarantine": AppendOnlyTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)}
     writer = routed.writeStream.outputMode("append").foreachBatch(append_batches(tables, route))
     run_to_completion(writer, f"{folder}/checkpoint")
     return tables["clean"].read()

@@ -344,3 +344,13 @@ def test_stream_weekly_median_within_rank_error(spark, small_dir):
         assert r.documentos == n
         lo, hi = values[max(1, math.floor(0.49 * n)) - 1], values[min(n, math.ceil(0.51 * n)) - 1]
         assert lo <= r.mediana_diaria <= hi
+
+
+def test_clean_stream_routes_each_document_once_over_batches(spark, small_dir, duck):
+    src, folder = _split_documents(spark, small_dir, 3)
+    clean = streaming.stream_clean_documents(spark, src, max_files_per_trigger=1)
+    assert_same(clean, duck, streaming.CLEAN_DOCUMENTS_SQL)
+    replay = pq.read_table(os.path.join(folder, "part-000.parquet"))
+    pq.write_table(replay, os.path.join(folder, "part-999.parquet"))
+    again = streaming.stream_clean_documents(spark, src, max_files_per_trigger=1)
+    assert again.count() == again.select("_id").distinct().count() == clean.count()
