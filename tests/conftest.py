@@ -41,15 +41,32 @@ def small_dir() -> str:
     return data_dir("sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck(small_dir):
+def _views(folder: str):
     con = duckdb.connect()
-    for path in glob.glob(os.path.join(small_dir, "*.parquet")):
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(small_dir):
+    return _views(small_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows copy of the tables next to the scale folders")
+    return folder
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    return _views(odd_dir)
+
+
 def normalise(value):
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)

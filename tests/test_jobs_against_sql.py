@@ -50,3 +50,17 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, small_dir, duck, job, sql):
     assert_same(job(spark, small_dir), duck, sql)
+
+
+ODD_CASES = CASES + [
+    (integrate.integrate_sources, integrate.INTEGRATED_ROWS_SQL),
+    (integrate.outer_integrate_by_name, integrate.OUTER_JOIN_BY_NAME_SQL),
+    (reports.quadrant_report, reports.QUADRANT_SQL),
+    (reports.group_distribution_report, reports.GROUP_DISTRIBUTION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, odd_duck, job, sql):
+    """The small copy with nulls, repeated rows and repeated keys."""
+    assert_same(job(spark, odd_dir), odd_duck, sql)
