@@ -77,3 +77,23 @@ def flag_outliers(df: DataFrame, group: str, value: str) -> DataFrame:
     v = F.col(value).cast("double")
     return df.join(stats, group, "left").withColumn(
         "atipico", F.coalesce((v < F.col("bigote_inferior")) | (v > F.col("bigote_superior")), F.lit(False)))
+
+
+def grouped_exact_quantiles(df: DataFrame, keys: list[str], value: str, probabilities: list[float],
+                            output: str = "q") -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group, built for huge groups.
+
+    Rows are first counted per (group, value): a hash aggregate combined on
+    the map side and spread over all reducers by value, so a group holding a
+    third of the data is not merged in one task.  ``percentile`` then runs on
+    the distinct values with their counts as frequencies, which gives the
+    same exact result as over the rows.  Returns ``keys`` plus ``output``, an
+    array with one quantile per probability.
+    """
+    # No null filter here: percentile skips null values by itself, and a filter
+    # would be pushed below the caller's shared subplan and stop Spark from
+    # reusing it between this aggregation and the caller's other ones.
+    v = F.col(value).cast("double")
+    counts = df.groupBy(*keys, v.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
+    return counts.groupBy(*keys).agg(
+        F.percentile(F.col("__v"), [float(p) for p in probabilities], F.col("__c")).alias(output))

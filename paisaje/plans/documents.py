@@ -21,7 +21,7 @@ from paisaje.functions.calendar import utc_date, utc_month_start, utc_wall_clock
 from paisaje.functions.documents import flatten_cost_documents as flatten
 from paisaje.functions.names import translate_column
 from paisaje.functions.numeric import nan_to_null, sum_strict
-from paisaje.operators.stats import exact_mean, exact_median
+from paisaje.operators.stats import exact_mean, grouped_exact_quantiles
 from paisaje.session import job_folder
 from paisaje.sources.tables import COST_CATEGORIES, COST_ROOT, PRICE_LEAF, SCHEMAS, Sources
 
@@ -69,11 +69,20 @@ def translate_document_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def continent_category_medians(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exact median price of each cost category per stored continent."""
+    """Exact median price of each cost category per stored continent.
+
+    Medians come from per-(continent, category, price) counts, so each
+    continent's millions of prices are counted across all reducers.
+    """
     docs = distinct_cost_documents(Sources(spark, source_dir).costos_turisticos, ["continente", *COST_CATEGORIES])
-    return docs.where(F.col("continente").isNotNull()).groupBy("continente").agg(
-        F.count(F.lit(1)).alias("documentos"),
-        *[exact_median(F.col(c)).alias(f"mediana_{c}") for c in COST_CATEGORIES])
+    docs = docs.where(F.col("continente").isNotNull())
+    medians = grouped_exact_quantiles(category_rows(docs, ["continente"]), ["continente", "categoria"],
+                                      "precio", [0.5])
+    wide = medians.groupBy("continente").pivot("categoria", list(COST_CATEGORIES)).agg(
+        F.first(F.col("q")[0]))
+    counts = docs.groupBy("continente").agg(F.count(F.lit(1)).alias("documentos"))
+    return counts.join(wide, "continente", "left").select(
+        "continente", "documentos", *[F.col(c).alias(f"mediana_{c}") for c in COST_CATEGORIES])
 
 
 def country_cost_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,11 +91,16 @@ def country_cost_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = translate_column(
         distinct_cost_documents(s.costos_turisticos, ["pais", "registrado_en", *COST_CATEGORIES]),
         "pais", s.traducciones)
-    return docs.where(F.col("pais").isNotNull()).groupBy("pais").agg(
+    docs = docs.where(F.col("pais").isNotNull())
+    summary = docs.groupBy("pais").agg(
         F.count(F.lit(1)).alias("documentos"),
         F.min("registrado_en").alias("primera"), F.max("registrado_en").alias("ultima"),
-        *[exact_mean(F.col(c)).alias(f"media_{c}") for c in COST_CATEGORIES],
-        exact_median(daily_cost()).alias("mediana_diaria"))
+        *[exact_mean(F.col(c)).alias(f"media_{c}") for c in COST_CATEGORIES])
+    # The de-duplicated documents feed both aggregations; Spark reuses their shuffle.
+    medians = grouped_exact_quantiles(docs.withColumn("diario", daily_cost()), ["pais"], "diario", [0.5])
+    return summary.join(medians, "pais", "left").select(
+        "pais", "documentos", "primera", "ultima", *[f"media_{c}" for c in COST_CATEGORIES],
+        F.col("q")[0].alias("mediana_diaria"))
 
 
 def big_mac_edition_change(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,10 +111,12 @@ def big_mac_edition_change(spark: SparkSession, source_dir: str) -> DataFrame:
     bm = translate_column(bm, "pais", s.traducciones).where(
         F.col("pais").isNotNull() & F.col("fecha_publicacion").isNotNull() & F.col("precio").isNotNull())
     wall = utc_wall_clock(F.col("fecha_publicacion"))
-    editions = bm.groupBy(
-        "pais", F.year(wall).alias("anio"),
-        F.when(F.month(wall) <= 6, 1).otherwise(2).alias("semestre"),
-    ).agg(F.count(F.lit(1)).alias("documentos"), exact_median(F.col("precio")).alias("precio_mediano"))
+    bm = bm.select("pais", "precio", F.year(wall).alias("anio"),
+                   F.when(F.month(wall) <= 6, 1).otherwise(2).alias("semestre"))
+    keys = ["pais", "anio", "semestre"]
+    editions = bm.groupBy(*keys).agg(F.count(F.lit(1)).alias("documentos")).join(
+        grouped_exact_quantiles(bm, keys, "precio", [0.5]), keys).withColumn(
+        "precio_mediano", F.col("q")[0])
     # A country has a handful of editions, so this window's partitions stay small.
     previous = F.lag("precio_mediano").over(Window.partitionBy("pais").orderBy("anio", "semestre"))
     return editions.select(
@@ -114,10 +130,13 @@ def monthly_cost_trend(spark: SparkSession, source_dir: str) -> DataFrame:
                                    ["continente", "registrado_en", *COST_CATEGORIES])
     rows = docs.where(F.col("registrado_en").isNotNull()).withColumn("diario", daily_cost()).where(
         F.col("diario").isNotNull())
-    return rows.groupBy("continente", utc_month_start(F.col("registrado_en")).alias("mes")).agg(
-        F.count(F.lit(1)).alias("documentos"),
-        exact_median(F.col("diario")).alias("mediana_diaria"),
-        exact_mean(F.col("diario")).alias("media_diaria"))
+    rows = rows.withColumn("mes", utc_month_start(F.col("registrado_en")))
+    keys = ["continente", "mes"]
+    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("documentos"),
+                                    exact_mean(F.col("diario")).alias("media_diaria"))
+    medians = grouped_exact_quantiles(rows, keys, "diario", [0.5])
+    return stats.join(medians, [stats[k].eqNullSafe(medians[k]) for k in keys]).select(
+        stats["continente"], stats["mes"], "documentos", F.col("q")[0].alias("mediana_diaria"), "media_diaria")
 
 
 def document_country_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,9 +173,9 @@ def document_price_anomalies(spark: SparkSession, source_dir: str, threshold: fl
                                    ["continente", *COST_CATEGORIES]).where(F.col("continente").isNotNull())
     prices = category_rows(docs, ["_id", "continente"])
     keys = ["continente", "categoria"]
-    med = prices.groupBy(*keys).agg(exact_median(F.col("precio")).alias("med"))
+    med = grouped_exact_quantiles(prices, keys, "precio", [0.5]).select(*keys, F.col("q")[0].alias("med"))
     dev = prices.join(med, keys).withColumn("__dev", F.abs(F.col("precio") - F.col("med")))
-    mad = dev.groupBy(*keys).agg(exact_median(F.col("__dev")).alias("mad"))
+    mad = grouped_exact_quantiles(dev, keys, "__dev", [0.5]).select(*keys, F.col("q")[0].alias("mad"))
     scored = dev.join(mad, keys).where(F.col("mad") > 0).withColumn(
         "z", (F.col("precio") - F.col("med")) / (F.lit(1.4826) * F.col("mad")))
     return scored.where(F.abs(F.col("z")) > threshold).select("_id", "continente", "categoria", "precio", "z")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paisaje.functions.calendar import utc_month_start
 from paisaje.functions.names import translate_column
-from paisaje.operators.stats import exact_median
+from paisaje.operators.stats import exact_median, grouped_exact_quantiles
 from paisaje.plans.documents import category_rows, daily_cost, distinct_cost_documents
 from paisaje.plans.warehouse import COST_COLUMNS, published_pair
 from paisaje.sources.tables import COST_CATEGORIES, Sources
@@ -59,10 +59,10 @@ def continent_cost_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     docs = distinct_cost_documents(Sources(spark, source_dir).costos_turisticos,
                                    ["continente", "registrado_en", *COST_CATEGORIES])
-    monthly = docs.where(F.col("registrado_en").isNotNull()).withColumn("diario", daily_cost()).where(
-        F.col("diario").isNotNull()).groupBy(
-        "continente", utc_month_start(F.col("registrado_en")).alias("mes")).agg(
-        exact_median(F.col("diario")).alias("mediana_diaria"))
+    rows = docs.where(F.col("registrado_en").isNotNull()).withColumn("diario", daily_cost()).where(
+        F.col("diario").isNotNull()).withColumn("mes", utc_month_start(F.col("registrado_en")))
+    monthly = grouped_exact_quantiles(rows, ["continente", "mes"], "diario", [0.5]).select(
+        "continente", "mes", F.col("q")[0].alias("mediana_diaria"))
     return forecast_monthly_median(monthly)
 
 
@@ -103,11 +103,13 @@ def impute_prices(docs: DataFrame) -> DataFrame:
     continente, categoria, precio_estimado, fuente, nivel).
     """
     present = category_rows(docs, ["_id", "pais", "continente"])
-    by_country = present.where(F.col("pais").isNotNull()).groupBy("pais", "categoria").agg(
-        exact_median(F.col("precio")).alias("__mp"))
-    by_continent = present.where(F.col("continente").isNotNull()).groupBy("continente", "categoria").agg(
-        exact_median(F.col("precio")).alias("__mc"))
-    overall = present.groupBy("categoria").agg(exact_median(F.col("precio")).alias("__mg"))
+    by_country = grouped_exact_quantiles(present.where(F.col("pais").isNotNull()), ["pais", "categoria"],
+                                         "precio", [0.5]).select("pais", "categoria", F.col("q")[0].alias("__mp"))
+    by_continent = grouped_exact_quantiles(present.where(F.col("continente").isNotNull()),
+                                           ["continente", "categoria"], "precio", [0.5]).select(
+        "continente", "categoria", F.col("q")[0].alias("__mc"))
+    overall = grouped_exact_quantiles(present, ["categoria"], "precio", [0.5]).select(
+        "categoria", F.col("q")[0].alias("__mg"))
     levels = present.join(by_country, ["pais", "categoria"]).where(F.col("__mp") > 0).groupBy("_id").agg(
         exact_median(F.col("precio") / F.col("__mp")).alias("nivel"))
     missing = docs.select("_id", "pais", "continente", F.explode(F.array(*[

@@ -105,3 +105,20 @@ def test_follow_chains_brute_force(spark):
     df = spark.createDataFrame(list(mapping.items()), "o string, d string")
     got = {r.start: (r.final, r.steps, r.cycle) for r in follow_chains(df, "o", "d").collect()}
     assert got == {k: _walk_brute(mapping, k) for k in mapping}
+
+
+def test_grouped_exact_quantiles_with_a_hot_group(spark):
+    from paisaje.operators.stats import grouped_exact_quantiles
+    rng = random.Random(11)
+    # One group holds most rows, values repeat, some values and one key are null.
+    rows = [("hot", round(rng.uniform(0, 50), 1)) for _ in range(3000)]
+    rows += [("cold", float(rng.randint(0, 9))) for _ in range(40)] + [("cold", None), (None, 4.0), (None, 8.0)]
+    rows += [("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.q for r in grouped_exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.85]).collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "v"])
+    for g in ("hot", "cold"):
+        want = [float(pdf[pdf.g == g].v.dropna().quantile(p)) for p in (0.1, 0.5, 0.85)]
+        assert got[g] == pytest.approx(want)
+    assert got[None] == pytest.approx([4.4, 6.0, 7.4])
+    assert got["empty"] is None
