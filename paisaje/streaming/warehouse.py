@@ -46,13 +46,13 @@ _COST_FIELDS = ["_id", "registrado_en", "capital", "continente", "region", "pobl
 _BM_FIELDS = ["_id", "precio_big_mac_usd", "fecha_publicacion"]
 
 
-def _tagged_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def _tagged_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     s = Sources(spark, source_dir)
-    costs = document_stream(spark, source_dir, "costos_turisticos").select(
+    costs = document_stream(spark, source_dir, "costos_turisticos", max_files).select(
         F.lit("costos").alias("coleccion"), "_id", "pais", "registrado_en", "capital", "continente", "region",
         "poblacion", *cost_prices(), F.lit(None).cast("double").alias("precio_big_mac_usd"),
         F.lit(None).cast("timestamp").alias("fecha_publicacion"))
-    bms = document_stream(spark, source_dir, "indice_big_mac").select(
+    bms = document_stream(spark, source_dir, "indice_big_mac", max_files).select(
         F.lit("big_mac").alias("coleccion"), "_id", "pais", F.lit(None).cast("timestamp").alias("registrado_en"),
         *[F.lit(None).cast("string").alias(c) for c in ("capital", "continente", "region")],
         F.lit(None).cast("bigint").alias("poblacion"),
@@ -120,10 +120,11 @@ def _apply_batch(spark: SparkSession, source_dir: str, folder: str):
     return apply
 
 
-def stream_incremental_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_incremental_warehouse(spark: SparkSession, source_dir: str,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the warehouse current from the document streams; returns facts with their dimension rows."""
     folder = job_folder(spark, "stream/incremental_warehouse", source_dir)
-    writer = _tagged_stream(spark, source_dir).writeStream.outputMode("append").foreachBatch(
+    writer = _tagged_stream(spark, source_dir, max_files_per_trigger).writeStream.outputMode("append").foreachBatch(
         _apply_batch(spark, source_dir, folder))
     run_to_completion(writer, f"{folder}/checkpoint")
     dim, fact = WarehouseStore(spark, f"{folder}/warehouse").read_pair()

@@ -354,3 +354,29 @@ def test_clean_stream_routes_each_document_once_over_batches(spark, small_dir, d
     pq.write_table(replay, os.path.join(folder, "part-999.parquet"))
     again = streaming.stream_clean_documents(spark, src, max_files_per_trigger=1)
     assert again.count() == again.select("_id").distinct().count() == clean.count()
+
+
+def test_incremental_warehouse_over_batches_equals_a_full_build(spark, small_dir, duck):
+    from paisaje.plans.integrate import INTEGRATED_ROWS_SQL
+    from paisaje.sources.warehouse_store import WarehouseStore
+    from paisaje.streaming import warehouse as stream_warehouse
+    from paisaje.session import job_folder
+
+    src = tempfile.mkdtemp(prefix="paisaje-incr-")
+    for name in ("paises", "indicadores_envejecimiento", "indicadores_poblacion_costos", "traducciones"):
+        read_table(spark, small_dir, name).write.parquet(os.path.join(src, f"{name}.parquet"))
+    for name, parts in (("costos_turisticos", 3), ("indice_big_mac", 2)):
+        whole = pq.read_table(os.path.join(small_dir, f"{name}.parquet"))
+        folder = os.path.join(src, f"{name}.parquet")
+        os.makedirs(folder)
+        size = math.ceil(whole.num_rows / parts)
+        for i in range(parts):
+            pq.write_table(whole.slice(i * size, size), os.path.join(folder, f"part-{i:03d}.parquet"))
+    got = stream_warehouse.stream_incremental_warehouse(spark, src, max_files_per_trigger=1)
+    assert_same(got, duck, INTEGRATED_ROWS_SQL)
+    store = WarehouseStore(spark, f"{job_folder(spark, 'stream/incremental_warehouse', src)}/warehouse")
+    assert len(store.commits()) >= 3
+    dim, fact = store.read_pair()
+    assert fact.join(dim, "id_pais", "left_anti").count() == 0
+    assert dim.count() == dim.select("id_pais").distinct().count()
+    assert fact.count() == fact.select("id_hecho").distinct().count()
