@@ -139,10 +139,14 @@ def refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = No
     """
     s = Sources(spark, source_dir)
     store = WarehouseStore(spark, warehouse_dir or job_folder(spark, "warehouse", source_dir))
-    for name in ("paises", "indicadores_envejecimiento", "indicadores_poblacion_costos",
-                 "costos_turisticos", "indice_big_mac"):
-        if s.table(name).isEmpty():
-            raise RefreshRejected(f"source {name} is empty; the warehouse was not replaced")
+    required = ("paises", "indicadores_envejecimiento", "indicadores_poblacion_costos",
+                "costos_turisticos", "indice_big_mac")
+    # One job reads at most one row of each required source.
+    probes = [s.table(name).limit(1).select(F.lit(name).alias("tabla")) for name in required]
+    present = {r.tabla for r in union_all(probes).collect()}
+    missing = [name for name in required if name not in present]
+    if missing:
+        raise RefreshRejected(f"sources {missing} are empty; the warehouse was not replaced")
     run_key = input_run_key(spark, s)
     if store.commit_for(run_key) is not None:
         return store.read(FACT)
