@@ -189,11 +189,15 @@ def dedupe_cost_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     c = Sources(spark, source_dir).costos_turisticos
     content = ["pais", "capital", "continente", "region", "poblacion", COST_ROOT]
+    # Replays share _id and content, so one row per (content, _id) carries the
+    # replay count; counting those rows per content group gives the distinct
+    # copies without the row-expanding plan of count(DISTINCT).
+    per_document = c.groupBy(*content, "_id", "registrado_en").agg(F.count(F.lit(1)).alias("__rows"))
     order = F.struct(F.col("registrado_en").isNull(), F.col("registrado_en"), F.col("_id"))
-    picked = c.groupBy(*content).agg(
+    picked = per_document.groupBy(*content).agg(
         F.min_by(F.struct("_id", "pais", "registrado_en"), order).alias("__first"),
-        F.count_distinct("_id").alias("copias"),
-        F.count(F.lit(1)).alias("filas"))
+        F.count(F.lit(1)).alias("copias"),
+        F.sum("__rows").alias("filas"))
     return picked.select(F.col("__first._id").alias("_id"), F.col("__first.pais").alias("pais"),
                          F.col("__first.registrado_en").alias("registrado_en"), "copias", "filas")
 
