@@ -61,16 +61,22 @@ class WarehouseStore:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def publish(self, version: str, run_key: str) -> None:
-        """Make ``version`` the published pair by adding the next commit record."""
+    def publish(self, version: str, run_key: str) -> bool:
+        """Make ``version`` the published pair by adding the next commit record.
+
+        Returns False, publishing nothing, when the latest commit already holds
+        ``run_key`` (a concurrent or earlier run of the same input won).
+        """
         for table in (DIMENSION, FACT):
             if not fs.exists(self.spark, f"{self.table_path(version, table)}/_SUCCESS"):
                 raise RuntimeError(f"table {table} of version {version} is not completely written")
         while True:
+            if self.commit_for(run_key) is not None:
+                return False
             seq = len(self.commits())
             record = json.dumps({"version": version, "run_key": run_key, "sequence": seq})
             if fs.write_text_atomically(self.spark, f"{self._commit_dir()}/{seq:012d}.json", record):
-                return
+                return True
 
     # ---- readers
     def read(self, table: str) -> DataFrame:

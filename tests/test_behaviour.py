@@ -380,3 +380,17 @@ def test_incremental_warehouse_over_batches_equals_a_full_build(spark, small_dir
     assert fact.join(dim, "id_pais", "left_anti").count() == 0
     assert dim.count() == dim.select("id_pais").distinct().count()
     assert fact.count() == fact.select("id_hecho").distinct().count()
+
+
+def test_second_publish_of_the_same_input_is_refused(spark, small_dir):
+    target = tempfile.mkdtemp(prefix="paisaje-wh-")
+    warehouse.refresh(spark, small_dir, target)
+    store = WarehouseStore(spark, target)
+    first = store.latest_commit()
+    # A racing run that staged its own copy of the same input must not publish it again.
+    version = store.new_version(first["run_key"])
+    dim, fact = store.read_pair()
+    store.write_table(version, DIMENSION, dim)
+    store.write_table(version, FACT, fact)
+    assert store.publish(version, first["run_key"]) is False
+    assert store.commits() == [first]

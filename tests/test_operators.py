@@ -122,3 +122,21 @@ def test_grouped_exact_quantiles_with_a_hot_group(spark):
         assert got[g] == pytest.approx(want)
     assert got[None] == pytest.approx([4.4, 6.0, 7.4])
     assert got["empty"] is None
+
+
+def test_dense_ids_on_empty_input(spark):
+    df = spark.createDataFrame([], "k string, v int")
+    assert dense_ids(df, ["k", "v"], "id").count() == 0
+
+
+def test_integration_with_no_documents_is_empty_not_an_error(spark, small_dir):
+    from paisaje.plans.integrate import integrate
+    from paisaje.sources.tables import read_table
+
+    def t(name, keep=True):
+        df = read_table(spark, small_dir, name)
+        return df if keep else df.where(F.lit(False))
+
+    rows = integrate(t("paises"), t("indicadores_envejecimiento"), t("indicadores_poblacion_costos"),
+                     t("costos_turisticos", False), t("indice_big_mac", False), t("traducciones"))
+    assert rows.count() == 0
