@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paisaje.functions.calendar import utc_date, utc_month_start, utc_wall_clock
+from paisaje.functions.calendar import utc_month_start, utc_wall_clock
 from paisaje.functions.documents import flatten_cost_documents as flatten
 from paisaje.functions.names import translate_column
 from paisaje.functions.numeric import nan_to_null, sum_strict
 from paisaje.operators.stats import exact_mean, grouped_exact_quantiles
 from paisaje.session import job_folder
-from paisaje.sources.tables import COST_CATEGORIES, COST_ROOT, PRICE_LEAF, SCHEMAS, Sources
+from paisaje.sources.tables import COST_CATEGORIES, COST_ROOT, PRICE_LEAF, Sources
 
 FLAT_COLUMNS = ["_id", "pais", "capital", "continente", "region", "poblacion",
                 *COST_CATEGORIES, "registrado_en"]

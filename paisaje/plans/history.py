@@ -21,7 +21,7 @@ from paisaje.functions.documents import flatten_cost_documents
 from paisaje.functions.names import translate_column
 from paisaje.functions.numeric import nan_to_null
 from paisaje.plans.integrate import _reconciled_columns, complete, integrate, relational_rows
-from paisaje.plans.warehouse import DIMENSION_COLUMNS, MEASURES, dimension_from, fact_from
+from paisaje.plans.warehouse import DIMENSION_COLUMNS, MEASURES, dimension_from
 from paisaje.session import job_folder
 from paisaje.sources.tables import Sources
 

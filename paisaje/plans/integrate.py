@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from paisaje.functions.documents import flatten_cost_documents
 from paisaje.functions.names import translate_column
-from paisaje.functions.numeric import mean_present, money, nan_to_null, round_half_even_to_long
+from paisaje.functions.numeric import mean_present, money, nan_to_null
 from paisaje.operators.latest import latest_per_key, nulls_last_desc
 from paisaje.sources.tables import Sources
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from paisaje.functions.numeric import money, sum_strict
 from paisaje.operators.keys import dense_ids
 from paisaje.operators.quality import conform_violations, duplicate_values, orphans, union_all
-from paisaje.plans.integrate import INTEGRATED_COLUMNS, INTEGRATION_CTES, MONEY_COLUMNS, integrated_from
+from paisaje.plans.integrate import INTEGRATION_CTES, MONEY_COLUMNS, integrated_from
 from paisaje.session import job_folder
 from paisaje.sources import fs
 from paisaje.sources.tables import WAREHOUSE_SOURCES, Sources, table_path
