@@ -251,7 +251,7 @@ def document_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     known = s.paises.select(F.col("nombre_pais").alias("__known")).distinct()
     padded = F.col("pais").rlike(r"^\s|\s$")
 
-    costs = translate_column(s.costos_turisticos.distinct(), "pais", s.traducciones,
+    costs = translate_column(s.costos_turisticos.select("_id", "pais", COST_ROOT).distinct(), "pais", s.traducciones,
                              output="__traducido")
     costs = costs.join(known, F.col("__traducido") == F.col("__known"), "left")
     root = F.col(COST_ROOT)
@@ -269,7 +269,7 @@ def document_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     ])
     cost_rows = costs.select(F.lit("costos").alias("coleccion"), "_id", cost_flags.alias("problemas"))
 
-    bm = translate_column(s.indice_big_mac.distinct(), "pais", s.traducciones,
+    bm = translate_column(s.indice_big_mac.select("_id", "pais", "precio_big_mac_usd").distinct(), "pais", s.traducciones,
                           output="__traducido")
     bm = bm.join(known, F.col("__traducido") == F.col("__known"), "left")
     price = F.col("precio_big_mac_usd")
