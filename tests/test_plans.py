@@ -24,3 +24,12 @@ def test_core_jobs_run_without_python(spark, small_dir):
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = integrate.integrate_sources(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "costo_bajo_hospedaje" not in plan  # never used, so never read
+
+
+def test_document_jobs_never_gather_rows_in_one_partition(spark, small_dir):
+    from paisaje.plans import approx
+    for job in (integrate.integrate_sources, documents.country_cost_summary, documents.continent_category_medians,
+                documents.monthly_cost_trend, documents.document_price_anomalies, documents.dedupe_cost_documents,
+                documents.document_quality_report, approx.approx_top_document_countries):
+        plan = _plan(job(spark, small_dir))
+        assert "SinglePartition" not in plan, job.__name__
