@@ -1,18 +1,18 @@
 """Dimension evolution across builds: stable keys, yearly history, version diffs.
 
 ``integrate_by_year`` rebuilds the integration "as of" the end of each year
-in a single plan: per (name, year) the latest document is a partial
-aggregate, carried forward to later years by a window over at most one row
-per year of each name, and the relational rows are paired with the small
-year list.  No document is read more than once, however many years are
-built.
+in a single plan: per (stored spelling, year) the latest document is a
+partial aggregate; each such row is repeated for the later years it stays
+visible in (at most nine copies of a small table) and reduced again per
+(name, year); the relational rows are paired with the small year list.  No
+document is read more than once, however many years are built.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paisaje.functions.calendar import utc_wall_clock
@@ -37,11 +37,13 @@ def _visible_year(ts: Column, first: int, last: int) -> Column:
 
 
 def _latest_as_of(docs: DataFrame, dictionary: DataFrame, date_col: str, fields: list[str],
-                  years: DataFrame, first: int, last: int) -> DataFrame:
+                  first: int, last: int) -> DataFrame:
     """Per (translated pais, anio) the latest document visible in that year's build.
 
-    Documents are reduced per (stored spelling, first visible year) before
-    the dictionary join, which then runs on one row per spelling and year.
+    Documents are reduced per (stored spelling, first visible year) on the
+    map side; only those rows are translated.  Each reduced row then stands
+    for every later build it is visible in (at most ``last - first + 1``
+    copies), and one small aggregation keeps the latest per name and year.
     """
     ordering = [F.col(date_col).isNotNull(), F.col(date_col), F.col("_id")]
     row = F.struct(*[c.alias(f"__o{i}") for i, c in enumerate(ordering)], *[F.col(f) for f in fields])
@@ -49,14 +51,10 @@ def _latest_as_of(docs: DataFrame, dictionary: DataFrame, date_col: str, fields:
                     .withColumn("anio", _visible_year(F.col(date_col), first, last))
                     .where(F.col("anio").isNotNull())
                     .groupBy("pais", "anio").agg(F.max(row).alias("__row")))
-    per_year = translate_column(per_spelling, "pais", dictionary).groupBy("pais", "anio").agg(
-        F.max("__row").alias("__row"))
-    grid = per_year.select("pais").distinct().crossJoin(F.broadcast(years))
-    carried = grid.join(per_year, ["pais", "anio"], "left").withColumn(
-        "__row", F.max("__row").over(Window.partitionBy("pais").orderBy("anio")
-                                     .rowsBetween(Window.unboundedPreceding, 0)))
-    return carried.where(F.col("__row").isNotNull()).select(
-        "pais", "anio", *[F.col("__row").getField(f).alias(f) for f in fields])
+    visible = translate_column(per_spelling, "pais", dictionary).select(
+        "pais", F.explode(F.sequence(F.col("anio"), F.lit(last))).alias("anio"), "__row")
+    latest = visible.groupBy("pais", "anio").agg(F.max("__row").alias("__row"))
+    return latest.select("pais", "anio", *[F.col("__row").getField(f).alias(f) for f in fields])
 
 
 def integrate_by_year(s: Sources, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
@@ -65,11 +63,11 @@ def integrate_by_year(s: Sources, first: int = FIRST_YEAR, last: int = LAST_YEAR
     years = spark.range(first, last + 1).select(F.col("id").cast("int").alias("anio"))
     cost = _latest_as_of(flatten_cost_documents(s.costos_turisticos), s.traducciones, "registrado_en",
                          ["_id", "capital", "continente", "region", "poblacion", "hospedaje", "comida",
-                          "transporte", "entretenimiento"], years, first, last)
+                          "transporte", "entretenimiento"], first, last)
     bm_docs = s.indice_big_mac.select("_id", "pais", nan_to_null(F.col("precio_big_mac_usd")).alias(
         "precio_big_mac_usd"), "fecha_publicacion")
     bm = _latest_as_of(bm_docs, s.traducciones, "fecha_publicacion",
-                       ["_id", "precio_big_mac_usd"], years, first, last)
+                       ["_id", "precio_big_mac_usd"], first, last)
     rel = relational_rows(s.paises, s.indicadores_envejecimiento, s.indicadores_poblacion_costos).crossJoin(
         F.broadcast(years))
     cd = cost.select(F.col("pais").alias("__pais_c"), F.col("anio").alias("__anio_c"),
