@@ -36,14 +36,19 @@ class WarehouseStore:
     def _commit_dir(self) -> str:
         return f"{self.root}/_commits"
 
+    def _records(self) -> list[str]:
+        return [n for n in fs.list_names(self.spark, self._commit_dir()) if n.endswith(".json")
+                and not n.startswith(".")]
+
     def commits(self) -> list[dict]:
-        names = [n for n in fs.list_names(self.spark, self._commit_dir()) if n.endswith(".json")
-                 and not n.startswith(".")]
-        return [json.loads(fs.read_text(self.spark, f"{self._commit_dir()}/{n}")) for n in names]
+        """Every commit record, oldest first (for audits; readers need only the latest)."""
+        return [json.loads(fs.read_text(self.spark, f"{self._commit_dir()}/{n}")) for n in self._records()]
 
     def latest_commit(self) -> dict | None:
-        commits = self.commits()
-        return commits[-1] if commits else None
+        names = self._records()
+        if not names:
+            return None
+        return json.loads(fs.read_text(self.spark, f"{self._commit_dir()}/{names[-1]}"))
 
     def commit_for(self, run_key: str) -> dict | None:
         latest = self.latest_commit()
@@ -73,7 +78,7 @@ class WarehouseStore:
         while True:
             if self.commit_for(run_key) is not None:
                 return False
-            seq = len(self.commits())
+            seq = len(self._records())
             record = json.dumps({"version": version, "run_key": run_key, "sequence": seq})
             if fs.write_text_atomically(self.spark, f"{self._commit_dir()}/{seq:012d}.json", record):
                 return True

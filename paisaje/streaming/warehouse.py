@@ -63,6 +63,10 @@ def _tagged_stream(spark: SparkSession, source_dir: str, max_files: int | None =
 
 def _fold_state(table: VersionedTable, batch_rows: DataFrame, date_col: str, fields: list[str],
                 batch_id: int) -> DataFrame:
+    if table.committed(batch_id):
+        # A replay after a stop between this fold and the warehouse commit:
+        # the state already holds this batch (folding is idempotent).
+        return table.read(batch_rows.sparkSession)
     merged = table.read(batch_rows.sparkSession).unionByName(batch_rows.select("pais", *fields))
     latest = latest_per_key(merged, "pais", [F.col(date_col).isNotNull(), F.col(date_col), F.col("_id")], fields)
     table.publish(batch_id, latest)
@@ -76,7 +80,7 @@ def _apply_batch(spark: SparkSession, source_dir: str, folder: str):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         run_key = f"batch-{batch_id:012d}"
-        if any(c.get("run_key") == run_key for c in store.commits()):
+        if store.commit_for(run_key) is not None:
             return
         batch = batch.checkpoint(eager=True)
         s = Sources(batch.sparkSession, source_dir)

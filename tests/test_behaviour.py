@@ -394,3 +394,22 @@ def test_second_publish_of_the_same_input_is_refused(spark, small_dir):
     store.write_table(version, FACT, fact)
     assert store.publish(version, first["run_key"]) is False
     assert store.commits() == [first]
+
+
+def test_incremental_warehouse_replay_after_a_stop_before_publishing(spark, small_dir, duck, monkeypatch):
+    from paisaje.plans.integrate import INTEGRATED_ROWS_SQL
+    from paisaje.streaming import warehouse as stream_warehouse
+
+    src = _copy_sources(spark, small_dir, WAREHOUSE_SOURCES)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before publishing")
+
+    # First run: the batch folds its state, then the process "stops" before the commit.
+    monkeypatch.setattr(WarehouseStore, "publish", stop)
+    with pytest.raises(Exception):
+        stream_warehouse.stream_incremental_warehouse(spark, src)
+    monkeypatch.undo()
+    # Restart: Spark replays the unfinished batch; its state is reused, the warehouse published once.
+    got = stream_warehouse.stream_incremental_warehouse(spark, src)
+    assert_same(got, duck, INTEGRATED_ROWS_SQL)
