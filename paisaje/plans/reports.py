@@ -138,7 +138,7 @@ def iterative_trimming(star: DataFrame, max_rounds: int = 1000) -> DataFrame:
             "__out", (F.col("v") < F.col("q1") - 1.5 * iqr) | (F.col("v") > F.col("q3") + 1.5 * iqr)
         ).checkpoint(eager=True)
         removed = flagged.groupBy("continente").agg(F.count_if("__out").alias("__removed"))
-        if removed.agg(F.sum("__removed")).first()[0] == 0:
+        if not removed.agg(F.sum("__removed")).first()[0]:  # nothing removed, or nothing left at all
             break
         rounds = rounds.unionByName(removed.select(
             "continente", (F.col("__removed") > 0).cast("int").alias("iteraciones")))

@@ -140,3 +140,9 @@ def test_integration_with_no_documents_is_empty_not_an_error(spark, small_dir):
     rows = integrate(t("paises"), t("indicadores_envejecimiento"), t("indicadores_poblacion_costos"),
                      t("costos_turisticos", False), t("indice_big_mac", False), t("traducciones"))
     assert rows.count() == 0
+
+
+def test_iterative_trimming_on_no_rows_stops_at_once(spark):
+    from paisaje.plans.reports import iterative_trimming
+    star = spark.createDataFrame([("Asia", None), (None, 3.0)], "continente string, costo_turistico_diario double")
+    assert iterative_trimming(star, max_rounds=3).count() == 0
