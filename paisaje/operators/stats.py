@@ -10,7 +10,7 @@ a hot group is combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -80,7 +80,7 @@ def flag_outliers(df: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def grouped_exact_quantiles(df: DataFrame, keys: list[str], value: str, probabilities: list[float],
-                            output: str = "q") -> DataFrame:
+                            output: str = "q", unbounded_values: bool = False) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group, built for huge groups.
 
     Rows are first counted per (group, value): a hash aggregate combined on
@@ -89,11 +89,72 @@ def grouped_exact_quantiles(df: DataFrame, keys: list[str], value: str, probabil
     the distinct values with their counts as frequencies, which gives the
     same exact result as over the rows.  Returns ``keys`` plus ``output``, an
     array with one quantile per probability.
+
+    ``percentile`` keeps a group's distinct values in one task, which suits
+    prices and other values with a bounded number of distinct amounts.  With
+    ``unbounded_values`` the quantiles are found by rank instead
+    (``rank_quantiles``), and no task ever holds a whole group.
     """
     # No null filter here: percentile skips null values by itself, and a filter
     # would be pushed below the caller's shared subplan and stop Spark from
     # reusing it between this aggregation and the caller's other ones.
     v = F.col(value).cast("double")
     counts = df.groupBy(*keys, v.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
+    if unbounded_values:
+        return rank_quantiles(counts, keys, probabilities, output)
     return counts.groupBy(*keys).agg(
         F.percentile(F.col("__v"), [float(p) for p in probabilities], F.col("__c")).alias(output))
+
+
+def _same_keys(keys: list[str], left: str, right: str) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+    return cond
+
+
+def rank_quantiles(counts: DataFrame, keys: list[str], probabilities: list[float], output: str = "q") -> DataFrame:
+    """Exact interpolated quantiles from (keys, ``__v``, ``__c``) value counts, found by rank.
+
+    The counts are range-partitioned on (keys, value) and checkpointed, so a
+    group may span many partitions.  A table with one row per (partition,
+    group) gives each slice the number of rows of its group in earlier
+    partitions; a window over each slice (never a whole group) adds the
+    running count inside it.  Every distinct value then knows the ranks it
+    covers, and a join with the small table of wanted ranks (two per group
+    and probability) picks the two neighbours to interpolate, at position
+    (n-1)*p from 0 as in ``percentile``.
+    """
+    from paisaje.session import checkpoint_root
+
+    checkpoint_root(counts.sparkSession)
+    present = counts.where(F.col("__v").isNotNull())
+    stamped = (present.repartitionByRange(*keys, "__v").sortWithinPartitions(*keys, "__v")
+               .withColumn("__part", F.spark_partition_id()).checkpoint(eager=True))
+    blocks = stamped.groupBy("__part", *keys).agg(F.sum("__c").alias("__rows"))
+    earlier = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumn("__offset", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)))
+    totals = blocks.groupBy(*keys).agg(F.sum("__rows").alias("__n"))
+    inside = Window.partitionBy("__part", *keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
+    ranged = stamped.withColumn("__before", F.coalesce(F.sum("__c").over(inside), F.lit(0))).alias("r").join(
+        offsets.alias("o"), (F.col("r.__part") == F.col("o.__part")) & _same_keys(keys, "r", "o")).select(
+        *[F.col(f"r.{k}").alias(k) for k in keys], F.col("r.__v").alias("__v"),
+        (F.col("o.__offset") + F.col("r.__before")).alias("__first"),
+        (F.col("o.__offset") + F.col("r.__before") + F.col("r.__c") - 1).alias("__last"))
+    probs = counts.sparkSession.createDataFrame([(i, float(p)) for i, p in enumerate(probabilities)],
+                                                "__i int, __p double")
+    targets = totals.crossJoin(F.broadcast(probs)).withColumn(
+        "__pos", (F.col("__n") - 1) * F.col("__p")).withColumn("__lo", F.floor("__pos")).withColumn(
+        "__hi", F.ceil("__pos"))
+    # One row per group and probability: the two wanted ranks, looked up among the value ranges.
+    t = targets.alias("t")
+    lo = ranged.alias("a")
+    hi = ranged.alias("b")
+    picked = t.join(lo, _same_keys(keys, "t", "a") & (F.col("a.__first") <= F.col("t.__lo"))
+                    & (F.col("t.__lo") <= F.col("a.__last"))).join(
+        hi, _same_keys(keys, "t", "b") & (F.col("b.__first") <= F.col("t.__hi"))
+        & (F.col("t.__hi") <= F.col("b.__last"))).select(
+        *[F.col(f"t.{k}").alias(k) for k in keys], F.col("t.__i").alias("__i"),
+        (F.col("a.__v") + (F.col("b.__v") - F.col("a.__v")) * (F.col("t.__pos") - F.col("t.__lo"))).alias("__q"))
+    gathered = picked.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("__i", "__q"))).alias("__qs"))
+    return gathered.select(*keys, F.transform("__qs", lambda x: x["__q"]).alias(output))

@@ -146,3 +146,25 @@ def test_iterative_trimming_on_no_rows_stops_at_once(spark):
     from paisaje.plans.reports import iterative_trimming
     star = spark.createDataFrame([("Asia", None), (None, 3.0)], "continente string, costo_turistico_diario double")
     assert iterative_trimming(star, max_rounds=3).count() == 0
+
+
+def test_rank_quantiles_when_groups_span_many_partitions(spark):
+    from paisaje.operators.stats import grouped_exact_quantiles
+    rng = random.Random(23)
+    rows = [("hot", float(rng.randint(0, 5000))) for _ in range(4000)] + [("cold", float(v)) for v in (3, 1, 2)]
+    rows += [(None, 7.0), ("hot", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.coalescePartitions.enabled",
+                                               "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    try:
+        probs = [0.0, 0.33, 0.5, 0.99, 1.0]
+        got = {r.g: r.q for r in grouped_exact_quantiles(df, ["g"], "v", probs, unbounded_values=True).collect()}
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    pdf = pd.DataFrame(rows, columns=["g", "v"])
+    for g in ("hot", "cold"):
+        assert got[g] == pytest.approx([float(pdf[pdf.g == g].v.dropna().quantile(p)) for p in probs])
+    assert got[None] == pytest.approx([7.0] * len(probs))

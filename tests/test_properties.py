@@ -56,3 +56,17 @@ def test_translation_is_one_exact_pass(spark, pairs, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, pais string")
     got = {r.i: r.pais for r in translate_column(df, "pais", dictionary).collect()}
     assert got == {i: (pairs.get(v, v) if v is not None else None) for i, v in enumerate(values)}
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["x", "y", None]),
+                               st.one_of(st.none(), st.integers(0, 40).map(lambda i: i / 8))),
+                     min_size=1, max_size=120),
+       probs=st.lists(st.sampled_from([0.0, 0.1, 0.25, 0.5, 0.85, 1.0]), min_size=1, max_size=3, unique=True))
+def test_rank_quantiles_equal_percentile(spark, rows, probs):
+    df = spark.createDataFrame(rows, "g string, v double")
+    by_rank = {r.g: r.q for r in grouped_exact_quantiles(df, ["g"], "v", probs, unbounded_values=True).collect()}
+    by_map = {r.g: r.q for r in grouped_exact_quantiles(df, ["g"], "v", probs).collect() if r.q is not None}
+    assert set(by_rank) == set(by_map)
+    for g, q in by_map.items():
+        assert by_rank[g] == pytest.approx(q)
