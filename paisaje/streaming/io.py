@@ -80,8 +80,8 @@ def keyed_upsert(table: VersionedTable, keys: list[str]):
 
 class AppendOnlyTable:
     """A table grown by micro-batches: each batch writes only its own rows as a
-    part, and its commit record lists every committed part, so a batch costs
-    its own size, not the table's."""
+    part and then a commit record naming that part, so a batch costs its own
+    size, not the table's; readers take the parts of all commit records."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
@@ -96,10 +96,8 @@ class AppendOnlyTable:
         return fs.exists(self.spark, f"{self.root}/_commits/{batch_id:012d}.json")
 
     def parts(self) -> list[str]:
-        names = self._commits()
-        if not names:
-            return []
-        return json.loads(fs.read_text(self.spark, f"{self.root}/_commits/{names[-1]}"))["parts"]
+        # Commit records are named by batch id; each covers exactly its own part.
+        return [f"{self.root}/parts/{name[:-len('.json')]}" for name in self._commits()]
 
     def read(self, spark: SparkSession | None = None) -> DataFrame:
         spark = spark or self.spark
@@ -112,7 +110,7 @@ class AppendOnlyTable:
         path = f"{self.root}/parts/{batch_id:012d}"
         df.write.mode("overwrite").parquet(path)
         fs.write_text_atomically(self.spark, f"{self.root}/_commits/{batch_id:012d}.json",
-                                 json.dumps({"parts": self.parts() + [path], "batch": batch_id}))
+                                 json.dumps({"part": path, "batch": batch_id}))
 
 
 def append_batches(tables: dict[str, AppendOnlyTable], route):
