@@ -261,6 +261,30 @@ def cost_category_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return category_share(dim, fact)
 
 
+def quadrant_counts(star: DataFrame) -> DataFrame:
+    """Rows per continent in each quadrant of daily cost against Big Mac price.
+
+    Each side is 'alto' above its median, 'bajo' below it and 'mediana' on it
+    (the comparisons of the quadrant report are strict); rows missing either
+    value are left out.  Medians are those of the quadrant report.
+    """
+    flagged = quadrant(star).where(F.col(COST).isNotNull() & F.col("precio_big_mac").isNotNull())
+
+    def side(value, median):
+        return F.when(value > median, "alto").when(value < median, "bajo").otherwise("mediana")
+
+    return flagged.groupBy(
+        "continente",
+        side(F.col(COST).cast("double"), F.col("mediana_costo")).alias("costo"),
+        side(F.col("precio_big_mac").cast("double"), F.col("mediana_big_mac")).alias("big_mac"),
+    ).agg(F.count(F.lit(1)).alias("paises"))
+
+
+def quadrant_counts_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many warehouse rows of each continent fall in each cost / Big Mac quadrant."""
+    return quadrant_counts(_star(spark, source_dir))
+
+
 def continent_cost_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each star row with its continent's whiskers and an outlier flag: the
     individual points behind the per-continent box statistics."""
@@ -417,3 +441,13 @@ UNION ALL
 SELECT 'notables', count(*), count(*) FILTER (WHERE destacado) FROM ({NOTABLE_SQL}) n
 UNION ALL
 SELECT 'continentes', count(*), COALESCE(sum(atipicos), 0) FROM ({GROUP_DISTRIBUTION_SQL}) g"""
+
+QUADRANT_COUNTS_SQL = "WITH q AS (" + QUADRANT_SQL + """)
+SELECT continente,
+       CASE WHEN CAST(costo_turistico_diario AS DOUBLE) > mediana_costo THEN 'alto'
+            WHEN CAST(costo_turistico_diario AS DOUBLE) < mediana_costo THEN 'bajo' ELSE 'mediana' END AS costo,
+       CASE WHEN CAST(precio_big_mac AS DOUBLE) > mediana_big_mac THEN 'alto'
+            WHEN CAST(precio_big_mac AS DOUBLE) < mediana_big_mac THEN 'bajo' ELSE 'mediana' END AS big_mac,
+       count(*) AS paises
+FROM q WHERE costo_turistico_diario IS NOT NULL AND precio_big_mac IS NOT NULL
+GROUP BY ALL"""

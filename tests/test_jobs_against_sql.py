@@ -37,6 +37,7 @@ CASES = [
     (streaming.stream_continent_daily_counts, streaming.CONTINENT_DAILY_COUNTS_SQL),
     (streaming.stream_clean_documents, streaming.CLEAN_DOCUMENTS_SQL),
     (reports.continent_cost_points, reports.CONTINENT_POINTS_SQL),
+    (reports.quadrant_counts_report, reports.QUADRANT_COUNTS_SQL),
     (integrate.incomplete_rows_report, integrate.INCOMPLETE_ROWS_SQL),
     (quality.null_profile, quality.NULL_PROFILE_SQL),
     (bootstrap.bootstrap_source, bootstrap.BATCH_REJECTIONS_SQL),
