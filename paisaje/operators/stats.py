@@ -113,17 +113,14 @@ def _same_keys(keys: list[str], left: str, right: str) -> Column:
     return cond
 
 
-def rank_quantiles(counts: DataFrame, keys: list[str], probabilities: list[float], output: str = "q") -> DataFrame:
-    """Exact interpolated quantiles from (keys, ``__v``, ``__c``) value counts, found by rank.
+def value_ranks(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """For (keys, ``__v``, ``__c``) value counts: the 0-based ranks each value covers in its group.
 
     The counts are range-partitioned on (keys, value) and checkpointed, so a
     group may span many partitions.  A table with one row per (partition,
     group) gives each slice the number of rows of its group in earlier
     partitions; a window over each slice (never a whole group) adds the
-    running count inside it.  Every distinct value then knows the ranks it
-    covers, and a join with the small table of wanted ranks (two per group
-    and probability) picks the two neighbours to interpolate, at position
-    (n-1)*p from 0 as in ``percentile``.
+    running count inside it.  Returns keys, ``__v``, ``__first``, ``__last``.
     """
     from paisaje.session import checkpoint_root
 
@@ -134,13 +131,41 @@ def rank_quantiles(counts: DataFrame, keys: list[str], probabilities: list[float
     blocks = stamped.groupBy("__part", *keys).agg(F.sum("__c").alias("__rows"))
     earlier = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("__offset", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)))
-    totals = blocks.groupBy(*keys).agg(F.sum("__rows").alias("__n"))
     inside = Window.partitionBy("__part", *keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
-    ranged = stamped.withColumn("__before", F.coalesce(F.sum("__c").over(inside), F.lit(0))).alias("r").join(
+    return stamped.withColumn("__before", F.coalesce(F.sum("__c").over(inside), F.lit(0))).alias("r").join(
         offsets.alias("o"), (F.col("r.__part") == F.col("o.__part")) & _same_keys(keys, "r", "o")).select(
         *[F.col(f"r.{k}").alias(k) for k in keys], F.col("r.__v").alias("__v"),
         (F.col("o.__offset") + F.col("r.__before")).alias("__first"),
         (F.col("o.__offset") + F.col("r.__before") + F.col("r.__c") - 1).alias("__last"))
+
+
+def grouped_rank(df: DataFrame, keys: list[str], value: str, output: str) -> DataFrame:
+    """``df`` with ``output`` = 1 + the number of rows of its group with a smaller ``value``.
+
+    Equal values share a rank, as SQL ``rank()`` does, but no task holds a
+    whole group: ranks come from ``value_ranks`` over per-value counts and are
+    joined back by (group, value).  Rows with a null value get a null rank.
+    """
+    v = F.col(value).cast("double")
+    counts = df.groupBy(*keys, v.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
+    ranks = value_ranks(counts, keys).select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__v",
+                                             (F.col("__first") + 1).alias(output))
+    cond = v.eqNullSafe(F.col("__v"))
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+    return df.join(ranks, cond, "left").drop("__v", *[f"__k_{k}" for k in keys])
+
+
+def rank_quantiles(counts: DataFrame, keys: list[str], probabilities: list[float], output: str = "q") -> DataFrame:
+    """Exact interpolated quantiles from (keys, ``__v``, ``__c``) value counts, found by rank.
+
+    Every distinct value knows the ranks it covers (``value_ranks``); a join
+    with the small table of wanted ranks (two per group and probability)
+    picks the two neighbours to interpolate, at position (n-1)*p from 0 as in
+    ``percentile``.
+    """
+    ranged = value_ranks(counts, keys)
+    totals = counts.where(F.col("__v").isNotNull()).groupBy(*keys).agg(F.sum("__c").alias("__n"))
     probs = counts.sparkSession.createDataFrame([(i, float(p)) for i, p in enumerate(probabilities)],
                                                 "__i int, __p double")
     targets = totals.crossJoin(F.broadcast(probs)).withColumn(

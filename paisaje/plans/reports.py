@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paisaje.functions.numeric import positive_log10, sum_strict
-from paisaje.operators.stats import box_stats, exact_median, exact_quantiles, flag_outliers
+from paisaje.operators.stats import box_stats, exact_median, exact_quantiles, flag_outliers, grouped_rank
 from paisaje.plans.warehouse import (COST_COLUMNS, WAREHOUSE_CTES, published_pair, star_from)
 from paisaje.session import job_folder
 
@@ -80,11 +80,18 @@ def top_expensive(star: DataFrame, k: int = 10) -> DataFrame:
 
 
 def affordability_rank(star: DataFrame) -> DataFrame:
-    rows = star.where(F.col("precio_big_mac").isNotNull() & (F.col(COST) > 0)).withColumn(
-        "razon", F.col("precio_big_mac").cast("double") / F.col(COST).cast("double"))
-    w = Window.partitionBy("continente").orderBy("razon")
-    return rows.select("id_hecho", "nombre_pais", "continente", "razon",
-                       F.rank().over(w).cast(T.IntegerType()).alias("rango_continente"))
+    """Rank within continent by Big Mac price over daily cost (ties share a rank).
+
+    Ranks come from per-(continent, ratio) counts with distributed running
+    totals, so a continent holding a large share of the rows is never ranked
+    inside one task.
+    """
+    rows = star.where(F.col("precio_big_mac").isNotNull() & (F.col(COST) > 0)).select(
+        "id_hecho", "nombre_pais", "continente",
+        (F.col("precio_big_mac").cast("double") / F.col(COST).cast("double")).alias("razon"))
+    ranked = grouped_rank(rows, ["continente"], "razon", "rango_continente")
+    return ranked.select("id_hecho", "nombre_pais", "continente", "razon",
+                         F.col("rango_continente").cast(T.IntegerType()).alias("rango_continente"))
 
 
 def population_weighted(star: DataFrame) -> DataFrame:

@@ -70,3 +70,23 @@ def test_rank_quantiles_equal_percentile(spark, rows, probs):
     assert set(by_rank) == set(by_map)
     for g, q in by_map.items():
         assert by_rank[g] == pytest.approx(q)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["x", "y", None]),
+                               st.one_of(st.none(), st.integers(0, 6).map(float))), max_size=60))
+def test_grouped_rank_equals_sql_rank(spark, rows):
+    from paisaje.operators.stats import grouped_rank
+    df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "i int, g string, v double")
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.i: r.rk for r in grouped_rank(df, ["g"], "v", "rk").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    pdf = pd.DataFrame(rows, columns=["g", "v"])
+    pdf["key"] = pdf["g"].fillna("<ninguno>")
+    want = pdf.groupby("key")["v"].rank(method="min")
+    for i in range(len(rows)):
+        expected = None if pd.isna(want.iloc[i]) else int(want.iloc[i])
+        assert got[i] == expected
