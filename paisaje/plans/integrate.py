@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from paisaje.functions.documents import flatten_cost_documents
 from paisaje.functions.names import translate_column
 from paisaje.functions.numeric import mean_present, money, nan_to_null
+from paisaje.operators.joins import left_join_splittable
 from paisaje.operators.latest import latest_per_key, nulls_last_desc
 from paisaje.sources.tables import Sources
 
@@ -111,7 +112,7 @@ def relational_rows(paises: DataFrame, ageing: DataFrame, costs: DataFrame) -> D
         "costo_promedio_comida",
         "costo_promedio_entretenimiento",
     )
-    rel = paises.join(a, "id_pais", "left").join(c, "id_pais", "left")
+    rel = left_join_splittable(left_join_splittable(paises, a, "id_pais"), c, "id_pais")
     wide = T.DecimalType(30, 2)
     mean = mean_present(F.col("poblacion_env").cast(wide), F.col("poblacion_costos").cast(wide))
     return rel.withColumn("poblacion_pg", F.bround(mean, 0))

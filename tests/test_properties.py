@@ -90,3 +90,17 @@ def test_grouped_rank_equals_sql_rank(spark, rows):
     for i in range(len(rows)):
         expected = None if pd.isna(want.iloc[i]) else int(want.iloc[i])
         assert got[i] == expected
+
+
+@SETTINGS
+@given(left=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 4)), st.integers(0, 9)), max_size=20),
+       right=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 4)), st.integers(0, 9)), max_size=30))
+def test_splittable_left_join_equals_left_join(spark, left, right):
+    from collections import Counter
+
+    from paisaje.operators.joins import left_join_splittable
+    lf = spark.createDataFrame(left, "k int, a int")
+    rf = spark.createDataFrame(right, "k int, b int")
+    got = Counter(tuple(r) for r in left_join_splittable(lf, rf, "k").select("k", "a", "b").collect())
+    want = Counter(tuple(r) for r in lf.join(rf, "k", "left").select("k", "a", "b").collect())
+    assert got == want
