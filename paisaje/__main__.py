@@ -17,6 +17,7 @@ from paisaje.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m paisaje", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="module:function under the paisaje package, e.g. plans.reports:notable_report")
     parser.add_argument("source_dir", help="folder holding one Parquet dataset per source table")

@@ -12,12 +12,15 @@ def utc_wall_clock(ts: Column) -> Column:
 
 
 def utc_date(ts: Column) -> Column:
+    """UTC calendar date of an instant."""
     return F.to_date(utc_wall_clock(ts))
 
 
 def utc_month_start(ts: Column) -> Column:
+    """First day of the UTC calendar month of an instant."""
     return F.trunc(utc_date(ts), "month")
 
 
 def utc_week_monday(ts: Column) -> Column:
+    """Monday of the ISO week (UTC) of an instant."""
     return F.date_trunc("week", utc_wall_clock(ts)).cast("date")

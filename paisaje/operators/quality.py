@@ -48,6 +48,7 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, table: str, id_col: s
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union of frames with the same columns, matched by name."""
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 

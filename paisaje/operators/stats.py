@@ -20,6 +20,7 @@ def exact_quantiles(value: Column, probabilities: list[float]) -> Column:
 
 
 def exact_median(value: Column) -> Column:
+    """Exact median of ``value`` (as double); the mean of the two middle values for even counts."""
     return F.percentile(value.cast("double"), 0.5)
 
 

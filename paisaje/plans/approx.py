@@ -23,6 +23,7 @@ DISTINCT_RSD = 0.01
 
 
 def approx_quantiles(col: str, probabilities: list[float]):
+    """Approximate quantiles of a column with the module's fixed accuracy."""
     return F.percentile_approx(F.col(col).cast("double"), probabilities, ACCURACY)
 
 

@@ -51,6 +51,7 @@ def alias_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def all_source_names(s: Sources) -> DataFrame:
+    """Every distinct non-null country spelling of the sources and the dictionary."""
     return (s.paises.select(F.col("nombre_pais").alias("nombre"))
             .unionByName(s.costos_turisticos.select(F.col("pais").alias("nombre")))
             .unionByName(s.indice_big_mac.select(F.col("pais").alias("nombre")))

@@ -40,6 +40,7 @@ def distinct_cost_documents(costos: DataFrame, columns: list[str] | None = None)
 
 
 def daily_cost(prefix: str = "") -> Column:
+    """Sum of the four category prices; null when any is null."""
     return sum_strict(*[F.col(prefix + c) for c in COST_CATEGORIES])
 
 

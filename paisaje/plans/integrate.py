@@ -191,6 +191,7 @@ def complete(c: list[str] = list(INTEGRATED_COLUMNS)) -> Column:
 
 
 def joined_sources(s: Sources) -> DataFrame:
+    """The outer join by name of a source folder's relational rows and chosen documents."""
     rel = relational_rows(s.paises, s.indicadores_envejecimiento, s.indicadores_poblacion_costos)
     return outer_join_by_name(
         rel,
@@ -209,6 +210,7 @@ def integrate(paises: DataFrame, ageing: DataFrame, costs: DataFrame, costos: Da
 
 
 def integrated_from(s: Sources, typed: bool = True) -> DataFrame:
+    """Integrated rows of a source folder (``typed`` casts to warehouse types)."""
     return integrate(s.paises, s.indicadores_envejecimiento, s.indicadores_poblacion_costos,
                      s.costos_turisticos, s.indice_big_mac, s.traducciones, typed=typed)
 

@@ -31,6 +31,7 @@ COST = "costo_turistico_diario"
 # ----------------------------------------------------------- star reports
 
 def quadrant(star: DataFrame) -> DataFrame:
+    """Star rows with both medians and the expensive-but-cheap-Big-Mac flag."""
     stats = star.agg(exact_median(F.col(COST)).alias("mediana_costo"),
                      exact_median(F.col("precio_big_mac")).alias("mediana_big_mac"))
     flagged = (F.col(COST) > F.col("mediana_costo")) & (F.col("precio_big_mac") < F.col("mediana_big_mac"))
@@ -40,6 +41,7 @@ def quadrant(star: DataFrame) -> DataFrame:
 
 
 def notable(star: DataFrame, population_limit: int = 100_000_000, p: float = 0.85) -> DataFrame:
+    """Star rows with log population, the cost percentile and the populous-or-expensive flag."""
     stats = star.agg(F.percentile(F.col(COST).cast("double"), p).alias("percentil_85"))
     both = F.col("poblacion").isNotNull() & F.col(COST).isNotNull()
     flagged = (F.col("poblacion") > population_limit) | (F.col(COST) > F.col("percentil_85"))
@@ -49,6 +51,7 @@ def notable(star: DataFrame, population_limit: int = 100_000_000, p: float = 0.8
 
 
 def group_distribution(star: DataFrame) -> DataFrame:
+    """Per-continent box statistics of daily cost, ranked by median (ties by name)."""
     stats = box_stats(star, "continente", COST)
     # One row per continent: the ordering window runs over the grouped result only.
     order = Window.orderBy(F.col("mediana").desc(), F.col("continente").asc())
@@ -95,6 +98,7 @@ def affordability_rank(star: DataFrame) -> DataFrame:
 
 
 def population_weighted(star: DataFrame) -> DataFrame:
+    """Per continent: rows, total population, population-weighted and plain mean cost."""
     rows = star.where(F.col("continente").isNotNull() & F.col("poblacion").isNotNull()
                       & F.col(COST).isNotNull())
     agg = rows.groupBy("continente").agg(
@@ -111,6 +115,7 @@ def population_weighted(star: DataFrame) -> DataFrame:
 
 
 def cost_regression(star: DataFrame) -> DataFrame:
+    """Least-squares line of Big Mac price on daily cost, with r squared."""
     x, y = F.col(COST).cast("double"), F.col("precio_big_mac").cast("double")
     rows = star.where(F.col(COST).isNotNull() & F.col("precio_big_mac").isNotNull()).select(
         x.alias("x"), y.alias("y"))
@@ -168,6 +173,7 @@ def _facts_with_continent(dim: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def ageing_correlation(dim: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per continent: rows and the Pearson correlation of ageing rate and daily cost."""
     rows = _facts_with_continent(dim, fact)
     x, y = F.col("tasa_envejecimiento").cast("double"), F.col("diario").cast("double")
     agg = rows.groupBy("continente").agg(
@@ -178,6 +184,7 @@ def ageing_correlation(dim: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def ageing_band_quartiles(fact: DataFrame) -> DataFrame:
+    """Daily-cost quartiles of the facts in each band of ageing rate."""
     t = F.col("tasa_envejecimiento")
     band = (F.when(t < 10, "<10").when(t < 15, "10-15").when(t < 20, "15-20").otherwise(">=20"))
     rows = fact.where(t.isNotNull()).select(
@@ -190,6 +197,7 @@ def ageing_band_quartiles(fact: DataFrame) -> DataFrame:
 
 
 def category_share(dim: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per continent: total daily cost and each category's share of it."""
     rows = _facts_with_continent(dim, fact)
     agg = rows.groupBy("continente").agg(
         F.count(F.lit(1)).alias("filas"),

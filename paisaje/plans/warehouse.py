@@ -52,11 +52,13 @@ def to_warehouse_types(raw: DataFrame) -> DataFrame:
 
 
 def dimension_from(integrated: DataFrame) -> DataFrame:
+    """Distinct attribute sets of the integrated rows with dense ids in code-point order."""
     distinct = integrated.select(*DIMENSION_COLUMNS).distinct()
     return dense_ids(distinct, DIMENSION_COLUMNS, "id_pais").select("id_pais", *DIMENSION_COLUMNS)
 
 
 def fact_from(integrated: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Integrated rows keyed by every dimension row of the same name, with dense fact ids."""
     keyed = integrated.join(dimension.select("nombre_pais", "id_pais"), "nombre_pais").select(
         "id_pais", *MEASURES)
     return dense_ids(keyed, ["id_pais", *MEASURES], "id_hecho").select("id_hecho", "id_pais", *MEASURES)

@@ -62,6 +62,7 @@ def _empty(raw: Column) -> Column:
 
 
 def parsed_value(f: Field) -> Column:
+    """The field in its declared type; null when empty or unparsable."""
     raw = F.col(f.name)
     if f.kind == "text":
         return F.when(~_empty(raw), raw)
@@ -76,6 +77,7 @@ def type_error(f: Field) -> Column:
 
 
 def length_error(f: Field) -> Column:
+    """True when a text field exceeds its maximum length."""
     if f.max_length is None:
         return F.lit(False)
     return F.coalesce(F.char_length(F.col(f.name)) > f.max_length, F.lit(False))
@@ -95,6 +97,7 @@ def parse_batch(raw: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
 
 
 def valid_rows(parsed: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
+    """Typed rows of the lines whose every field fits."""
     return parsed.where((F.size("__tipo") == 0) & (F.size("__longitud") == 0)).select(
         *[f.name for f in fields])
 

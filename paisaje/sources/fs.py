@@ -18,6 +18,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -31,6 +32,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """Contents of a small UTF-8 file."""
     fs, p = _fs(spark, path)
     stream = fs.open(p)
     try:

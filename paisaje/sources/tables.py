@@ -92,6 +92,7 @@ WAREHOUSE_SOURCES = (
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of a table's dataset inside a source folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
