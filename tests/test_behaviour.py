@@ -413,3 +413,15 @@ def test_incremental_warehouse_replay_after_a_stop_before_publishing(spark, smal
     # Restart: Spark replays the unfinished batch; its state is reused, the warehouse published once.
     got = stream_warehouse.stream_incremental_warehouse(spark, src)
     assert_same(got, duck, INTEGRATED_ROWS_SQL)
+
+
+def test_changed_inputs_are_published_again(spark, small_dir):
+    src = _copy_sources(spark, small_dir, WAREHOUSE_SOURCES)
+    target = tempfile.mkdtemp(prefix="paisaje-wh-")
+    warehouse.refresh(spark, src, target)
+    # A new Big Mac edition arrives: the same table folder gets one more file.
+    extra = read_table(spark, small_dir, "indice_big_mac").limit(1).withColumn("_id", F.lit("f" * 24))
+    extra.write.mode("append").parquet(os.path.join(src, "indice_big_mac.parquet"))
+    warehouse.refresh(spark, src, target)
+    commits = WarehouseStore(spark, target).commits()
+    assert len(commits) == 2 and commits[0]["run_key"] != commits[1]["run_key"]
