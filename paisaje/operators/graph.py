@@ -11,31 +11,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, src: str = "a", dst: str = "b",
-                         max_rounds: int = 10_000) -> DataFrame:
+def _edge_sum(edges: DataFrame):
+    """One row that changes whenever the edge set does."""
+    return edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+
+
+def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> DataFrame:
     """(vertex, component) with component = the smallest vertex of its component.
 
-    Minimum-label propagation: every vertex repeatedly takes the smallest
-    label among itself and its neighbours until no label changes.  Rounds
-    grow with the component diameter; per round the work is linear in the
-    edge count.
+    Two alternating steps tie every vertex's neighbours to the smallest
+    vertex among them, first the larger neighbours, then the smaller ones,
+    until the edges no longer change: each component is then a star around
+    its smallest vertex.  Rounds grow with the logarithm of the longest path,
+    and no step gathers a vertex's neighbours in one place.
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(
         F.col("u").isNotNull() & F.col("v").isNotNull())
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint(eager=True)
-    labels = both.select(F.col("u").alias("vertex")).distinct().withColumn("label", F.col("vertex")).checkpoint(
-        eager=True)
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("vertex", "u"), "u").select(
-            F.col("v").alias("vertex"), "label")
-        updated = labels.unionByName(offers).groupBy("vertex").agg(F.min("label").alias("label")).checkpoint(
-            eager=True)
-        changed = updated.join(labels.withColumnRenamed("label", "__old"), "vertex").where(
-            F.col("label") != F.col("__old")).count()
-        labels = updated
-        if changed == 0:
+    current = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    before = _edge_sum(current)
+    while True:
+        both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        loops = current.where("u = v")
+        current = larger.unionByName(loops).distinct().checkpoint()
+        lowest = current.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = current.join(lowest, "u")
+        current = smaller.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
+            lowest.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        after = _edge_sum(current)
+        if after == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = after
+    centres = current.select(F.col("v").alias("u"), "v")
+    return current.unionByName(centres).groupBy(F.col("u").alias("vertex")).agg(F.min("v").alias("component"))
 
 
 def follow_chains(mapping: DataFrame, src: str, dst: str, max_rounds: int = 10_000) -> DataFrame:
