@@ -28,7 +28,7 @@ from paisaje.llm.columns import read_documents
 from paisaje.session import checkpoint_root
 
 #: Context bytes, and bytes of text per block.
-DEPTH = 6
+DEPTH = 4
 BLOCK_BYTES = 24_000_000
 #: Contexts are spread over this many owners by their two nearest bytes.
 OWNERS = 64

@@ -32,7 +32,7 @@ CACHED_WORDS = 1_000_000
 #: Descents of the packing search before the best solution so far is taken.
 BRANCHES = 30
 #: Unicode white space as the tokenizer sees it; str.split() also splits at \x1c-\x1f.
-ENDING = re.compile(r"(?<=[a-z])([.,])(?=\s|$)")
+ENDING = re.compile(r"(?<=[a-z])([.,;:!?#*$%&]+)(?=\s|$)")
 SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 
 

@@ -233,7 +233,8 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
     """
     checkpoint_root(documents.sparkSession)
     row = F.xxhash64(*[F.col(c) for c in documents.columns]) if documents.columns else F.lit(0)
-    rows = documents.select(row.alias("__row"), F.struct("*").alias("__own"), F.coalesce(F.col(text), F.lit("")).alias("__text"))
+    rows = documents.select(row.alias("__row"), F.struct("*").alias("__own"),
+                            F.coalesce(F.col(text), F.lit("")).alias("__text"))
     spans = _find(rows.select(F.col("__row").alias("row"), F.col("__text").alias("text"))).groupBy(
         F.col("row").alias("__row")).agg(F.collect_set(F.struct("start", "end")).alias("__spans"))
 
@@ -250,7 +251,8 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
             out.append((left, len(data), gaps))
         return pd.DataFrame(out, columns=["bytes", "n_bytes", "n_spans"])
 
-    return rows.join(spans, "__row", "left").select("__own.*", cut("__text", "__spans").alias("kept"))
+    own = [F.col("__own")[c].alias(c) for c in documents.columns if c != "kept"]
+    return rows.join(spans, "__row", "left").select(*own, cut("__text", "__spans").alias("kept"))
 
 
 def dedup_documents(spark: SparkSession, source_dir: str) -> DataFrame:
