@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> Da
     return current.unionByName(centres).groupBy(F.col("u").alias("vertex")).agg(F.min("v").alias("component"))
 
 
-def follow_chains(mapping: DataFrame, src: str, dst: str, max_rounds: int = 10_000) -> DataFrame:
+def follow_chains(mapping: DataFrame, src: str, dst: str) -> DataFrame:
     """Follow ``src -> dst`` from every ``src`` until a name that is no ``src``.
 
     Returns (start, final, steps, cycle).  Each walk carries the names it has
@@ -61,7 +61,7 @@ def follow_chains(mapping: DataFrame, src: str, dst: str, max_rounds: int = 10_0
         F.array(F.col("__from")).alias("visited"), F.lit(0).alias("steps"),
     )
     finished = None
-    for _ in range(max_rounds):
+    while True:
         stepped = walks.join(m, F.col("current") == F.col("__from"), "left")
         terminal = stepped.where(F.col("__from").isNull()).select(
             "start", F.col("current").alias("final"), "steps", F.lit(False).alias("cycle"))

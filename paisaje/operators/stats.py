@@ -58,17 +58,9 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
-def exact_mean(value: Column, scale: int = 4) -> Column:
-    """Mean of the non-null values, independent of partitioning and summation order.
-
-    Values are summed as integers in units of 10^-scale (prices carry two
-    decimals, so nothing is lost) and divided once, so the result is the
-    correctly rounded mean.  The integer sum keeps a fixed-width buffer,
-    which lets the aggregate stay hash-based beside ``percentile``.
-    """
-    unit = 10 ** scale
-    units = F.round(value.cast("double") * unit).cast("long")
-    return F.sum(units).cast("double") / (F.count(units).cast("double") * unit)
+def exact_mean(value: Column) -> Column:
+    """Mean of the non-null values as they are, without rounding them first."""
+    return F.avg(value.cast("double"))
 
 
 def flag_outliers(df: DataFrame, group: str, value: str) -> DataFrame:

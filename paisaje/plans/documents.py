@@ -122,7 +122,7 @@ def big_mac_edition_change(spark: SparkSession, source_dir: str) -> DataFrame:
     previous = F.lag("precio_mediano").over(Window.partitionBy("pais").orderBy("anio", "semestre"))
     return editions.select(
         "pais", F.col("anio").cast("int"), F.col("semestre").cast("int"), "documentos", "precio_mediano",
-        (F.col("precio_mediano") / previous - 1).alias("cambio_relativo"))
+        (F.try_divide("precio_mediano", previous) - 1).alias("cambio_relativo"))
 
 
 def monthly_cost_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -294,6 +294,7 @@ EXPORT_SCHEMA = T.StructType([
         T.StructField("poblacion", T.LongType()),
         *[T.StructField(c, T.DoubleType()) for c in COST_CATEGORIES],
         T.StructField("registrado_en", T.TimestampType()),
+        T.StructField("continente_escrito", T.StringType()),
         T.StructField("continente", T.StringType()), T.StructField("mes", T.DateType()),
     ])],
 ])
@@ -306,7 +307,9 @@ def export_cost_documents(docs: DataFrame, path: str) -> None:
     contiguous slice, so a busy month is split across tasks by ``_id`` rather
     than landing in one task, and each task opens few partition folders.
     """
-    out = docs.withColumn("mes", utc_month_start(F.col("registrado_en")))
+    # Folder names cannot tell an empty continent from a null one, so the rows keep the value too.
+    out = docs.withColumn("mes", utc_month_start(F.col("registrado_en"))).withColumn(
+        "continente_escrito", F.col("continente"))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (out.repartitionByRange(n, "continente", "mes", "_id")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -314,11 +317,16 @@ def export_cost_documents(docs: DataFrame, path: str) -> None:
 
 
 def export_documents_partitioned(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export flattened cost documents as a continent/month partitioned dataset; returns it read back."""
+    """Export flattened cost documents as a continent/month partitioned dataset; returns the written partitions read back."""
     path = output_dir or f"{job_folder(spark, 'export', source_dir)}/costos_planos"
-    export_cost_documents(distinct_cost_documents(Sources(spark, source_dir).costos_turisticos), path)
+    docs = distinct_cost_documents(Sources(spark, source_dir).costos_turisticos)
+    export_cost_documents(docs, path)
+    touched = docs.select(F.nullif("continente", F.lit("")).alias("__continente"),
+                          utc_month_start(F.col("registrado_en")).alias("__mes")).distinct()
     back = spark.read.schema(EXPORT_SCHEMA).parquet(path)
-    return back.select(*FLAT_COLUMNS, "mes")
+    written = back.join(touched, F.col("continente").eqNullSafe(F.col("__continente"))
+                        & F.col("mes").eqNullSafe(F.col("__mes")), "left_semi")
+    return written.withColumn("continente", F.col("continente_escrito")).select(*FLAT_COLUMNS, "mes")
 
 
 def sample_cost_documents(spark: SparkSession, source_dir: str, fraction: float = 0.01,

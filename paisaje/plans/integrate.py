@@ -113,7 +113,7 @@ def relational_rows(paises: DataFrame, ageing: DataFrame, costs: DataFrame) -> D
         "costo_promedio_entretenimiento",
     )
     rel = left_join_splittable(left_join_splittable(paises, a, "id_pais"), c, "id_pais")
-    wide = T.DecimalType(30, 2)
+    wide = T.DecimalType(38, 18)
     mean = mean_present(F.col("poblacion_env").cast(wide), F.col("poblacion_costos").cast(wide))
     return rel.withColumn("poblacion_pg", F.bround(mean, 0))
 

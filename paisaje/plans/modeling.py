@@ -21,24 +21,20 @@ from paisaje.plans.documents import category_rows, daily_cost, distinct_cost_doc
 from paisaje.plans.warehouse import COST_COLUMNS, published_pair
 from paisaje.sources.tables import COST_CATEGORIES, Sources
 
-#: Months of history the linear trend is fitted on.
-TREND_MONTHS = 24
 
-
-def forecast_monthly_median(monthly: DataFrame, months: int = TREND_MONTHS) -> DataFrame:
-    """Next month's value per continent from a least-squares trend over recent months.
+def forecast_monthly_median(monthly: DataFrame) -> DataFrame:
+    """Next month's value per continent from a least-squares trend over all months.
 
     ``monthly`` has (continente, mes, mediana_diaria).  Months are numbered
-    by their distance from the continent's latest month; the fit uses the
-    last ``months`` of them and is evaluated one month ahead.  With a single
+    by their distance from the continent's latest month; the fit is
+    evaluated one month ahead.  With a single
     month of history the forecast is that month's value.
     """
     latest = monthly.groupBy(F.col("continente").alias("__cont")).agg(F.max("mes").alias("__last"))
     rows = monthly.join(latest, F.col("continente").eqNullSafe(F.col("__cont"))).select(
         "continente", "mes", "mediana_diaria", "__last",
         F.months_between("mes", "__last").cast("int").alias("t"))
-    recent = rows.where(F.col("t") > -months)
-    fit = recent.groupBy("continente", "__last").agg(
+    fit = rows.groupBy("continente", "__last").agg(
         F.count(F.lit(1)).alias("meses_historia"),
         F.regr_slope("mediana_diaria", "t").alias("pendiente_mensual"),
         F.regr_intercept("mediana_diaria", "t").alias("__b"),
@@ -55,7 +51,7 @@ def continent_cost_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast of next month's median daily tourist cost per stored continent.
 
     Monthly exact medians of daily cost (documents with all four prices and
-    a date), then a linear trend over the last 24 months per continent.
+    a date), then a linear trend over all months per continent.
     """
     docs = distinct_cost_documents(Sources(spark, source_dir).costos_turisticos,
                                    ["continente", "registrado_en", *COST_CATEGORIES])

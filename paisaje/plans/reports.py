@@ -131,7 +131,7 @@ def cost_regression(star: DataFrame) -> DataFrame:
     )
 
 
-def iterative_trimming(star: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def iterative_trimming(star: DataFrame) -> DataFrame:
     """Per continent, drop values beyond the 1.5 IQR fences until none are left.
 
     All continents advance together, one Spark job per round; each round's
@@ -142,7 +142,7 @@ def iterative_trimming(star: DataFrame, max_rounds: int = 1000) -> DataFrame:
         "continente", F.col(COST).cast("double").alias("v")).checkpoint(eager=True)
     initial = current.groupBy("continente").agg(F.count(F.lit(1)).alias("n_inicial"))
     rounds = initial.select("continente", F.lit(0).alias("iteraciones"))
-    for _ in range(max_rounds):
+    while True:
         q = current.groupBy("continente").agg(exact_quantiles(F.col("v"), [0.25, 0.75]).alias("__q")).select(
             "continente", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("q3"))
         iqr = F.col("q3") - F.col("q1")

@@ -72,8 +72,6 @@ def job_folder(spark: SparkSession, purpose: str, *scope: str) -> str:
     ``scope`` (typically the source folder) is hashed so that two source
     snapshots never share a warehouse or a streaming checkpoint.
     """
-    from paisaje import __version__
-
-    key = "\x00".join([__version__, *(os.fspath(s) for s in scope)])
+    key = "\x00".join(os.fspath(s) for s in scope)
     digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/paisaje/{purpose}/{digest}"

@@ -54,7 +54,7 @@ def read_csv_text(spark: SparkSession, path: str, fields: tuple[Field, ...]) ->
     """
     schema = T.StructType([T.StructField(f.name, T.StringType()) for f in fields])
     return (spark.read.schema(schema).option("header", True).option("nullValue", "\u0000")
-            .option("emptyValue", "").option("mode", "FAILFAST").csv(path))
+            .option("emptyValue", "").option("escape", '"').option("mode", "FAILFAST").csv(path))
 
 
 def _empty(raw: Column) -> Column:

@@ -29,7 +29,9 @@ class BatchTableStore:
                 if n.endswith(".json") and not n.startswith(".")]
 
     def committed_batches(self) -> list[str]:
-        names = self._records()
+        return self._batches(self._records())
+
+    def _batches(self, names: list[str]) -> list[str]:
         if not names:
             return []
         return json.loads(fs.read_text(self.spark, f"{self._commit_dir()}/{names[-1]}"))["batches"]
@@ -45,8 +47,9 @@ class BatchTableStore:
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{self.root}/batches/{batch}/{name}")
         while True:
-            previous = self.committed_batches()
-            seq = len(self._records())
+            names = self._records()  # read once: a commit that lands later takes this number, and we try again
+            previous = self._batches(names)
+            seq = len(names)
             record = json.dumps({"batches": previous + [batch]})
             if fs.write_text_atomically(self.spark, f"{self._commit_dir()}/{seq:012d}.json", record):
                 return batch

@@ -72,9 +72,10 @@ def keyed_upsert(table: VersionedTable, keys: list[str]):
         if table.committed(batch_id):
             return
         current = table.read(batch.sparkSession)
-        new = batch.select(*table.schema.fieldNames())
+        new = batch.select(*table.schema.fieldNames()).persist()  # used twice below
         kept = current.alias("__old").join(new.alias("__new"), _same_key(keys), "left_anti")
         table.publish(batch_id, kept.unionByName(new))
+        new.unpersist()
     return apply
 
 

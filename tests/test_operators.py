@@ -145,7 +145,7 @@ def test_integration_with_no_documents_is_empty_not_an_error(spark, small_dir):
 def test_iterative_trimming_on_no_rows_stops_at_once(spark):
     from paisaje.plans.reports import iterative_trimming
     star = spark.createDataFrame([("Asia", None), (None, 3.0)], "continente string, costo_turistico_diario double")
-    assert iterative_trimming(star, max_rounds=3).count() == 0
+    assert iterative_trimming(star).count() == 0
 
 
 def test_rank_quantiles_when_groups_span_many_partitions(spark):

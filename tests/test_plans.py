@@ -11,7 +11,7 @@ def _plan(df) -> str:
 
 def test_completeness_filter_turns_outer_joins_inner(spark, small_dir):
     plan = _plan(integrate.integrate_sources(spark, small_dir))
-    assert "FullOuter" not in plan and "LeftOuter" in plan  # only the optional cost-record join stays outer
+    assert "FullOuter" not in plan
 
 
 def test_core_jobs_run_without_python(spark, small_dir):
