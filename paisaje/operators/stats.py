@@ -59,8 +59,14 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def exact_mean(value: Column) -> Column:
-    """Mean of the non-null values as they are, without rounding them first."""
-    return F.avg(value.cast("double"))
+    """Mean of the non-null values, independent of partitioning and summation order.
+
+    Values are summed as decimals with twelve places, far beyond what prices
+    carry; groups with values too large for that get the plain mean.
+    """
+    exact = value.try_cast("decimal(38,12)")
+    mean = F.try_divide(F.try_sum(exact).cast("double"), F.count(exact))
+    return F.coalesce(F.when(F.count(exact) == F.count(value), mean), F.avg(value.cast("double")))
 
 
 def flag_outliers(df: DataFrame, group: str, value: str) -> DataFrame:
