@@ -28,8 +28,8 @@ from paisaje.llm.columns import read_documents
 from paisaje.session import checkpoint_root
 
 #: Context bytes, and bytes of text per block.
-DEPTH = 4
-BLOCK_BYTES = 24_000_000
+DEPTH = 6
+BLOCK_BYTES = 12_000_000
 #: Contexts are spread over this many owners by their two nearest bytes.
 OWNERS = 64
 END = b"\n"
