@@ -14,6 +14,7 @@ import zlib
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from paisaje.session import checkpoint_root
 
 SEQUENCE = 4096
 END_ID = 1
-#: Words whose ids a task remembers.
+#: Words whose ids a Python worker remembers.
 CACHED_WORDS = 1_000_000
 #: Descents of the packing search before the best solution so far is taken.
 BRANCHES = 30
@@ -66,6 +67,12 @@ class _Encoder(dict):
         return b"".join(map(self.__getitem__, words))
 
 
+@cache
+def _encoder(path: str) -> _Encoder:
+    """One encoder per Python worker: its later tasks find the tokenizer loaded and the common words known."""
+    return _Encoder(path)
+
+
 def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE, key: str = "doc_id",
                  text: str = "text", with_ids: bool = False) -> DataFrame:
     """(key, piece, start, length, ids_crc32[, ids], task, rank): each document's ids, ended by END_ID, cut at ``size``.
@@ -74,7 +81,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE, key
     ``rank`` numbers the pieces of one length within a task.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, seen, task = _Encoder(tokenizer), Counter(), TaskContext.get().partitionId()
+        encode, seen, task = _encoder(tokenizer), Counter(), TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for name, value in zip(batch.column(0), batch.column(1)):
