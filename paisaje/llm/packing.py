@@ -13,7 +13,7 @@ import re
 import zlib
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -33,11 +33,12 @@ CACHED_WORDS = 1_000_000
 #: Descents of the packing search before the best solution so far is taken.
 BRANCHES = 30
 #: Unicode white space as the tokenizer sees it; str.split() also splits at \x1c-\x1f.
-ENDING = re.compile(r"(?<=[a-z])([.,;:!?#*$%&]+)(?=\s|$)")
+ENDING = re.compile(r"(?<=[a-zÀ-ÖØ-öø-ÿ])([.,;:!?#*$%&]+)(?=\s|$)")
+PLAIN = re.compile("[a-zÀ-ÖØ-öø-ÿ]+")
 SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 
 
-class _Encoder(dict):
+class _Encoder:
     """Token ids of a text as little-endian 32-bit bytes, encoding each distinct word once.
 
     The tokenizer ignores case, splits at white space and drops it, so a
@@ -48,9 +49,25 @@ class _Encoder(dict):
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         self._tokenizer = Tokenizer.from_file(path)
+        self._known: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # tokens that end a word
+        self._last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Remember the words' ids; plain ones are encoded as one text, as each ends with its only word-end token."""
+        plain, other = [], []
+        for word in words:
+            (plain if PLAIN.fullmatch(word) else other).append(word)
+        if plain:
+            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(self._last[ids]) + 4).tolist()
+            data = ids.tobytes()
+            self._known.update(zip(plain, map(data.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        for word, found in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self._known[word] = np.array(found.ids, dtype="<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
         text = text.encode("utf-8", "replace").lower().decode()  # ASCII letters only; the tokenizer does the rest
@@ -58,13 +75,12 @@ class _Encoder(dict):
         words = text.split()
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):
             words = [w for w in SPACES.split(text) if w]
-        new = [w for w in set(words) if w not in self]
-        if len(self) + len(new) > CACHED_WORDS:
-            self.clear()
-            new = list(set(words))
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+        new = set(words).difference(self._known)
+        if len(self._known) + len(new) > CACHED_WORDS:
+            self._known.clear()
+            new = set(words)
+        self._learn(new)
+        return b"".join(map(self._known.__getitem__, words))
 
 
 @cache
