@@ -2,8 +2,9 @@
 
 Every LENGTH-byte window has an anchor, the byte string of GRAM bytes in it
 with the smallest hash, so equal windows have equal anchors.  Only suffixes
-that start at an anchor found twice are sorted: tasks sort their own, send
-them front-coded (shared prefixes once), and a loser tree merges the runs.
+that start at an anchor found twice are sorted: tasks sort their own, keep equal
+ones once with their places, send them front-coded (shared prefixes once), and a
+loser tree merges the runs.
 The tree carries the known common prefixes along and compares strings only
 beyond them; the common prefixes of neighbours then show the repeated windows.
 """
@@ -12,6 +13,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -135,8 +138,12 @@ def merge_runs(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int,
             node //= 2
 
 
-def repeated_windows(shared: np.ndarray, right: np.ndarray, left: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
-    """(bytes before the anchor, suffixes whose window starting there occurs twice) for sorted suffixes."""
+def repeated_windows(shared: np.ndarray, right: np.ndarray, left: list[bytes],
+                     copies: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(bytes before the anchor, suffixes whose window starting there occurs twice) for sorted suffixes.
+
+    ``copies`` says how often the corpus holds each suffix together with the bytes before it.
+    """
     before = np.zeros((len(left), _REACH), dtype=np.uint8)
     for i, text in enumerate(left):
         before[i, :len(text)] = np.frombuffer(text, np.uint8)[::-1]
@@ -147,8 +154,8 @@ def repeated_windows(shared: np.ndarray, right: np.ndarray, left: list[bytes]) -
             hashed = _mixed(hashed * np.uint64(_BASE) + before[:, back - 1] + np.uint64(1))
         own = np.flatnonzero((sizes >= back) & (right >= LENGTH - back))
         group = np.cumsum(shared < LENGTH - back).astype(np.uint64)[own]
-        _, place, times = np.unique(_mixed(group * np.uint64(_BASE)) ^ hashed[own], return_inverse=True, return_counts=True)
-        yield back, own[times[place] > 1]
+        _, place = np.unique(_mixed(group * np.uint64(_BASE)) ^ hashed[own], return_inverse=True)
+        yield back, own[np.bincount(place, weights=copies[own])[place] > 1]
 
 
 def _find(documents: DataFrame) -> DataFrame:
@@ -179,38 +186,42 @@ def _find(documents: DataFrame) -> DataFrame:
             rows = []
             for bucket, own in items.items():
                 own.sort()
-                shared, rest = front_code([i[0] for i in own])
-                rows.append((bucket, shared, rest, *map(list, list(zip(*own))[1:])))
+                same = [(text, before, list(copies)) for (text, before), copies in groupby(own, key=itemgetter(0, 1))]
+                shared, rest = front_code([i[0] for i in same])
+                rows.append((bucket, shared, rest, [i[1] for i in same], [len(i[2]) for i in same],
+                             [i[2] for i in own], [i[3] for i in own]))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), runs)], schema=runs)
 
     runs = pa.schema([("bucket", pa.int64()), ("shared", pa.list_(pa.int32())), ("rest", pa.list_(pa.binary())),
-                      ("before", pa.list_(pa.binary())), ("row", pa.list_(pa.int64())), ("anchor", pa.list_(pa.int64()))])
+                      ("before", pa.list_(pa.binary())), ("copies", pa.list_(pa.int64())), ("row", pa.list_(pa.int64())), ("anchor", pa.list_(pa.int64()))])
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
+        offsets = np.concatenate(([0], np.cumsum([len(r) for r in group["rest"]])))
+        before = [text for run in group["before"] for text in run]
+        every_copies, row, anchor = (np.concatenate(group[c].tolist()) for c in ("copies", "row", "anchor"))
         order, shared, right = [], [], []
         for run, i, known, text in merge_runs([(s.tolist(), list(r)) for s, r in zip(group["shared"], group["rest"])]):
-            order.append((run, i))
+            order.append(offsets[run] + i)
             shared.append(known)
             right.append(len(text))
-        left = [group["before"].iloc[r][i] for r, i in order]
-        row = np.array([group["row"].iloc[r][i] for r, i in order])
-        anchor = np.array([group["anchor"].iloc[r][i] for r, i in order])
-        spans = []
-        for back, own in repeated_windows(np.array(shared), np.array(right), left):
-            spans.append(np.column_stack([own, anchor[own] - back]))
-        every = np.concatenate(spans)
+        copies, first_copy = every_copies[order], (np.cumsum(every_copies) - every_copies)[order]
+        windows = repeated_windows(np.array(shared), np.array(right), [before[i] for i in order], copies)
+        every = np.concatenate([np.column_stack([own, np.full(len(own), -back)]) for back, own in windows])
         every = every[np.lexsort((every[:, 1], every[:, 0]))]
         if not len(every):
             return pd.DataFrame({"row": [], "start": [], "end": []}, dtype="int64")
         new = np.concatenate(([True], (np.diff(every[:, 0]) != 0) | (np.diff(every[:, 1]) > 1)))
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(every)) - 1
-        return pd.DataFrame({"row": row[every[first, 0]], "start": every[first, 1], "end": every[last, 1] + LENGTH})
+        times = copies[every[first, 0]]  # a span holds for every copy of its suffix
+        copy = np.arange(times.sum()) + np.repeat(first_copy[every[first, 0]] - (np.cumsum(times) - times), times)
+        return pd.DataFrame({"row": row[copy], "start": anchor[copy] + np.repeat(every[first, 1], times),
+                             "end": anchor[copy] + np.repeat(every[last, 1], times) + LENGTH})
 
     return documents.join(wanted, "row").select("row", "text", "anchors").mapInArrow(
-        sort_suffixes, "bucket long, shared array<int>, rest array<binary>, before array<binary>, row array<long>, "
-                       "anchor array<long>").groupBy("bucket").applyInPandas(merge, "row long, start long, end long")
+        sort_suffixes, "bucket long, shared array<int>, rest array<binary>, before array<binary>, copies array<long>, "
+                       "row array<long>, anchor array<long>").groupBy("bucket").applyInPandas(merge, "row long, start long, end long")
 
 
 def remove_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:

@@ -95,6 +95,19 @@ def test_repeated_strings_match_brute_force(docs, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_passage_shared_by_copies_and_other_texts_is_removed_everywhere(spark):
+    rng = random.Random(3)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefgh ", k=n))
+
+    passage = letters(700)
+    texts = [letters(rng.randint(0, 300)) + passage + letters(50) for _ in range(60)] + [passage] * 40 + [letters(900)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    for r in suffix_dedup.remove_repeats(frame).collect():
+        assert bytes(r.kept.bytes).decode() == r.text.replace(passage, "")
+
+
 def test_loser_tree_merges_front_coded_runs():
     rng = random.Random(0)
     runs = [sorted("".join(rng.choices("ab", k=rng.randint(0, 9))).encode() for _ in range(n)) for n in (5, 0, 17, 1, 8)]
