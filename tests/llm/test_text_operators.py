@@ -85,13 +85,17 @@ def test_probe_thresholds_cover_the_distance():
     assert sum(chosen) == 2 - 2 + 1 and cost == 7
 
 
-def test_repeated_strings_match_brute_force(docs, empty):
+def _check_repeats(docs):
     rows = [(r.text or "").encode() for r in docs.collect()]
     count = Counter(t[i:i + 200] for t in rows for i in range(len(t) - 199))
     for r in suffix_dedup.remove_repeats(docs).collect():
         data = (r.text or "").encode()
         gone = {j for i in range(len(data) - 199) if count[data[i:i + 200]] > 1 for j in range(i, i + 200)}
         assert bytes(r.kept.bytes) == bytes(c for i, c in enumerate(data) if i not in gone)
+
+
+def test_repeated_strings_match_brute_force(docs, empty):
+    _check_repeats(docs)
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
@@ -103,9 +107,7 @@ def test_passage_shared_by_copies_and_other_texts_is_removed_everywhere(spark):
 
     passage = letters(700)
     texts = [letters(rng.randint(0, 300)) + passage + letters(50) for _ in range(60)] + [passage] * 40 + [letters(900)]
-    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
-    for r in suffix_dedup.remove_repeats(frame).collect():
-        assert bytes(r.kept.bytes).decode() == r.text.replace(passage, "")
+    _check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4))
 
 
 def test_loser_tree_merges_front_coded_runs():
