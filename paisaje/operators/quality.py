@@ -7,6 +7,8 @@ any list is non-empty.  Every check is a single aggregation or anti join.
 
 from __future__ import annotations
 
+import hashlib
+
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -86,3 +88,11 @@ def conform_violations(raw: DataFrame) -> DataFrame:
                              F.struct(F.lit(c).alias("columna"), F.lit("desborde").alias("motivo"))))
     found = raw.select("nombre_pais", F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("v"))
     return found.select("nombre_pais", "v.columna", "v.motivo").distinct()
+
+
+def content_digest(df: DataFrame) -> str:
+    """Digest of a table's rows, the same in any row order; repeated rows count."""
+    cells = [F.col(f"`{c}`") for c in df.columns]
+    row = [*cells, *[c.isNull() for c in cells]]  # hashing skips nulls, so their places are hashed too
+    sums = [F.sum(F.xxhash64(F.lit(seed), *row).cast("decimal(38,0)")) for seed in (1, 2)]
+    return hashlib.sha256(repr(tuple(df.agg(F.count(F.lit(1)), *sums).first())).encode()).hexdigest()[:32]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paisaje.operators.keys import dense_ids
-from paisaje.operators.quality import union_all
+from paisaje.operators.quality import content_digest, union_all
 from paisaje.session import job_folder
 from paisaje.sources.csv_batch import AGEING_FIELDS, COST_FIELDS, parse_batch, quarantined_rows, valid_rows
 from paisaje.sources.table_batches import BatchTableStore
@@ -110,32 +110,54 @@ def batch_rejections(ageing_raw: DataFrame, costs_raw: DataFrame) -> DataFrame:
     return both.groupBy("tabla", "clave", "regla").agg(F.count(F.lit(1)).alias("lineas"))
 
 
+class LoadRejected(RuntimeError):
+    """A batch names countries that are already stored; nothing was written."""
+
+
 def load_source_tables(spark: SparkSession, ageing_raw: DataFrame, costs_raw: DataFrame,
                        target_dir: str) -> DataFrame:
     """Validate both batches; append the three source tables only when nothing is rejected.
 
     Returns the rejection report (empty when the load happened).  Record ids
-    continue after the current maximum of each target table.
+    continue after the current maximum of each target table.  Loading the same
+    lines again changes nothing; another batch that reuses a stored country id
+    or name raises LoadRejected.  When another load commits first, this one
+    is numbered and checked anew.
     """
     report = batch_rejections(ageing_raw, costs_raw).checkpoint(eager=True)
     if not report.isEmpty():
         return report
     store = BatchTableStore(spark, target_dir)
+    key = f"{content_digest(ageing_raw)}-{content_digest(costs_raw)}"
     ageing = valid_rows(parse_batch(ageing_raw, AGEING_FIELDS), AGEING_FIELDS)
     costs = valid_rows(parse_batch(costs_raw, COST_FIELDS), COST_FIELDS)
-    old_ageing = store.read("indicadores_envejecimiento", SCHEMAS["indicadores_envejecimiento"])
-    old_costs = store.read("indicadores_poblacion_costos", SCHEMAS["indicadores_poblacion_costos"])
-    ageing_start = old_ageing.agg(F.coalesce(F.max("id_registro"), F.lit(0)) + 1).first()[0]
-    costs_start = old_costs.agg(F.coalesce(F.max("id_registro"), F.lit(0)) + 1).first()[0]
+    done = False
+    while not done:
+        seen = len(store.committed_batches())
+        done = store.holds(key) or store.append(key, _new_rows(store, ageing, costs), after=seen)
+    return report
+
+
+def _new_rows(store: BatchTableStore, ageing: DataFrame, costs: DataFrame) -> dict[str, DataFrame]:
+    """The rows a batch adds to each source table, numbered after the stored ones."""
+    def stored(table: str) -> DataFrame:
+        return store.read(table, SCHEMAS[table])
+
+    def next_id(table: str) -> int:
+        return stored(table).agg(F.coalesce(F.max("id_registro"), F.lit(0)) + 1).first()[0]
+
     paises = ageing.select("id_pais", "nombre_pais", "capital", "continente", "region")
+    for column in ("id_pais", "nombre_pais"):
+        reused = paises.join(stored("paises"), column, "left_semi").count()
+        if reused:
+            raise LoadRejected(f"{reused} lines reuse a stored {column}; nothing was loaded")
     records = dense_ids(ageing.select("id_pais", "poblacion", "tasa_de_envejecimiento"),
-                        ["id_pais", "poblacion", "tasa_de_envejecimiento"], "id_registro", start=ageing_start)
-    records = records.select("id_registro", "id_pais", "poblacion", "tasa_de_envejecimiento")
-    cost_records = resolve_ids(costs, ageing, first_id=costs_start).select(
-        *SCHEMAS["indicadores_poblacion_costos"].fieldNames())
-    store.append({"paises": paises, "indicadores_envejecimiento": records,
-                  "indicadores_poblacion_costos": cost_records})
-    return report
+                        ["id_pais", "poblacion", "tasa_de_envejecimiento"], "id_registro",
+                        start=next_id("indicadores_envejecimiento"))
+    cost_records = resolve_ids(costs, ageing, first_id=next_id("indicadores_poblacion_costos"))
+    return {"paises": paises,
+            "indicadores_envejecimiento": records.select("id_registro", "id_pais", "poblacion", "tasa_de_envejecimiento"),
+            "indicadores_poblacion_costos": cost_records.select(*SCHEMAS["indicadores_poblacion_costos"].fieldNames())}
 
 
 def bootstrap_source(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -8,14 +8,13 @@ result 1..M by dimension key and measures.  Ids are dense at any partition
 count (see ``operators.keys``).
 
 ``refresh_warehouse`` validates everything before publishing both tables as
-one unit through ``sources.warehouse_store``; a restarted refresh over the
-same input files publishes at most once.
+one unit through ``sources.warehouse_store``; a refresh that builds the rows
+already published adds nothing.  Reports read the published pair.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +22,10 @@ from pyspark.sql import types as T
 
 from paisaje.functions.numeric import money, sum_strict
 from paisaje.operators.keys import dense_ids
-from paisaje.operators.quality import conform_violations, duplicate_values, orphans, union_all
+from paisaje.operators.quality import conform_violations, content_digest, duplicate_values, orphans, union_all
 from paisaje.plans.integrate import INTEGRATION_CTES, MONEY_COLUMNS, integrated_from
 from paisaje.session import job_folder
-from paisaje.sources import fs
-from paisaje.sources.tables import WAREHOUSE_SOURCES, Sources, table_path
+from paisaje.sources.tables import Sources
 from paisaje.sources.warehouse_store import DIMENSION, FACT, WarehouseStore
 
 DIMENSION_COLUMNS = ["nombre_pais", "capital", "continente", "region"]
@@ -35,9 +33,6 @@ MEASURES = ["poblacion", "tasa_envejecimiento", "costo_hospedaje_promedio", "cos
             "costo_transporte_promedio", "costo_entretenimiento_promedio", "precio_big_mac"]
 COST_COLUMNS = MEASURES[2:6]
 
-#: Bump when the build rules change, so a refresh over unchanged inputs rebuilds.
-BUILD_RULES_VERSION = "1"
-
 
 # ------------------------------------------------------------------ frames
 
@@ -105,11 +100,13 @@ class RefreshRejected(RuntimeError):
     """A refresh found a problem before publishing; the old pair stays published."""
 
 
-def input_run_key(spark: SparkSession, s: Sources) -> str:
-    """Identity of one refresh: the input files' names, sizes and times plus the rules version."""
-    roots = [table_path(s.root, name) for name in WAREHOUSE_SOURCES]
-    payload = json.dumps([BUILD_RULES_VERSION, fs.tree_fingerprint(spark, roots)])
-    return hashlib.sha1(payload.encode()).hexdigest()[:20]
+def _reject_any(problems: DataFrame, store: WarehouseStore, what: str) -> None:
+    """Stop the refresh when there are problems; all of them are written beside the warehouse."""
+    if problems.isEmpty():
+        return
+    path = f"{store.root}/rejected/{uuid.uuid4().hex}"
+    problems.write.parquet(path)
+    raise RefreshRejected(f"{what}: {problems.sparkSession.read.parquet(path).count()} problems, listed in {path}")
 
 
 def warehouse_checks(dim: DataFrame, fact: DataFrame) -> DataFrame:
@@ -133,11 +130,11 @@ def warehouse_checks(dim: DataFrame, fact: DataFrame) -> DataFrame:
 def refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the ETL and publish ``dim_pais`` and ``hechos_indicadores_pais`` together.
 
-    Order: refuse empty sources; skip when this exact input was already
-    published; integrate once (checkpointed); check target types; build and
-    stage both tables in a new version folder; check keys and references on
-    the staged files; publish with one commit record.  Any failure raises
-    before the commit, leaving the previous pair published.
+    Order: refuse empty sources; integrate once (checkpointed); check target
+    types; build and stage both tables in a new version folder; check keys and
+    references on the staged files; publish with one commit record, unless the
+    published pair already has the same rows.  Any failure raises before the
+    commit, leaving the previous pair published.
     """
     s = Sources(spark, source_dir)
     store = WarehouseStore(spark, warehouse_dir or job_folder(spark, "warehouse", source_dir))
@@ -149,25 +146,15 @@ def refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = No
     missing = [name for name in required if name not in present]
     if missing:
         raise RefreshRejected(f"sources {missing} are empty; the warehouse was not replaced")
-    run_key = input_run_key(spark, s)
-    if store.commit_for(run_key) is not None:
-        return store.read(FACT)
-
     raw = integrated_from(s, typed=False).checkpoint(eager=True)
-    bad_types = conform_violations(raw)
-    if not bad_types.isEmpty():
-        raise RefreshRejected("integrated rows do not fit the warehouse types: "
-                              + str([r.asDict() for r in bad_types.limit(20).collect()]))
+    _reject_any(conform_violations(raw), store, "integrated rows do not fit the warehouse types")
     integrated = to_warehouse_types(raw)
 
-    version = store.new_version(run_key)
+    version = store.new_version("build")
     dim = store.write_table(version, DIMENSION, dimension_from(integrated))
     fact = store.write_table(version, FACT, fact_from(integrated, dim))
-    problems = warehouse_checks(dim, fact)
-    if not problems.isEmpty():
-        raise RefreshRejected("staged warehouse breaks key rules: "
-                              + str([r.asDict() for r in problems.limit(20).collect()]))
-    store.publish(version, run_key)
+    _reject_any(warehouse_checks(dim, fact), store, "staged warehouse breaks key rules")
+    store.publish(version, f"{content_digest(dim)}-{content_digest(fact)}")
     return store.read(FACT)
 
 
@@ -180,17 +167,18 @@ def refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resume a refresh that may have been stopped at any point.
 
     Unfinished version folders of a stopped run are never published; the
-    rerun stages a fresh version and publishes it once.  When the same input
-    was already published (the stopped run got past its commit), nothing is
-    rebuilt.  Returns the published facts.
+    rerun stages a fresh version and publishes it once.  When the stopped run
+    got past its commit, the same rows are not published again.  Returns the
+    published facts.
     """
     return refresh(spark, source_dir)
 
 
 def published_pair(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Refresh when needed, then read one consistent published (dimension, fact) pair."""
-    refresh(spark, source_dir)
+    """The published (dimension, fact) pair; only a warehouse never published before is built first."""
     store = WarehouseStore(spark, job_folder(spark, "warehouse", source_dir))
+    if store.latest_commit() is None:
+        refresh(spark, source_dir)
     return store.read_pair()
 
 

@@ -64,21 +64,3 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> bool:
     if not renamed:
         fs.delete(tmp, False)
     return renamed
-
-
-def tree_fingerprint(spark: SparkSession, roots: list[str]) -> list[tuple[str, int, int]]:
-    """(path, length, modification time) of every file under each root.
-
-    One recursive listing per root (batched by the file system client), not
-    one status call per file, so it stays cheap for tables of many files.
-    """
-    out = []
-    for root in roots:
-        fs, p = _fs(spark, root)
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            st = files.next()
-            name = str(st.getPath().getName())
-            if not name.startswith((".", "_")):
-                out.append((str(st.getPath()), int(st.getLen()), int(st.getModificationTime())))
-    return sorted(out)

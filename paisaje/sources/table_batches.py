@@ -42,14 +42,17 @@ class BatchTableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def append(self, tables: dict[str, DataFrame]) -> str:
-        batch = uuid.uuid4().hex
+    def holds(self, key: str) -> bool:
+        """Whether a batch with this key was committed."""
+        return any(b.startswith(f"{key}-") for b in self.committed_batches())
+
+    def append(self, key: str, tables: dict[str, DataFrame], after: int) -> bool:
+        """Add a batch as commit number ``after``; False, adding nothing, when another load took that number."""
+        batch = f"{key}-{uuid.uuid4().hex}"
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{self.root}/batches/{batch}/{name}")
-        while True:
-            names = self._records()  # read once: a commit that lands later takes this number, and we try again
-            previous = self._batches(names)
-            seq = len(names)
-            record = json.dumps({"batches": previous + [batch]})
-            if fs.write_text_atomically(self.spark, f"{self._commit_dir()}/{seq:012d}.json", record):
-                return batch
+        names = self._records()
+        if len(names) != after:
+            return False
+        record = json.dumps({"batches": self._batches(names) + [batch]})
+        return fs.write_text_atomically(self.spark, f"{self._commit_dir()}/{after:012d}.json", record)

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paisaje.plans import approx, dictionary, documents, history, integrate, modeling, warehouse
-from paisaje.plans.bootstrap import load_source_tables
+from paisaje.plans.bootstrap import LoadRejected, load_source_tables
 from paisaje.sources.table_batches import BatchTableStore
 from paisaje.sources.tables import SCHEMAS, WAREHOUSE_SOURCES, read_table
 from paisaje.sources.warehouse_store import DIMENSION, FACT, WarehouseStore
@@ -43,6 +43,21 @@ def test_refresh_publishes_once_and_is_repeatable(spark, small_dir):
     assert len(store.commits()) == 1
 
 
+def test_reports_read_the_published_pair_only(spark, small_dir, monkeypatch):
+    first = rows_of(warehouse.star_cost_extract(spark, small_dir))
+    monkeypatch.setattr(warehouse, "refresh", None)  # a second report must not refresh
+    assert rows_of(warehouse.star_cost_extract(spark, small_dir)) == first
+
+
+def test_changed_build_rule_takes_effect_at_the_next_refresh(spark, small_dir, monkeypatch):
+    target = tempfile.mkdtemp(prefix="paisaje-wh-")
+    before = warehouse.refresh(spark, small_dir, target).count()
+    build = warehouse.fact_from
+    monkeypatch.setattr(warehouse, "fact_from", lambda rows, dim: build(rows, dim).where("id_hecho > 1"))
+    assert warehouse.refresh(spark, small_dir, target).count() == before - 1
+    assert len(WarehouseStore(spark, target).commits()) == 2
+
+
 def test_failed_refresh_keeps_previous_pair(spark, small_dir):
     target = tempfile.mkdtemp(prefix="paisaje-wh-")
     good = rows_of(warehouse.refresh(spark, small_dir, target))
@@ -135,9 +150,24 @@ def test_bootstrap_loads_clean_batches_and_continues_ids(spark):
         (1, "10.00"), (2, "11.50"), (3, "12.35")}
     cost = store.read("indicadores_poblacion_costos", SCHEMAS["indicadores_poblacion_costos"])
     assert sorted((r.id_registro, r.id_pais) for r in cost.collect()) == [(1, 1), (2, 3)]
-    load_source_tables(spark, ageing.where("id_pais = '1'"), costs.where("_id = 'a1'"), target)
+    load_source_tables(spark, ageing, costs, target)  # the same lines again
+    assert len(store.committed_batches()) == 1
+    for again in ("1", "Nueva", "", "", "", "", "1"), ("9", "Alfa", "", "", "", "", "1"):
+        with pytest.raises(LoadRejected):
+            load_source_tables(spark, _batch(spark, [again], "carga_envejecimiento"), costs, target)
+    assert len(store.committed_batches()) == 1
+    more = _batch(spark, [("4", "Delta", "", "", "", "", "7")], "carga_envejecimiento")
+    load_source_tables(spark, more, costs.where("_id = 'a1'"), target)
     rec = store.read("indicadores_envejecimiento", SCHEMAS["indicadores_envejecimiento"])
-    assert sorted(r.id_registro for r in rec.collect()) == [1, 2, 3, 4]
+    assert sorted((r.id_registro, r.id_pais) for r in rec.collect()) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
+def test_load_that_commits_second_is_not_lost(spark):
+    store = BatchTableStore(spark, tempfile.mkdtemp(prefix="paisaje-load-"))
+    assert store.append("a", {"t": spark.range(1)}, after=0)
+    assert not store.append("b", {"t": spark.range(2)}, after=0)
+    assert store.append("b", {"t": spark.range(2)}, after=1)
+    assert store.read("t", "id long").count() == 3
 
 
 def test_bootstrap_rejects_and_writes_nothing(spark):
@@ -420,7 +450,9 @@ def test_changed_inputs_are_published_again(spark, small_dir):
     target = tempfile.mkdtemp(prefix="paisaje-wh-")
     warehouse.refresh(spark, src, target)
     # A new Big Mac edition arrives: the same table folder gets one more file.
-    extra = read_table(spark, small_dir, "indice_big_mac").limit(1).withColumn("_id", F.lit("f" * 24))
+    extra = read_table(spark, small_dir, "indice_big_mac").withColumns({
+        "_id": F.reverse("_id"), "precio_big_mac_usd": F.col("precio_big_mac_usd") + 1,
+        "fecha_publicacion": F.col("fecha_publicacion") + F.expr("INTERVAL 1 DAY")})
     extra.write.mode("append").parquet(os.path.join(src, "indice_big_mac.parquet"))
     warehouse.refresh(spark, src, target)
     commits = WarehouseStore(spark, target).commits()
