@@ -32,9 +32,10 @@ END_ID = 1
 CACHED_WORDS = 1_000_000
 #: Descents of the packing search before the best solution so far is taken.
 BRANCHES = 30
-#: Unicode white space as the tokenizer sees it; str.split() also splits at \x1c-\x1f.
+#: Punctuation after a word, and words the tokenizer never splits before merging (Latin letters only).
 ENDING = re.compile(r"(?<=[a-zÀ-ÖØ-öø-ÿ])([.,;:!?#*$%&]+)(?=\s|$)")
 PLAIN = re.compile("[a-zÀ-ÖØ-öø-ÿ]+")
+#: Unicode white space as the tokenizer sees it; str.split() also splits at \x1c-\x1f.
 SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 
 
