@@ -145,7 +145,7 @@ def pseudonymise(documents: DataFrame, key: str, text: str = "text") -> DataFram
                 gap, F.coalesce(F.get(n, i), F.lit(""))))), "").alias("text"),
             F.size(F.filter(F.arrays_zip(found.alias("old"), n.alias("new")), lambda p: p["old"] != p["new"])).alias("n")))
 
-    changed = F.when(column.rlike(r"\d") & column.rlike(ANY),
+    changed = F.when(column.rlike("[0-9@]") & column.rlike(ANY),
                      let(F.regexp_extract_all(column, F.lit(ANY), F.lit(0)), rebuild))
     done = documents.select(F.struct("*").alias("__row"), changed.alias("__new"))
     kept = [F.coalesce("__new.text", F.col("__row")[c]).alias(c) if c == text else F.col("__row")[c].alias(c)

@@ -164,6 +164,16 @@ def test_pseudonyms_keep_format_and_links(spark, empty):
     assert pseudonyms.pseudonymise(empty, "k").count() == 0
 
 
+def test_mail_addresses_need_no_digit(spark):
+    # Invented addresses.
+    texts = ["write to anna.meier@example.org", "Anna.Meier@example.org or no one", "at @ noon"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    new = pseudonyms.pseudonymise(df, "k").collect()
+    name = re.fullmatch(r"write to (user\d{19}@example\.invalid)", new[0].text)[1]
+    assert [r.text for r in new[1:]] == [f"{name} or no one", texts[2]]
+    assert [r.n_replaced for r in new] == [1, 1, 0]
+
+
 def test_packing_round_trip(docs, texts, empty):
     from tokenizers import Tokenizer
 
