@@ -20,6 +20,11 @@ def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
+def row_identity(key: str, text: str) -> Column:
+    """Tells rows apart by key and text, and orders them by key, null keys last; only repeated rows share one."""
+    return F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.sha2(F.col(text), 256).alias("text"))
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """Every match as (start, end, part): code point offsets and the text of ``group``, left to right.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paisaje.llm.columns import read_documents
+from paisaje.llm.columns import read_documents, row_identity
 from paisaje.operators.graph import connected_components
 from paisaje.session import checkpoint_root
 
@@ -180,9 +180,14 @@ def group_documents(spark: SparkSession, source_dir: str) -> DataFrame:
                         F.col("component").alias("component_id"))
 
 
-def keep_one_of_each(documents: DataFrame, shingle: int = 3, distance: int = 2, key: str = "doc_id") -> DataFrame:
-    """The documents without near duplicates: of each group the one with the smallest key stays."""
-    found = near_duplicates(documents, shingle, distance, key)
-    first = found.where(F.col(key).eqNullSafe(F.col("component"))).select(F.col(key).alias("__first"))
-    kept = documents.join(first.distinct(), F.col(key).eqNullSafe(F.col("__first")), "left_semi")
-    return kept.dropDuplicates([key])
+def keep_one_of_each(documents: DataFrame, shingle: int = 3, distance: int = 2, key: str = "doc_id",
+                     text: str = "text") -> DataFrame:
+    """The documents without near duplicates: of each group the one with the smallest key stays.
+
+    Rows are told apart by key and text, so different texts stay although
+    their key is null or the same.
+    """
+    rows = documents.withColumn("__row", row_identity(key, text))
+    found = near_duplicates(rows, shingle, distance, "__row", text)
+    first = found.where(F.col("__row") == F.col("component")).select("__row").distinct()
+    return rows.join(first, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paisaje.llm.columns import read_documents
+from paisaje.llm.columns import read_documents, row_identity
 from paisaje.llm.packing import batch_type
 
 #: Selected positions; together they leave every pair of substitutions in 17 tokens room for some seed.
@@ -144,10 +144,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, key: str = "d
     return result.withColumnsRenamed({"key": key, "item": item})
 
 
-def remove_contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents in which no benchmark passage was found."""
-    found = find_contamination(documents, benchmark, key).select(F.col(key).alias("__found")).distinct()
-    return documents.join(found, F.col(key).eqNullSafe(F.col("__found")), "left_anti")
+def remove_contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
+                        text: str = "text") -> DataFrame:
+    """The documents in which no benchmark passage was found; others with the same or a null key stay."""
+    rows = documents.withColumn("__row", row_identity(key, text))
+    found = find_contamination(rows, benchmark, "__row", text=text).select("__row").distinct()
+    return rows.join(found, "__row", "left_anti").drop("__row")
 
 
 def find_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -80,6 +80,16 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_different_texts_stay_under_null_and_repeated_keys(spark):
+    a, b, c, d, leak = (made_up_words(seed, 60) for seed in range(20, 25))
+    rows = [(None, a), (None, b), (1, c), (1, d), (1, d), (2, a), (None, leak), (1, leak)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_one_of_each(df)
+    assert Counter(map(tuple, kept.collect())) == Counter([(2, a), (None, b), (1, c), (1, d), (1, leak)])
+    bench = spark.createDataFrame([(7, leak)], "item_id long, text string")
+    assert Counter(map(tuple, spaced_seeds.remove_contaminated(df, bench).collect())) == Counter(rows[:6])
+
+
 def test_probe_thresholds_cover_the_distance():
     cost, chosen = simhash.allocate([[0, 5, 9, 90], [0, 1, 2, 50]], 2)
     assert sum(chosen) == 2 - 2 + 1 and cost == 7
