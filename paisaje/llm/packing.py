@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_right, insort
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -32,6 +32,8 @@ END_ID = 1
 CACHED_WORDS = 1_000_000
 #: Descents of the packing search before the best solution so far is taken.
 BRANCHES = 30
+#: Other fillings tried on the way back before the search ends likewise.
+TRIES = 20_000
 #: Punctuation after a word, and words the tokenizer never splits before merging (Latin letters only).
 ENDING = re.compile(r"(?<=[a-zÀ-ÖØ-öø-ÿ])([.,;:!?#*$%&]+)(?=\s|$)")
 PLAIN = re.compile("[a-zÀ-ÖØ-öø-ÿ]+")
@@ -128,68 +130,161 @@ def batch_type(df: DataFrame, column: str) -> pa.DataType:
     return to_arrow_type(df.schema[column].dataType)
 
 
-def _fillings(lengths: list[int], left: dict[int, int], room: int, tries: int = 12) -> list[tuple[int, ...]]:
-    """Up to three fillings of ``room`` from the sorted ``lengths``, by increasing waste.
+def _near(sums: int, waste: int) -> int:
+    """Bits 1 to ``waste`` places above any bit of ``sums``."""
+    found, width = sums << 1 if waste else 0, 1
+    while width < waste:
+        step = min(width, waste - width)
+        found |= found << step
+        width += step
+    return found
 
-    Larger pieces are tried first and a piece is only followed by smaller or
-    equal ones, so a filling is not tried after one that dominates it.
+
+def _fillings(lengths: list[int], left: dict[int, int], room: int, size: int, free: int,
+              sums: list[int], most: int) -> Iterator[tuple[int, ...] | None]:
+    """Every undominated filling of ``room`` wasting up to ``most``, by increasing waste; the larger pieces first.
+
+    ``sums[i]`` has a bit for each sum up to ``size`` that the i smallest
+    lengths give; the list is continued as needed.  ``free`` has a bit for
+    each length left.  A filling is dominated when one piece left could take
+    the place of some of its pieces, or of waste.  None stands for a dominated
+    try, so that callers can count them; the first is never one.
     """
-    best: list[tuple[int, tuple[int, ...]]] = []
-    stack = [(room, len(lengths), ())]
-    while stack and tries:
-        space, below, chosen = stack.pop()
-        at = bisect_right(lengths, space, 0, below) - 1
-        while at >= 0 and chosen.count(lengths[at]) >= left[lengths[at]]:
-            at -= 1
-        if at < 0:
-            tries -= 1
-            best.append((space, chosen))
-            if space == 0:
-                break
-            continue
-        for k in range(max(at - 2, 0), at + 1):
-            if chosen.count(lengths[k]) < left[lengths[k]]:
-                stack.append((space - lengths[k], k + 1, (*chosen, lengths[k])))
-    return [c for _, c in sorted(best, key=lambda b: (b[0], len(b[1])))[:3]]
-
-
-def complete_bins(counts: dict[int, int], size: int = SEQUENCE,
-                  branches: int = BRANCHES) -> list[tuple[tuple[int, ...], int]]:
+    top = bisect_right(lengths, room)
+    for n in lengths[len(sums) - 1:top]:
+        reached, copies, step = sums[-1], min(left[n], size // n), 1
+        while copies:
+            step = min(step, copies)
+            reached |= reached << step * n
+            copies -= step
+            step *= 2
+        sums.append(reached & ((2 << size) - 1))
+
+    def fill(rest: int, below: int, chosen: tuple[int, ...], own: int, near: int, joint: int,
+             free: int) -> Iterator[tuple[int, ...] | None]:
+        """``own`` and ``joint``: sums of any and of several chosen pieces; ``near``: what could replace them."""
+        if not rest:
+            yield None if (near | joint) & free else chosen
+            return
+        for k in range(bisect_right(lengths, rest, 0, below) - 1, -1, -1):
+            if not sums[k + 1] >> rest & 1:
+                return
+            n = lengths[k]
+            for copies in range(min(left[n], rest // n), 0, -1):
+                if sums[k] >> (rest - copies * n) & 1:
+                    a, b, c = own, near, joint
+                    for _ in range(copies):
+                        a, b, c = a | a << n, b | b << n, c | (a & ~1) << n
+                    others = free & ~(1 << n) if copies == left[n] else free
+                    if ((b | c) & others) >> (n + 1):
+                        yield None
+                    else:
+                        yield from fill(rest - copies * n, k, chosen + (n,) * copies, a, b, c, others)
+
+    reachable = sums[top] & ((2 << room) - 1)
+    while reachable and room - (filled := reachable.bit_length() - 1) <= most:
+        reachable ^= 1 << filled
+        yield from fill(filled, top, (), 1, _near(1, room - filled), 0, free & ((2 << room) - 1))
+
+
+class _Pieces:
+    """The pieces not packed yet: ``left`` counts them by length, ``lengths`` has the lengths in order."""
+
+    def __init__(self, counts: dict[int, int], size: int):
+        self.size, self.left = size, {n: k for n, k in counts.items() if k}
+        self.lengths, self._sums = sorted(self.left), [1]
+        self._free = sum(1 << n for n in self.left)
+
+    def fillings(self, sums: list[int], most: int) -> Iterator[tuple[int, ...] | None]:
+        """Sequences around the largest piece."""
+        largest = self.lengths[-1]
+        others = self.left | {largest: self.left[largest] - 1}
+        free = self._free if others[largest] else self._free ^ 1 << largest
+        for filling in _fillings(self.lengths.copy(), others, self.size - largest, self.size, free, sums, most):
+            yield filling if filling is None else (largest, *filling)
+
+    def best(self) -> tuple[int, ...]:
+        """The filling with the least waste; the sums of lengths that stay are kept for the next one."""
+        chosen = next(self.fillings(self._sums, self.size))
+        del self._sums[len(self.lengths):]  # made with one piece less of the largest length
+        return chosen
+
+    def times(self, chosen: tuple[int, ...]) -> int:
+        return min(self.left[n] // k for n, k in Counter(chosen).items())
+
+    def options(self, most: int) -> Iterator[tuple[tuple[int, ...], int] | None]:
+        """Every filling as often as possible, then every one once less often, and so on."""
+        fewer, more = 0, True
+        while more:
+            more = False
+            for chosen in self.fillings([1], most):
+                times = self.times(chosen) - fewer if chosen else 0
+                more |= times > 1
+                yield (chosen, times) if times > 0 else None
+            fewer += 1
+
+    def take(self, chosen: tuple[int, ...], times: int) -> None:
+        """Pack ``chosen`` so many times; a negative number takes that back."""
+        for n, k in Counter(chosen).items():
+            if not self.left[n]:
+                insort(self.lengths, n)
+                self._free ^= 1 << n
+            at, before = bisect_right(self.lengths, n), self.left[n]
+            self.left[n] -= times * k
+            if min(before, self.left[n]) < self.size // n:  # more pieces than fit give no more sums
+                del self._sums[at:]
+            if not self.left[n]:
+                del self.lengths[at - 1]
+                self._free ^= 1 << n
+
+
+def complete_bins(counts: dict[int, int], size: int = SEQUENCE, branches: int = BRANCHES,
+                  tries: int = TRIES) -> list[tuple[tuple[int, ...], int]]:
     """[(lengths sharing a sequence, number of such sequences)], found by bin completion.
 
     Each step takes the largest piece left and fills the room around it, as
     often as the pieces allow.  The first descent, always by the best fit,
-    becomes the incumbent.  The other fillings are then explored, dropping
-    every branch whose waste so far leaves no room for fewer sequences than
-    the incumbent.  The search ends at the volume bound or after ``branches``
-    descents.
+    becomes the incumbent.  The search then goes back step by step and tries
+    every other undominated filling and number of times, dropping each branch
+    whose waste so far leaves no room for fewer sequences than the incumbent.
+    It ends when none is left, at the volume bound, after ``branches``
+    descents or ``tries`` fillings tried on the way back.
     """
     total = sum(n * k for n, k in counts.items())
     bound, fewest, best = -(-total // size), sum(counts.values()) + 1, []
-    branch_points = [(dict(counts), [], 0, None)]
-    while branch_points and branches and fewest > bound:
+    pieces, steps, waste = _Pieces(counts, size), [], 0
+    while True:
         branches -= 1
-        left, plan, waste, forced = branch_points.pop()
-        lengths = sorted(n for n, k in left.items() if k)
-        while lengths and waste <= (fewest - 1) * size - total:
-            largest = lengths[-1]
-            left[largest] -= 1
-            fillings = [forced] if forced is not None else _fillings(lengths, left, size - largest) or [()]
-            left[largest] += 1
-            if len(branch_points) < branches:
-                branch_points += [(dict(left), list(plan), waste, f) for f in fillings[:0:-1]]
-            forced, chosen = None, (largest, *fillings[0])
-            need = Counter(chosen)
-            times = min(left[n] // k for n, k in need.items())
-            for n, k in need.items():
-                left[n] -= times * k
-                if not left[n]:
-                    del lengths[bisect_right(lengths, n) - 1]
-            plan.append((chosen, times))
-            waste += times * (size - sum(chosen))
-        if not lengths and (used := sum(times for _, times in plan)) < fewest:
-            best, fewest = plan, used
-    return best
+        while pieces.lengths and waste <= (fewest - 1) * size - total:
+            chosen = pieces.best()
+            steps.append((chosen, pieces.times(chosen), None))
+            pieces.take(*steps[-1][:2])
+            waste += steps[-1][1] * (size - sum(chosen))
+        if not pieces.lengths and (used := sum(times for _, times, _ in steps)) < fewest:
+            best, fewest = [step[:2] for step in steps], used
+        if fewest <= bound or branches <= 0:
+            return best
+        option = None
+        while option is None:
+            if not steps or tries <= 0:
+                return best
+            chosen, times, options = steps.pop()
+            pieces.take(chosen, -times)
+            waste -= times * (size - sum(chosen))
+            spare = (fewest - 1) * size - total - waste
+            if options is None:
+                options = pieces.options(spare)
+                next(options, None)  # the one just taken back
+            for option in options:
+                tries -= 1
+                if option and option[1] * (size - sum(option[0])) <= spare:
+                    break
+                option = None
+                if tries <= 0:
+                    break
+        steps.append((*option, options))
+        pieces.take(*option)
+        waste += option[1] * (size - sum(option[0]))
 
 
 def _slots(plan: list[tuple[tuple[int, ...], int]]) -> dict[str, np.ndarray]:

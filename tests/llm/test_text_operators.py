@@ -213,6 +213,27 @@ def test_bin_completion_uses_every_piece():
     assert used == counts and sum(t for _, t in plan) == -(-sum(n * k for n, k in counts.items()) // 1000)
 
 
+def test_bin_completion_tries_small_pieces_beside_large_ones():
+    plan = packing.complete_bins(Counter([3000, 1396, 1000, 900, 800, 548, 548]), 4096)
+    assert sorted(plan) == [((1396, 1000, 900, 800), 1), ((3000, 548, 548), 1)]
+
+
+def test_unlimited_bin_completion_finds_the_fewest_sequences():
+    def fewest(pieces: list[int], rooms: tuple[int, ...] = ()) -> int:
+        if not pieces:
+            return len(rooms)
+        first, *others = pieces
+        fits = {r: i for i, r in enumerate(rooms) if r >= first}
+        return min([fewest(others, (*rooms, 100 - first))]
+                   + [fewest(others, (*rooms[:i], r - first, *rooms[i + 1:])) for r, i in fits.items()])
+
+    rng = random.Random(1)
+    for _ in range(200):
+        pieces = [rng.randint(5, 60) for _ in range(rng.randint(1, 8))]
+        plan = packing.complete_bins(Counter(pieces), 100, branches=10**9, tries=10**9)
+        assert sum(times for _, times in plan) == fewest(pieces)
+
+
 def test_quality_on_held_out_labels(spark, small_dir, docs, empty):
     held = cotraining.score_documents(spark, small_dir).join(spark.read.parquet(f"{small_dir}/labels.parquet"), "doc_id")
     right = held.selectExpr("avg(cast(kept = (quality = 1) as int))").first()[0]
