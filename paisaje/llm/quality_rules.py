@@ -35,7 +35,7 @@ RULES = (
     Rule("word_length", "word_chars / n_words", 2.0, 16.0),
     Rule("symbols", "n_symbols / n_words", 0.0, 0.25),
     Rule("repeated_lines", "n_dup_lines / n_lines", 0.0, 0.5),
-    Rule("stop_words", "n_stop_words", 1.0, float("inf")),
+    Rule("stop_words", "n_stop_words / n_words", 0.05, 1.0),
 )
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -67,7 +67,6 @@ def measures(text: Column) -> Column:
     symbols = F.char_length(text) - F.char_length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))
 
     def counts(words: Column, lines: Column) -> Column:
-        known = F.array(*[F.lit(w) for w in dict.fromkeys(STOP_WORDS)])
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
@@ -75,7 +74,7 @@ def measures(text: Column) -> Column:
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
             F.size(lines).cast("long").alias("n_lines"),
-            F.size(F.array_intersect(F.transform(words, F.lower), known)).cast("long").alias("n_stop_words"))
+            F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"))
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     return let(F.array_remove(F.split(text, BLANKS), ""), lambda w: let(lines, lambda x: counts(w, x)))

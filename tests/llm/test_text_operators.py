@@ -55,6 +55,17 @@ def test_rules_match_brute_force(docs, empty):
     assert quality_rules.apply_rules(empty).count() == 0
 
 
+def test_one_stop_word_does_not_save_a_keyword_list(spark):
+    # Invented texts.
+    keywords = " ".join(f"{a}{b}" for a in ("cheap", "hotel", "flight", "beach", "offer") for b in "abcdefghijklmnop")
+    prose = "The owner of the house went to the market and came back with a basket of apples for the children. " \
+            "It was late in the day."
+    df = spark.createDataFrame([(keywords + " de",), (prose,)], "text string")
+    listed, told = (r.quality for r in quality_rules.apply_rules(df).collect())
+    assert (listed.n_stop_words, listed.failed, listed.kept) == (1, ["stop_words"], False)
+    assert (told.n_stop_words, told.failed, told.kept) == (14, [], True)
+
+
 def test_secrets_are_found_linked_and_masked(spark, empty):
     # Invented credentials.
     key, token = "AKIA" + "Q7" * 8, "Zk9" * 12
