@@ -25,6 +25,26 @@ def row_identity(key: str, text: str) -> Column:
     return F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.sha2(F.col(text), 256).alias("text"))
 
 
+def running_totals(numbers: Column) -> Column:
+    """For each element of an array of longs the sum of those before it.
+
+    Sums run within slices of 1,000 elements and then over the slices, as
+    appending to one long array would copy it for every element.
+    """
+    none = F.array().cast("array<bigint>")
+
+    def totals(values: Column) -> Column:
+        start = F.struct(F.lit(0).cast("long").alias("sum"), none.alias("before"))
+        return F.aggregate(values, start, lambda state, n: F.struct(
+            (state["sum"] + n).alias("sum"), F.array_append(state["before"], state["sum"]).alias("before")))
+
+    slices = F.transform(F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / 1000).cast("int")),
+                         lambda i: totals(F.slice(numbers, 1000 * i + 1, 1000)))
+    return F.when(F.size(numbers) == 0, none).otherwise(let(slices, lambda parts: let(
+        totals(F.transform(parts, lambda p: p["sum"]))["before"],
+        lambda first: F.flatten(F.transform(parts, lambda p, i: F.transform(p["before"], lambda n: n + first[i]))))))
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """Every match as (start, end, part): code point offsets and the text of ``group``, left to right.
 
