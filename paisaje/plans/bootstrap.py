@@ -9,7 +9,7 @@ line breaks a rule, and then as one unit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paisaje.operators.keys import dense_ids
@@ -74,38 +74,41 @@ def unmatched_cost_batch_names(spark: SparkSession, source_dir: str) -> DataFram
         "pais", "lineas", F.coalesce(F.col("casi"), F.lit(False)).alias("casi"))
 
 
-def batch_rejections(ageing_raw: DataFrame, costs_raw: DataFrame) -> DataFrame:
-    """(tabla, clave, regla, lineas) for every rule a line breaks."""
-    a = parse_batch(ageing_raw, AGEING_FIELDS)
-    id_lines = Window.partitionBy("id_pais")
-    name_lines = Window.partitionBy("nombre_pais")
-    a_rules = a.select(
-        F.col("__raw_id_pais").alias("clave"),
-        F.filter(F.array(
-            F.when(F.size("__tipo") > 0, F.lit("tipo")),
-            F.when(F.col("nombre_pais").isNull(), F.lit("nulo")),
-            F.when(F.size("__longitud") > 0, F.lit("longitud")),
-        ), lambda x: x.isNotNull()).alias("__rules"),
-        "id_pais", "nombre_pais")
+def _broken(*rules: Column) -> Column:
+    return F.array_compact(F.array(*rules))
+
+
+def judged_ageing_lines(raw: DataFrame) -> DataFrame:
+    """The parsed ageing lines with ``reglas``, the rules that each one breaks."""
+    a = parse_batch(raw, AGEING_FIELDS)
     # Repeats are counted per key with aggregations joined back, not a window,
     # so a key repeated on a huge number of lines never lands whole in one task.
-    id_counts = a_rules.where(F.col("id_pais").isNotNull()).groupBy("id_pais").agg(
-        F.count(F.lit(1)).alias("__id_n"))
-    name_counts = a_rules.where(F.col("nombre_pais").isNotNull()).groupBy("nombre_pais").agg(
+    id_counts = a.where(F.col("id_pais").isNotNull()).groupBy("id_pais").agg(F.count(F.lit(1)).alias("__id_n"))
+    name_counts = a.where(F.col("nombre_pais").isNotNull()).groupBy("nombre_pais").agg(
         F.count(F.lit(1)).alias("__name_n"))
-    a_all = a_rules.join(id_counts, "id_pais", "left").join(name_counts, "nombre_pais", "left").select(
-        "clave", F.concat("__rules", F.filter(F.array(
-            F.when(F.col("__id_n") > 1, F.lit("id_repetido")),
-            F.when(F.col("__name_n") > 1, F.lit("nombre_repetido")),
-        ), lambda x: x.isNotNull())).alias("__rules"))
-    c = parse_batch(costs_raw, COST_FIELDS)
-    c_all = c.select(F.col("__raw__id").alias("clave"), F.filter(F.array(
+    return a.join(id_counts, "id_pais", "left").join(name_counts, "nombre_pais", "left").withColumn("reglas", _broken(
         F.when(F.size("__tipo") > 0, F.lit("tipo")),
+        F.when(F.col("nombre_pais").isNull(), F.lit("nulo")),
         F.when(F.size("__longitud") > 0, F.lit("longitud")),
-    ), lambda x: x.isNotNull()).alias("__rules"))
+        F.when(F.col("__id_n") > 1, F.lit("id_repetido")),
+        F.when(F.col("__name_n") > 1, F.lit("nombre_repetido")),
+    )).drop("__id_n", "__name_n")
+
+
+def judged_cost_lines(raw: DataFrame) -> DataFrame:
+    """The parsed population-and-cost lines with ``reglas``, the rules that each one breaks."""
+    return parse_batch(raw, COST_FIELDS).withColumn("reglas", _broken(
+        F.when(F.size("__tipo") > 0, F.lit("tipo")),
+        F.when(F.size("__longitud") > 0, F.lit("longitud"))))
+
+
+def batch_rejections(ageing_raw: DataFrame, costs_raw: DataFrame) -> DataFrame:
+    """(tabla, clave, regla, lineas) for every rule a line breaks."""
     both = union_all([
-        a_all.select(F.lit("envejecimiento").alias("tabla"), "clave", F.explode("__rules").alias("regla")),
-        c_all.select(F.lit("poblacion").alias("tabla"), "clave", F.explode("__rules").alias("regla")),
+        judged_ageing_lines(ageing_raw).select(
+            F.lit("envejecimiento").alias("tabla"), F.col("__raw_id_pais").alias("clave"), F.explode("reglas").alias("regla")),
+        judged_cost_lines(costs_raw).select(
+            F.lit("poblacion").alias("tabla"), F.col("__raw__id").alias("clave"), F.explode("reglas").alias("regla")),
     ])
     return both.groupBy("tabla", "clave", "regla").agg(F.count(F.lit(1)).alias("lineas"))
 

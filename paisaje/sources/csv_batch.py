@@ -47,14 +47,17 @@ COST_FIELDS = (
 )
 
 
-def read_csv_text(spark: SparkSession, path: str, fields: tuple[Field, ...]) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, fields: tuple[Field, ...], multi_line: bool = False) -> DataFrame:
     """Read a headed CSV file positionally as text columns (header skipped, not matched).
 
     Empty fields stay empty strings so that parsing decides what is null.
+    ``multi_line`` allows line breaks inside quotes; each file is then read by
+    one task, as it can't be split at line ends.
     """
     schema = T.StructType([T.StructField(f.name, T.StringType()) for f in fields])
     return (spark.read.schema(schema).option("header", True).option("nullValue", "\u0000")
-            .option("emptyValue", "").option("escape", '"').option("mode", "FAILFAST").csv(path))
+            .option("emptyValue", "").option("escape", '"')
+            .option("multiLine", multi_line).option("mode", "FAILFAST").csv(path))
 
 
 def _empty(raw: Column) -> Column:

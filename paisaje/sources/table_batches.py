@@ -42,6 +42,11 @@ class BatchTableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_batch(self, key: str, table: str, schema) -> DataFrame:
+        """One table of the committed batch with this key."""
+        batch = next(b for b in self.committed_batches() if b.startswith(f"{key}-"))
+        return self.spark.read.schema(schema).parquet(f"{self.root}/batches/{batch}/{table}")
+
     def holds(self, key: str) -> bool:
         """Whether a batch with this key was committed."""
         return any(b.startswith(f"{key}-") for b in self.committed_batches())

@@ -8,7 +8,8 @@ prunes columns and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(10, 2)
@@ -84,6 +85,14 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+#: Field names of the document source that differ from ours.
+EXPORT_NAMES = {
+    "país": "pais",
+    "población": "poblacion",
+    "región": "region",
+    "costos_diarios_estimados_en_dólares": COST_ROOT,
+}
+
 #: Tables the warehouse refresh reads.
 WAREHOUSE_SOURCES = (
     "paises", "indicadores_envejecimiento", "indicadores_poblacion_costos",
@@ -101,14 +110,31 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_document_export(spark: SparkSession, path: str, table: str, fmt: str = "json") -> DataFrame:
-    """Read an exported document collection (JSON lines by default) with its declared schema.
+def _decoded(value: Column, kind: T.DataType, names: dict[str, str]) -> Column:
+    """JSON text as ``kind``; whatever does not fit it is null and costs its neighbours nothing."""
+    if not isinstance(kind, T.StructType):
+        return value.try_cast(kind)
+    def fields(found: Column) -> Column:
+        return F.when(found.isNotNull(), F.struct(*[
+            _decoded(F.coalesce(*[F.try_element_at(found, F.lit(n)) for n in (f.name, *names) if names.get(n, n) == f.name]),
+                     f.dataType, names).alias(f.name) for f in kind]))
+
+    # A one-element array, so that each object is parsed once however many fields it has.
+    return F.transform(F.array(F.from_json(value, "map<string,string>")), fields)[0]
+
+
+def read_document_export(spark: SparkSession, path: str, table: str,
+                         names: dict[str, str] | None = None) -> DataFrame:
+    """An exported document collection, one JSON object per line, in the types of ``table``.
 
-    The declared nested schema keeps irregular documents usable: a field
-    whose value is not an object, or is absent, reads as null instead of
-    turning the whole column into text as schema inference would.
+    Every field is decoded by itself: one that is absent, or holds another
+    kind of value than declared, is null and leaves the others as they are.
+    ``names`` maps the export's field names to the table's; the table's own
+    names are read as well.
     """
-    return spark.read.schema(SCHEMAS[table]).option("mode", "PERMISSIVE").format(fmt).load(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
+    document = _decoded(F.col("value"), SCHEMAS[table], EXPORT_NAMES if names is None else names)
+    return lines.select(document.alias("document")).where(F.col("document").isNotNull()).select("document.*")
 
 
 class Sources:
