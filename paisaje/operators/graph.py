@@ -47,31 +47,56 @@ def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> Da
     return current.unionByName(centres).groupBy(F.col("u").alias("vertex")).agg(F.min("v").alias("component"))
 
 
+def _jump(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Walk from every ``u`` along its one edge (u, v): (start, at, steps) of walks that end, and of those that never do.
+
+    Each round joins the walks with themselves and so doubles their length.
+    The nodes along a walk end one step apart, so once a round ends no walk,
+    those left run in circles.
+    """
+    starts = edges.select(F.col("u").alias("v"), F.lit(False).alias("done"))
+    walks = edges.join(starts, "v", "left").select(
+        F.col("u").alias("start"), F.col("v").alias("at"), F.lit(1).cast("long").alias("steps"),
+        F.coalesce("done", F.lit(True)).alias("done")).checkpoint()
+    left, before = walks.where("not done").count(), None
+    while left and left != before:
+        ahead = walks.select(F.col("start").alias("at"), F.col("at").alias("next"), F.col("steps").alias("more"), F.col("done").alias("end"))
+        further = walks.where("not done").join(ahead, "at").select(
+            "start", F.col("next").alias("at"), F.least(F.col("steps") + F.col("more"), F.lit(1 << 62)).alias("steps"), F.col("end").alias("done"))
+        walks = walks.where("done").unionByName(further).checkpoint()
+        before, left = left, walks.where("not done").count()
+    return walks.where("done").drop("done"), walks.where("not done").drop("done")
+
+
+def _on_cycles(walks: DataFrame) -> DataFrame:
+    """The nodes (u) on cycles, given endless walks (start, at): where walks can still be once they are long enough."""
+    here = walks.select("start", "at")
+    n, before = here.select("at").distinct().count(), None
+    while n != before:
+        here = here.join(here.select(F.col("start").alias("at"), F.col("at").alias("next")), "at").select(
+            "start", F.col("next").alias("at")).checkpoint()
+        before, n = n, here.select("at").distinct().count()
+    return here.select(F.col("at").alias("u")).distinct()
+
+
 def follow_chains(mapping: DataFrame, src: str, dst: str) -> DataFrame:
     """Follow ``src -> dst`` from every ``src`` until a name that is no ``src``.
 
-    Returns (start, final, steps, cycle).  Each walk carries the names it has
-    visited; when the next name was already visited the walk is a cycle:
-    final is null and steps counts the replacements made before the repeat.
-    All walks advance together, one join per round.
+    Returns (start, final, steps, cycle).  Where a walk comes back to a name,
+    it is a cycle: final is null and steps counts the replacements made before
+    the repeat.  Each ``src`` has one ``dst``.  Rounds grow with the logarithm
+    of the longest chain.
     """
-    m = mapping.select(F.col(src).alias("__from"), F.col(dst).alias("__to"))
-    walks = m.select(
-        F.col("__from").alias("start"), F.col("__from").alias("current"),
-        F.array(F.col("__from")).alias("visited"), F.lit(0).alias("steps"),
-    )
-    finished = None
-    while True:
-        stepped = walks.join(m, F.col("current") == F.col("__from"), "left")
-        terminal = stepped.where(F.col("__from").isNull()).select(
-            "start", F.col("current").alias("final"), "steps", F.lit(False).alias("cycle"))
-        looping = stepped.where(F.col("__from").isNotNull() & F.array_contains("visited", F.col("__to"))).select(
-            "start", F.lit(None).cast("string").alias("final"), "steps", F.lit(True).alias("cycle"))
-        done = terminal.unionByName(looping).checkpoint(eager=True)
-        finished = done if finished is None else finished.unionByName(done)
-        walks = stepped.where(F.col("__from").isNotNull() & ~F.array_contains("visited", F.col("__to"))).select(
-            "start", F.col("__to").alias("current"), F.array_append("visited", F.col("__to")).alias("visited"),
-            (F.col("steps") + 1).alias("steps")).checkpoint(eager=True)
-        if walks.isEmpty():
-            break
-    return finished
+    edges = mapping.select(F.col(src).alias("u"), F.col(dst).alias("v"))
+    ended, endless = _jump(edges)
+    found = ended.select("start", F.col("at").alias("final"), "steps", F.lit(False).alias("cycle"))
+    if endless.isEmpty():
+        return found
+    nodes = _on_cycles(endless).checkpoint()
+    rings = connected_components(edges.join(nodes, "u"), "u", "v")
+    sizes = rings.join(rings.groupBy("component").agg(F.count("vertex").alias("size")), "component").select("vertex", "size")
+    tails, _ = _jump(edges.join(endless.select(F.col("start").alias("u")), "u", "left_semi").join(nodes, "u", "left_anti"))
+    entered = tails.select("start", "at", "steps").unionAll(nodes.select("u", "u", F.lit(0).cast("long")))
+    return found.unionByName(entered.join(sizes, F.col("at") == F.col("vertex")).select(
+        "start", F.lit(None).cast("string").alias("final"), (F.col("steps") + F.col("size") - 1).alias("steps"),
+        F.lit(True).alias("cycle")))

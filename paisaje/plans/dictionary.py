@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paisaje.functions.names import name_key
+from paisaje.functions.names import name_key, translate_column
 from paisaje.operators.graph import connected_components, follow_chains
+from paisaje.operators.similar import similar_names, slips
+from paisaje.session import job_folder
 from paisaje.sources.tables import Sources
 
 
@@ -108,17 +112,14 @@ def _tokens(key):
 def name_match_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Best relational country for each translated document name that matches none exactly.
 
-    Candidates never come from all pairs.  A document name is paired with
-    the relational names of equal folding key (score 1, method 'forma') and
-    with the relational names containing its rarest token, the folded token
-    shared by the fewest relational names (method 'token').  Token pairs
-    are scored by 1 - Levenshtein distance / longer length of the folded
-    names.  Returns (pais_documento, documentos, id_pais, nombre_pais,
-    puntaje, metodo) for the best candidate of each name (ties: smallest
-    id_pais).
+    Candidates never come from all pairs.  A document name is paired with the
+    relational names that differ from it by case, accents or white space
+    (method 'forma') or by up to two typing slips ('errata'), and with those
+    containing its rarest word, the one shared by the fewest relational names
+    ('palabra').  The score is 1 - slips / longer length of the folded names.
+    Returns (pais_documento, documentos, id_pais, nombre_pais, puntaje, metodo)
+    for the best candidate of each name (ties: smallest id_pais).
     """
-    from paisaje.functions.names import translate_column
-
     s = Sources(spark, source_dir)
     spellings = s.costos_turisticos.select("_id", "pais").unionByName(
         s.indice_big_mac.select("_id", "pais")).where(F.col("pais").isNotNull()).groupBy("pais").agg(
@@ -127,24 +128,59 @@ def name_match_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum("__n").alias("documentos"))
     names = s.paises.select("id_pais", "nombre_pais")
     unmatched = translated.join(names, F.col("pais") == F.col("nombre_pais"), "left_anti")
-    doc_keys = unmatched.withColumn("__k", name_key(F.col("pais"))).withColumn("__toks", _tokens(F.col("__k")))
-    rel_keys = names.withColumn("__rk", name_key(F.col("nombre_pais")))
-    rel_tokens = rel_keys.select("id_pais", "nombre_pais", "__rk", F.explode(_tokens(F.col("__rk"))).alias("__t"))
-    freq = rel_tokens.groupBy("__t").agg(F.count(F.lit(1)).alias("__f"))
-    rarest = doc_keys.select("pais", F.explode("__toks").alias("__t")).join(freq, "__t").groupBy("pais").agg(
-        F.min_by("__t", F.struct("__f", "__t")).alias("__t"))
-    by_token = doc_keys.join(rarest, "pais").join(rel_tokens, "__t").select(
-        "pais", "documentos", "id_pais", "nombre_pais",
-        (1 - F.levenshtein("__k", "__rk") / F.greatest(F.length("__k"), F.length("__rk"))).alias("puntaje"),
-        F.lit("token").alias("metodo"))
-    by_form = doc_keys.join(rel_keys, F.col("__k") == F.col("__rk")).select(
-        "pais", "documentos", "id_pais", "nombre_pais", F.lit(1.0).alias("puntaje"), F.lit("forma").alias("metodo"))
-    candidates = by_form.unionByName(by_token)
-    best = candidates.groupBy("pais", "documentos").agg(F.max_by(
-        F.struct("id_pais", "nombre_pais", "puntaje", "metodo"),
-        F.struct("puntaje", F.when(F.col("metodo") == "forma", 1).otherwise(0), -F.col("id_pais"))).alias("__b"))
-    return best.select(F.col("pais").alias("pais_documento"), "documentos", "__b.id_pais", "__b.nombre_pais",
-                       "__b.puntaje", "__b.metodo")
+    asked = unmatched.withColumn("clave", name_key(F.col("pais"))).checkpoint()
+    known = names.withColumn("similar", name_key(F.col("nombre_pais"))).checkpoint()
+    near = similar_names(asked, known.select(F.col("similar").alias("clave")), "clave").withColumn(
+        "metodo", F.when(F.col("distance") == 0, "forma").otherwise("errata"))
+
+    words = known.select("similar", F.explode(_tokens(F.col("similar"))).alias("__t")).distinct()
+    frequency = words.groupBy("__t").agg(F.count(F.lit(1)).alias("__f"))
+    rarest = asked.select("clave", F.explode(_tokens(F.col("clave"))).alias("__t")).distinct().join(frequency, "__t").groupBy(
+        "clave").agg(F.min(F.struct("__f", "__t"))["__t"].alias("__t"))
+    by_word = rarest.join(words, "__t").select("clave", "similar").withColumn(
+        "distance", slips(F.col("clave"), F.col("similar"))).withColumn("metodo", F.lit("palabra"))
+    score = 1 - F.col("distance") / F.greatest(F.char_length("clave"), F.char_length("similar"))
+    order = F.struct(-score, "metodo", "id_pais")
+    best = near.unionByName(by_word).join(known, "similar").groupBy("clave").agg(F.min_by(
+        F.struct("id_pais", "nombre_pais", score.alias("puntaje"), "metodo"), order).alias("best"))
+    return asked.join(best, "clave").select(F.col("pais").alias("pais_documento"), "documentos", "best.*")
+
+
+def resolve_names(received: DataFrame, paises: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The country meant by each hand-typed name, with its distance and the number of countries in question.
+
+    A name stands for the country that bears it or that an alias of that
+    spelling leads to.  An identical name wins over a similar one, fewer
+    slips over more, and a country's own name over an alias.  Where several
+    countries are left, none is chosen.
+    """
+    own = paises.select(F.col("nombre_pais").alias("conocido"), "id_pais", F.lit(False).alias("alias"))
+    aliases = dictionary.join(paises, F.col("nombre_destino") == F.col("nombre_pais")).select(
+        F.col("nombre_origen"), "id_pais", F.lit(True))
+    known = own.unionAll(aliases).withColumn("similar", name_key(F.col("conocido"))).checkpoint()
+    names = received.select("nombre").where(F.col("nombre").isNotNull()).distinct().withColumn(
+        "clave", name_key(F.col("nombre"))).checkpoint()
+    near = similar_names(names, known.select(F.col("similar").alias("clave")), "clave")
+    order = ["distinto", "distance", "alias"]
+    best = names.join(near, "clave").join(known, "similar").withColumn(
+        "distinto", F.col("nombre") != F.col("conocido")).groupBy("nombre", *order).agg(
+        F.count_distinct("id_pais").alias("candidatos"), F.min("id_pais").alias("id_pais")).groupBy("nombre").agg(
+        F.min(F.struct(*order, "candidatos", "id_pais")).alias("best"))
+    found = F.coalesce("best.candidatos", F.lit(0).cast("bigint"))
+    return received.join(best, "nombre", "left").select(
+        "id_nombre", "nombre", F.when(found == 1, F.col("best.id_pais")).alias("id_pais"),
+        F.col("best.distance").alias("distancia"), found.alias("candidatos"),
+        F.when(found == 1, "asignado").when(found > 1, "ambiguo").otherwise("desconocido").alias("estado"))
+
+
+def resolve_received_names(spark: SparkSession, source_dir: str, review_dir: str | None = None) -> DataFrame:
+    """Every received name with its country; ambiguous and unknown ones also go to a review list."""
+    s = Sources(spark, source_dir)
+    resolved = resolve_names(s.nombres_recibidos, s.paises, s.traducciones).checkpoint()
+    folder = review_dir or f"{job_folder(spark, 'name-review', source_dir)}/{uuid.uuid4().hex}"
+    resolved.where(F.col("estado") != "asignado").write.parquet(folder)
+    return resolved
+
 
 ALIAS_COMPONENTS_SQL = """
 WITH RECURSIVE e AS (

@@ -73,6 +73,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("nombre_origen", T.StringType(), False),
         ("nombre_destino", T.StringType(), False),
     ),
+    "nombres_recibidos": _struct(
+        ("id_nombre", T.LongType(), False),
+        ("nombre", T.StringType(), True),
+    ),
     "carga_envejecimiento": _struct(
         *[(c, T.StringType(), True) for c in (
             "id_pais", "nombre_pais", "capital", "continente", "region", "poblacion",
