@@ -2,7 +2,29 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+class AmbiguousLookup(RuntimeError):
+    """The columns of a lookup name several rows of the table looked up."""
+
+
+def lookup(df: DataFrame, table: DataFrame, on: list[str], key: str) -> DataFrame:
+    """``df`` with the ``key`` of the one row of ``table`` that equals it in all columns ``on``, nulls included.
+
+    Rows without such a row are left out.  The columns have to be unique in
+    ``table``, so that no row of ``df`` multiplies; otherwise AmbiguousLookup
+    is raised.
+    """
+    repeated = table.groupBy(*on).count().where("count > 1")
+    if not repeated.isEmpty():
+        raise AmbiguousLookup(f"{repeated.count()} combinations of {', '.join(on)} are not unique")
+    named = table.select(F.col(key), *[F.col(c).alias(f"__{c}") for c in on])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in on])
+    return df.join(named, same).drop(*[f"__{c}" for c in on])
 
 
 def left_join_splittable(left: DataFrame, right: DataFrame, on: str) -> DataFrame:

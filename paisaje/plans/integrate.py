@@ -209,9 +209,14 @@ def integrate(paises: DataFrame, ageing: DataFrame, costs: DataFrame, costos: Da
     return joined.select(*_reconciled_columns(typed)).where(complete())
 
 
-def integrated_from(s: Sources, typed: bool = True) -> DataFrame:
-    """Integrated rows of a source folder (``typed`` casts to warehouse types)."""
-    return integrate(s.paises, s.indicadores_envejecimiento, s.indicadores_poblacion_costos,
+def integrated_from(s: Sources, typed: bool = True, unify_names: bool = False) -> DataFrame:
+    """Integrated rows of a source folder (``typed`` casts to warehouse types).
+
+    ``unify_names`` translates the relational names as well, so that names in
+    both languages meet; relational rows that end in one name all stay.
+    """
+    paises = translate_column(s.paises, "nombre_pais", s.traducciones) if unify_names else s.paises
+    return integrate(paises, s.indicadores_envejecimiento, s.indicadores_poblacion_costos,
                      s.costos_turisticos, s.indice_big_mac, s.traducciones, typed=typed)
 
 
@@ -222,6 +227,20 @@ def integrate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrated_from(Sources(spark, source_dir))
 
 
+def integration_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The records behind each integrated row, and the source of every value that two sources can give."""
+    def origin(column: str, first: str, source: str) -> Column:
+        other = "documento" if source == "relacional" else "relacional"
+        return F.when(F.col(first).isNotNull(), source).otherwise(other).alias(f"origen_{column}")
+
+    records = ["id_pais", "id_registro_envejecimiento", "id_registro_costos", "id_costos", "id_big_mac"]
+    origins = [origin(c, c, "relacional") for c in ("capital", "continente", "region")] + [
+        origin("poblacion", "poblacion_pg", "relacional"), origin("comida", "comida_doc", "documento"),
+        origin("entretenimiento", "entretenimiento_doc", "documento")]
+    joined = joined_sources(Sources(spark, source_dir)).select(*records, *_reconciled_columns(typed=True), *origins)
+    return joined.where(complete()).drop(*INTEGRATED_COLUMNS)
+
+
 def reconcile_population_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each relational row with its two populations combined into one."""
     s = Sources(spark, source_dir)
@@ -360,6 +379,22 @@ integrated AS (
 
 INTEGRATED_ROWS_SQL = "WITH " + INTEGRATION_CTES + "SELECT * FROM integrated"
 
+LINEAGE_SQL = ("WITH " + INTEGRATION_CTES + """
+SELECT j.id_pais, j.id_registro_envejecimiento, j.id_registro_costos, j.id_costos, j.id_big_mac,
+       CASE WHEN j.capital IS NULL THEN 'documento' ELSE 'relacional' END AS origen_capital,
+       CASE WHEN j.continente IS NULL THEN 'documento' ELSE 'relacional' END AS origen_continente,
+       CASE WHEN j.region IS NULL THEN 'documento' ELSE 'relacional' END AS origen_region,
+       CASE WHEN j.poblacion_pg IS NULL THEN 'documento' ELSE 'relacional' END AS origen_poblacion,
+       CASE WHEN j.comida IS NULL THEN 'relacional' ELSE 'documento' END AS origen_comida,
+       CASE WHEN j.entretenimiento IS NULL THEN 'relacional' ELSE 'documento' END AS origen_entretenimiento
+FROM joined j
+WHERE j.pais IS NOT NULL AND coalesce(j.capital, j.capital_doc) IS NOT NULL
+  AND coalesce(j.continente, j.continente_doc) IS NOT NULL AND coalesce(j.region, j.region_doc) IS NOT NULL
+  AND coalesce(j.poblacion_pg, j.poblacion_doc) IS NOT NULL AND j.tasa_de_envejecimiento IS NOT NULL
+  AND j.hospedaje IS NOT NULL AND j.transporte IS NOT NULL AND j.precio_big_mac_usd IS NOT NULL
+  AND (j.comida IS NOT NULL OR j.costo_promedio_comida IS NOT NULL)
+  AND (j.entretenimiento IS NOT NULL OR j.costo_promedio_entretenimiento IS NOT NULL)""")
+
 RECONCILED_POPULATION_SQL = ("WITH " + INTEGRATION_CTES + """
 SELECT id_pais, id_registro_envejecimiento, id_registro_costos, poblacion_pg FROM relational""")
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paisaje.functions.numeric import money, sum_strict
+from paisaje.operators.joins import lookup
 from paisaje.operators.keys import dense_ids
 from paisaje.operators.quality import conform_violations, content_digest, duplicate_values, orphans, union_all
 from paisaje.plans.integrate import INTEGRATION_CTES, MONEY_COLUMNS, integrated_from
@@ -52,10 +53,15 @@ def dimension_from(integrated: DataFrame) -> DataFrame:
     return dense_ids(distinct, DIMENSION_COLUMNS, "id_pais").select("id_pais", *DIMENSION_COLUMNS)
 
 
-def fact_from(integrated: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Integrated rows keyed by every dimension row of the same name, with dense fact ids."""
-    keyed = integrated.join(dimension.select("nombre_pais", "id_pais"), "nombre_pais").select(
-        "id_pais", *MEASURES)
+def fact_from(integrated: DataFrame, dimension: DataFrame, exact: bool = False) -> DataFrame:
+    """Integrated rows keyed by every dimension row of the same name, with dense fact ids.
+
+    With ``exact`` each row is keyed by its own dimension row, the one with all
+    its attributes, and so gives exactly one fact.
+    """
+    keyed = lookup(integrated, dimension, DIMENSION_COLUMNS, "id_pais") if exact else integrated.join(
+        dimension.select("nombre_pais", "id_pais"), "nombre_pais")
+    keyed = keyed.select("id_pais", *MEASURES)
     return dense_ids(keyed, ["id_pais", *MEASURES], "id_hecho").select("id_hecho", "id_pais", *MEASURES)
 
 
@@ -127,9 +133,13 @@ def warehouse_checks(dim: DataFrame, fact: DataFrame) -> DataFrame:
     return union_all([null_keys, dupes, missing])
 
 
-def refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+            unify_names: bool = False) -> DataFrame:
     """Run the ETL and publish ``dim_pais`` and ``hechos_indicadores_pais`` together.
 
+    ``unify_names`` translates relational names like document names and ties
+    each fact to its exact dimension row.
+
     Order: refuse empty sources; integrate once (checkpointed); check target
     types; build and stage both tables in a new version folder; check keys and
     references on the staged files; publish with one commit record, unless the
@@ -146,13 +156,13 @@ def refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = No
     missing = [name for name in required if name not in present]
     if missing:
         raise RefreshRejected(f"sources {missing} are empty; the warehouse was not replaced")
-    raw = integrated_from(s, typed=False).checkpoint(eager=True)
+    raw = integrated_from(s, typed=False, unify_names=unify_names).checkpoint(eager=True)
     _reject_any(conform_violations(raw), store, "integrated rows do not fit the warehouse types")
     integrated = to_warehouse_types(raw)
 
     version = store.new_version("build")
     dim = store.write_table(version, DIMENSION, dimension_from(integrated))
-    fact = store.write_table(version, FACT, fact_from(integrated, dim))
+    fact = store.write_table(version, FACT, fact_from(integrated, dim, exact=unify_names))
     _reject_any(warehouse_checks(dim, fact), store, "staged warehouse breaks key rules")
     store.publish(version, f"{content_digest(dim)}-{content_digest(fact)}")
     return store.read(FACT)
@@ -163,6 +173,14 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh(spark, source_dir)
 
 
+def refresh_unified_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A warehouse of its own in which both languages meet; returns its facts with their countries' attributes."""
+    folder = job_folder(spark, "unified-warehouse", source_dir)
+    refresh(spark, source_dir, folder, unify_names=True)
+    dim, fact = WarehouseStore(spark, folder).read_pair()
+    return fact.join(dim, "id_pais").select("id_hecho", "id_pais", *DIMENSION_COLUMNS, *MEASURES)
+
+
 def refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resume a refresh that may have been stopped at any point.
 
@@ -213,3 +231,14 @@ star AS (
 DIMENSION_SQL = "WITH " + WAREHOUSE_CTES + "SELECT * FROM dim"
 FACT_SQL = "WITH " + WAREHOUSE_CTES + "SELECT * FROM fact"
 STAR_EXTRACT_SQL = "WITH " + WAREHOUSE_CTES + "SELECT * FROM star"
+
+UNIFIED_FACT_SQL = """
+WITH unified AS (
+  SELECT id_pais, coalesce(nombre_destino, nombre_pais) AS nombre_pais, capital, continente, region
+  FROM paises LEFT JOIN traducciones ON nombre_pais = nombre_origen),
+""" + WAREHOUSE_CTES.replace("FROM paises p", "FROM unified p") + """
+SELECT row_number() OVER (ORDER BY id_pais, poblacion, tasa_envejecimiento, costo_hospedaje_promedio, costo_comida_promedio,
+         costo_transporte_promedio, costo_entretenimiento_promedio, precio_big_mac) AS id_hecho, id_pais,
+       nombre_pais, capital, continente, region, poblacion, tasa_envejecimiento, costo_hospedaje_promedio,
+       costo_comida_promedio, costo_transporte_promedio, costo_entretenimiento_promedio, precio_big_mac
+FROM integrated JOIN dim USING (nombre_pais, capital, continente, region)"""
