@@ -73,6 +73,17 @@ SCHEMAS: dict[str, T.StructType] = {
         ("nombre_origen", T.StringType(), False),
         ("nombre_destino", T.StringType(), False),
     ),
+    "cambios_costos": _struct(
+        ("id_cambio", T.LongType(), False),
+        ("entrega", T.IntegerType(), False),
+        ("id_documento", T.StringType(), False),
+        ("version", T.LongType(), False),
+        ("operacion", T.StringType(), False),
+        ("campos", T.ArrayType(T.StringType()), True),
+        ("pais", T.StringType(), True),
+        *[(c, T.DoubleType(), True) for c in COST_CATEGORIES],
+        ("emitido_en", T.TimestampType(), True),
+    ),
     "nombres_recibidos": _struct(
         ("id_nombre", T.LongType(), False),
         ("nombre", T.StringType(), True),

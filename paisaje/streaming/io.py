@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,55 +29,61 @@ def document_stream(spark: SparkSession, source_dir: str, table: str,
     return reader.parquet(f"{source_dir.rstrip('/')}/{table}.parque[t]")
 
 
-class VersionedTable:
-    """A table whose every micro-batch writes a new version, published by a commit record."""
+class KeyedTable:
+    """A table split by the hash of its keys, of which an update writes only the parts it touches.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
+    Every update adds a commit record with the folder of each part, so readers
+    see all of its changes or none.  ``parts`` has to stay the same for a table.
+    """
 
-    def _commits(self) -> list[str]:
-        return [n for n in fs.list_names(self.spark, f"{self.root}/_commits")
-                if n.endswith(".json") and not n.startswith(".")]
+    PART = "__part"
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str], parts: int = 16):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.keys, self.number = keys, F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
 
     def committed(self, batch_id: int) -> bool:
         return fs.exists(self.spark, f"{self.root}/_commits/{batch_id:012d}.json")
 
-    def current_path(self) -> str | None:
-        names = self._commits()
-        if not names:
-            return None
-        return json.loads(fs.read_text(self.spark, f"{self.root}/_commits/{names[-1]}"))["path"]
+    def folders(self) -> dict[str, str]:
+        """The current folder of each part that has rows."""
+        names = [n for n in fs.list_names(self.spark, f"{self.root}/_commits")
+                 if n.endswith(".json") and not n.startswith(".")]
+        return json.loads(fs.read_text(self.spark, f"{self.root}/_commits/{names[-1]}")) if names else {}
 
-    def read(self, spark: SparkSession | None = None) -> DataFrame:
+    def read(self, spark: SparkSession | None = None, parts: list[str] | None = None) -> DataFrame:
+        """The table, or only some of its parts."""
         spark = spark or self.spark
-        path = self.current_path()
-        if path is None:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(path)
+        folders = [f for part, f in self.folders().items() if parts is None or part in parts]
+        return spark.read.schema(self.schema).parquet(*folders) if folders else spark.createDataFrame([], self.schema)
 
-    def publish(self, batch_id: int, df: DataFrame) -> None:
-        path = f"{self.root}/versions/{batch_id:012d}"
-        df.write.mode("overwrite").parquet(path)
-        fs.write_text_atomically(self.spark, f"{self.root}/_commits/{batch_id:012d}.json",
-                                 json.dumps({"path": path, "batch": batch_id}))
+    def update(self, batch_id: int, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the parts that the keys of ``rows`` belong to by ``merge(their current rows, rows)``, once per batch."""
+        if self.committed(batch_id):
+            return
+        rows = rows.persist()  # read for its parts and for its values
+        touched = [str(r[0]) for r in rows.select(self.number).distinct().collect()]  # at most all part numbers
+        merged = merge(self.read(rows.sparkSession, touched), rows).select(*self.schema.fieldNames())
+        folder = f"{self.root}/versions/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        merged.withColumn(self.PART, self.number).repartition(self.PART).write.partitionBy(self.PART).parquet(folder)
+        rows.unpersist()
+        written = {n.partition("=")[2]: f"{folder}/{n}" for n in fs.list_names(self.spark, folder) if "=" in n}
+        kept = {part: f for part, f in self.folders().items() if part not in touched}
+        fs.write_text_atomically(self.spark, f"{self.root}/_commits/{batch_id:012d}.json", json.dumps(kept | written))
 
 
 def _same_key(keys: list[str]):
     return reduce(lambda a, b: a & b, [F.col(f"__old.{k}").eqNullSafe(F.col(f"__new.{k}")) for k in keys])
 
 
-def keyed_upsert(table: VersionedTable, keys: list[str]):
+def keyed_upsert(table: KeyedTable):
     """foreachBatch function replacing rows by key (null keys match null keys)."""
+    def merge(current: DataFrame, new: DataFrame) -> DataFrame:
+        kept = current.alias("__old").join(new.alias("__new"), _same_key(table.keys), "left_anti")
+        return kept.unionByName(new)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(batch_id):
-            return
-        current = table.read(batch.sparkSession)
-        new = batch.select(*table.schema.fieldNames()).persist()  # used twice below
-        kept = current.alias("__old").join(new.alias("__new"), _same_key(keys), "left_anti")
-        table.publish(batch_id, kept.unionByName(new))
-        new.unpersist()
+        table.update(batch_id, batch.select(*table.schema.fieldNames()), merge)
     return apply
 
 

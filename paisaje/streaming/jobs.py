@@ -13,7 +13,7 @@ from paisaje.functions.numeric import nan_to_null
 from paisaje.plans.documents import FLAT_DOCS_CTE as _FLAT
 from paisaje.session import job_folder
 from paisaje.sources.tables import COST_CATEGORIES, Sources
-from paisaje.streaming.io import (AppendOnlyTable, VersionedTable, append_batches, document_stream,
+from paisaje.streaming.io import (AppendOnlyTable, KeyedTable, append_batches, document_stream,
                                   keyed_upsert, run_to_completion)
 
 APPROX_ACCURACY = 10_000
@@ -25,10 +25,10 @@ def _folder(spark: SparkSession, name: str, source_dir: str) -> str:
 
 
 def _run_keyed(spark: SparkSession, name: str, source_dir: str, aggregated: DataFrame,
-               schema: T.StructType, keys: list[str]) -> VersionedTable:
+               schema: T.StructType, keys: list[str]) -> KeyedTable:
     folder = _folder(spark, name, source_dir)
-    table = VersionedTable(spark, f"{folder}/table", schema)
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(keyed_upsert(table, keys))
+    table = KeyedTable(spark, f"{folder}/table", schema, keys)
+    writer = aggregated.writeStream.outputMode("update").foreachBatch(keyed_upsert(table))
     run_to_completion(writer, f"{folder}/checkpoint")
     return table
 

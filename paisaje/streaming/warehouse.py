@@ -30,7 +30,7 @@ from paisaje.plans.warehouse import DIMENSION_COLUMNS, MEASURES
 from paisaje.session import job_folder
 from paisaje.sources.tables import COST_CATEGORIES, Sources
 from paisaje.sources.warehouse_store import DIMENSION, FACT, WarehouseStore
-from paisaje.streaming.io import VersionedTable, document_stream, run_to_completion
+from paisaje.streaming.io import KeyedTable, document_stream, run_to_completion
 
 COST_STATE = T.StructType([
     T.StructField("pais", T.StringType()), T.StructField("_id", T.StringType()),
@@ -61,21 +61,20 @@ def _tagged_stream(spark: SparkSession, source_dir: str, max_files: int | None =
     return translate_column(costs.unionByName(bms), "pais", s.traducciones).where(F.col("pais").isNotNull())
 
 
-def _fold_state(table: VersionedTable, batch_rows: DataFrame, date_col: str, fields: list[str],
+def _fold_state(table: KeyedTable, batch_rows: DataFrame, date_col: str, fields: list[str],
                 batch_id: int) -> DataFrame:
-    if table.committed(batch_id):
-        # A replay after a stop between this fold and the warehouse commit:
-        # the state already holds this batch (folding is idempotent).
-        return table.read(batch_rows.sparkSession)
-    merged = table.read(batch_rows.sparkSession).unionByName(batch_rows.select("pais", *fields))
-    latest = latest_per_key(merged, "pais", [F.col(date_col).isNotNull(), F.col(date_col), F.col("_id")], fields)
-    table.publish(batch_id, latest)
+    """Fold a batch into the latest documents; one that was folded before its warehouse commit failed is skipped."""
+    def latest(current: DataFrame, new: DataFrame) -> DataFrame:
+        return latest_per_key(current.unionByName(new), "pais",
+                              [F.col(date_col).isNotNull(), F.col(date_col), F.col("_id")], fields)
+
+    table.update(batch_id, batch_rows.select("pais", *fields), latest)
     return table.read(batch_rows.sparkSession)
 
 
 def _apply_batch(spark: SparkSession, source_dir: str, folder: str):
-    cost_state = VersionedTable(spark, f"{folder}/state_costos", COST_STATE)
-    bm_state = VersionedTable(spark, f"{folder}/state_big_mac", BIG_MAC_STATE)
+    cost_state = KeyedTable(spark, f"{folder}/state_costos", COST_STATE, ["pais"])
+    bm_state = KeyedTable(spark, f"{folder}/state_big_mac", BIG_MAC_STATE, ["pais"])
     store = WarehouseStore(spark, f"{folder}/warehouse")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
