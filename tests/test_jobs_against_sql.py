@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from paisaje.plans import bootstrap, dictionary, documents, history, integrate, quality, reports
+from paisaje.plans import (append, bootstrap, dictionary, documents, history, integrate, price_history, quality, reports,
+                           warehouse)
 from paisaje.streaming import jobs as streaming
 from tests.conftest import assert_same
 
@@ -45,6 +46,11 @@ CASES = [
     (dictionary.alias_components, dictionary.ALIAS_COMPONENTS_SQL),
     (history.upsert_dimension_stable_keys, history.STABLE_KEYS_SQL),
     (history.dimension_history, history.DIMENSION_HISTORY_SQL),
+    (append.append_source_batches, append.APPENDED_RECORDS_SQL),
+    (price_history.discrepancy_by_edition, price_history.DISCREPANCIES_SQL),
+    (price_history.tourist_price_inflation, price_history.INFLATION_SQL),
+    (warehouse.refresh_unified_names, warehouse.UNIFIED_FACT_SQL),
+    (integrate.integration_lineage, integrate.LINEAGE_SQL),
 ]
 
 
