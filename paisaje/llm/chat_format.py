@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paisaje.llm.columns import let, running_totals
+from paisaje.llm.columns import cut, let, running_totals, wide
 
 #: Strings that public chat models read as controls; texts never keep them as they are.
 CONTROLS = ("<s>", "</s>", "<|endoftext|>", "<|im_start|>", "<|im_end|>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
@@ -99,6 +99,5 @@ def read_turns(formatted: Column, template: Template = Template()) -> Column:
 
 
 def read_loss(formatted: Column, loss: Column) -> Column:
-    """The texts under the loss mask; four bytes per character make each span a plain slice."""
-    return let(F.encode(formatted, "UTF-32"), lambda wide: F.transform(loss, lambda s: unescape(F.decode(
-        F.substring(wide, (4 * s["start"] + 1).cast("int"), (4 * (s["end"] - s["start"])).cast("int")), "UTF-32"))))
+    """The texts under the loss mask."""
+    return let(wide(formatted), lambda text: F.transform(loss, lambda s: unescape(cut(text, s["start"], s["end"]))))

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paisaje.llm.columns import let, matches, read_documents
+from paisaje.llm.columns import cut, let, matches, read_documents, running, wide
 
 
 class Part(NamedTuple):
@@ -42,6 +42,7 @@ PARTS = (
          0, 8, False),
 )
 REACH = 200
+_FAR = 1 << 40  # beyond any text
 MASK = "[secret]"
 
 
@@ -57,14 +58,29 @@ def _spans(text: Column) -> Column:
 
 
 def _linked(spans: Column) -> Column:
-    """Strong spans, and weak ones near a part with another role that includes or completes a secret."""
-    def complements(p: Column, q: Column) -> Column:
-        near = (q["start"] <= p["end"] + REACH) & (p["start"] <= q["end"] + REACH)
-        return near & (p["role"] != q["role"]) & ((p["role"] == "secret") | (q["role"] == "secret"))
+    """Strong spans, and weak ones near a part with another role that includes or completes a secret.
+
+    Spans are in the order of their starts.  One that starts earlier is near
+    if the furthest end so far is, and one that starts later if the next start is.
+    """
+    def sides(secret: bool) -> Column:
+        """For each span the furthest end before it and the next start after it, over secrets or over all others."""
+        def only(spans: Column, value: str) -> Column:
+            return F.transform(spans, lambda s: F.when((s["role"] == "secret") == secret, s[value].cast("long")))
+
+        return F.struct(running(only(spans, "end"), -REACH - 1, F.greatest).alias("ends"), F.reverse(
+            running(only(F.reverse(spans), "start"), _FAR, F.least)).alias("starts"))
+
+    def kept(secrets: Column, others: Column) -> Column:
+        def near(sides: Column, s: Column, i: Column) -> Column:
+            return (s["start"] <= sides["ends"][i] + REACH) | (sides["starts"][i] <= s["end"] + REACH)
+
+        marked = F.transform(spans, lambda s, i: F.when(
+            s["strong"] | F.when(s["role"] == "secret", near(others, s, i)).otherwise(near(secrets, s, i)), s))
+        return F.array_compact(marked)
 
     weak = F.exists(spans, lambda s: ~s["strong"])
-    kept = F.filter(spans, lambda p: p["strong"] | F.exists(spans, lambda q: complements(p, q)))
-    return F.when(weak, kept).otherwise(spans)
+    return F.when(weak, let(sides(True), lambda secrets: let(sides(False), lambda others: kept(secrets, others)))).otherwise(spans)
 
 
 def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -82,16 +98,16 @@ def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
 
 def mask_secrets(documents: DataFrame, text: str = "text", mask: str = MASK) -> DataFrame:
     """The documents with each secret (overlapping ones as one) replaced by ``mask``; columns stay as they were."""
-    def cut(state: Column, s: Column) -> Column:
-        apart = s["start"] >= state["at"]
-        gap = F.when(apart, F.concat(F.substring("__text", state["at"] + 1, s["start"] - state["at"]), F.lit(mask)))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.concat(state["out"], F.coalesce(gap, F.lit(""))).alias("out"))
-
     scanned = find_secrets(documents.select(F.struct("*").alias("__row"), F.col(text).alias("__text")), "__text")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("secrets", start, cut,
-                         lambda s: F.concat(s["out"], F.substring("__text", s["at"] + 1, F.char_length("__text"))))
+    ends = F.transform("secrets", lambda s: s["end"].cast("long"))
+
+    def replaced(letters: Column, before: Column) -> Column:
+        """The text between the secrets; ``before`` has the furthest end so far."""
+        parts = F.transform("secrets", lambda s, i: F.when(
+            s["start"] >= before[i], F.concat(cut(letters, before[i], s["start"]), F.lit(mask))).otherwise(""))
+        return F.concat(F.array_join(parts, ""), cut(letters, F.array_max(ends), F.char_length("__text")))
+
+    masked = let(wide(F.col("__text")), lambda letters: let(running(ends, 0, F.greatest), lambda before: replaced(letters, before)))
     return scanned.select(*[
         F.when(F.size("secrets") > 0, masked).otherwise(F.col("__text")).alias(c) if c == text
         else F.col("__row")[c].alias(c) for c in documents.columns])

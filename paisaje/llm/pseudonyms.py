@@ -8,17 +8,19 @@ Everything is an SQL expression on the text column.
 from __future__ import annotations
 
 from collections.abc import Callable
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paisaje.llm.columns import let, read_documents
 
+KEY_SETTING = "spark.paisaje.pseudonymKey"
 ROUNDS = 8
 #: Days from 1800-01-01 on that dates are permuted within: 400 years, 27 * 5411 days.
 FIRST_DAY, DAY_MODULI = "1800-01-01", (27, 5411)
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)"
 DATE = r"(?<![\d-])(?:18|19|20|21)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 PHONE = r"(?<![\d+])\+?\d{0,3}[ .-]?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)"
@@ -153,6 +155,11 @@ def pseudonymise(documents: DataFrame, key: str, text: str = "text") -> DataFram
     return done.select(*kept, F.coalesce("__new.n", F.lit(0)).alias("n_replaced"))
 
 
-def pseudonymise_documents(spark: SparkSession, source_dir: str, key: str = "change-me") -> DataFrame:
-    """Every document's text with its personal values replaced."""
+def pseudonymise_documents(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
+    """Every document's text with its personal values replaced.
+
+    The key comes from the setting KEY_SETTING unless it is given.  Without
+    either, each run has a key of its own, and only its own pseudonyms agree.
+    """
+    key = key or spark.conf.get(KEY_SETTING, None) or token_hex(32)
     return pseudonymise(read_documents(spark, source_dir).select("doc_id", "text"), key)
