@@ -167,16 +167,33 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bool
 def _word_codes(data: bytes) -> np.ndarray:
     """One number per token; the end mark of a text is a token too."""
     words = data.replace(END, b"\n ").split(b" ")[:-1]
-    return pd.util.hash_array(np.array(words, dtype=object), categorize=True)
+    return pd.util.hash_array(np.array(words, dtype=object), categorize=True) >> np.uint64(1)  # a bit is left for _counted
 
 
-def _counted(codes: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct codes and how often each occurs in ``training``."""
-    distinct = np.unique(codes)
-    seen, times = np.unique(training, return_counts=True)
-    counts = np.zeros(len(distinct), dtype=np.int64)
-    counts[np.searchsorted(distinct, seen)] = times
-    return distinct, counts
+def _counted(codes: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes and how often each occurs where ``learn`` holds."""
+    codes = np.sort(codes << np.uint64(1) | learn.astype(np.uint64))
+    first = np.flatnonzero(np.concatenate(([True], codes[1:] >> np.uint64(1) != codes[:-1] >> np.uint64(1))))
+    return codes[first] >> np.uint64(1), np.add.reduceat((codes & np.uint64(1)).astype(np.int64), first)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers, compressed byte place by byte place: the high ones hardly change."""
+    return zstandard.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+
+
+def _unpacked(data: bytes, kind: type = np.uint64) -> np.ndarray:
+    places = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
+
+
+def _pack_sorted(codes: np.ndarray) -> bytes:
+    """Sorted numbers by their differences."""
+    return _packed(np.diff(codes, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data), dtype=np.uint64)
 
 
 def _owned(strings: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -189,22 +206,20 @@ def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get().partitionId()
     for number, (keys, training, texts) in enumerate(_blocks(batches)):
         block, every = (task << 24) + number, b"".join(texts)
-        learned = b"".join(t for t, learn in zip(texts, training) if learn)
-        strings = [np.frombuffer(t, np.uint8) for t in texts]
-        codes = np.concatenate([strings_at(s) for s in strings])
-        own = np.repeat(np.array(training), [len(s) for s in strings])
-        found = [_counted(codes, codes[own]), _counted(_word_codes(every), _word_codes(learned))]
+        codes = np.concatenate([strings_at(np.frombuffer(t, np.uint8)) for t in texts])
+        found = [_counted(codes, np.repeat(training, [len(t) for t in texts])),
+                 _counted(_word_codes(every), np.repeat(training, [t.count(b" ") + 1 for t in texts]))]
         rows = [(block, -1, keys, zstandard.compress(every), b"")]
         for (distinct, counts), owner in zip(found, _owned(found[0][0], found[1][0])):
             for o in np.unique(owner).tolist():
                 mine = owner == o
-                rows.append((block, o, None, distinct[mine].tobytes(), counts[mine].tobytes()))
+                rows.append((block, o, None, _pack_sorted(distinct[mine]), _packed(counts[mine])))
         yield pd.DataFrame(rows, columns=["block", "owner", "keys", "codes", "counts"])
 
 
 def _merge(asks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    codes = np.concatenate([np.frombuffer(c, np.uint64) for c in asks["codes"]])
-    counts = np.concatenate([np.frombuffer(c, np.int64) for c in asks["counts"]])
+    codes = np.concatenate([_unpack_sorted(c) for c in asks["codes"]])
+    counts = np.concatenate([_unpacked(c, np.int64) for c in asks["counts"]])
     distinct, place = np.unique(codes, return_inverse=True)
     return distinct, np.bincount(place, weights=counts)
 
@@ -280,7 +295,7 @@ def score(documents: DataFrame, learn: str, key: str = "doc_id", text: str = "te
             bits = _mix(levels, None, None)
             bits = _mix(shared.value, bits, np.searchsorted(shared.value[0][0].codes, upper.codes)[place])
             counts = sum(np.log10(b) for b in bits)
-        values = [counts[np.searchsorted(codes, np.frombuffer(c, np.uint64))].astype(np.float32 if group[
+        values = [counts[np.searchsorted(codes, _unpack_sorted(c))].astype(np.float32 if group[
             "owner"].iloc[0] < OWNERS else np.float64).tobytes() for c in group["codes"]]
         return pd.DataFrame({"block": group["block"], "owner": group["owner"], "found": values})
 
@@ -293,16 +308,17 @@ def score(documents: DataFrame, learn: str, key: str = "doc_id", text: str = "te
         ends = np.flatnonzero(raw == END[0]) + 1
         codes = np.concatenate([strings_at(raw[a:b]) for a, b in zip(np.concatenate(([0], ends[:-1])), ends)])
         words = _word_codes(data)
-        distinct = np.unique(codes), np.unique(words)
+        (distinct_codes, code_at), (distinct_words, word_at) = (np.unique(c, return_inverse=True) for c in (codes, words))
         replies = dict(zip(found["owner"], found["found"]))
         values = []
-        for own, owner, form in zip(distinct, _owned(*distinct), (np.float32, np.float64)):
+        for own, owner, form in zip(
+                (distinct_codes, distinct_words), _owned(distinct_codes, distinct_words), (np.float32, np.float64)):
             value = np.empty(len(own))
             for o in np.unique(owner).tolist():
                 value[owner == o] = np.frombuffer(replies[o], form)
             values.append(value)
-        logs = values[0][np.searchsorted(distinct[0], codes)]
-        known = values[1][np.searchsorted(distinct[1], words)]
+        logs = values[0][code_at]
+        known = values[1][word_at]
         starts = np.concatenate(([0], ends[:-1]))
         blanks = np.cumsum((raw == 32) | (raw == END[0]))
         first = np.concatenate(([0], blanks[ends[:-1] - 1]))

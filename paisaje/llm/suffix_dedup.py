@@ -158,6 +158,14 @@ def repeated_windows(shared: np.ndarray, right: np.ndarray, left: list[bytes],
         yield back, own[np.bincount(place, weights=copies[own])[place] > 1]
 
 
+def _packed(row: tuple, schema: pa.Schema) -> bytes:
+    """One row, compressed: runs are mostly text and make up a good part of what is shuffled."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema))
+    return sink.getvalue().to_pybytes()
+
+
 def _find(documents: DataFrame) -> DataFrame:
     """(row, start, end) of the repeated strings; ``documents`` has row (a long) and text."""
     def list_anchors(batches):
@@ -188,15 +196,17 @@ def _find(documents: DataFrame) -> DataFrame:
                 own.sort()
                 same = [(text, before, list(copies)) for (text, before), copies in groupby(own, key=itemgetter(0, 1))]
                 shared, rest = front_code([i[0] for i in same])
-                rows.append((bucket, shared, rest, [i[1] for i in same], [len(i[2]) for i in same],
-                             [i[2] for i in own], [i[3] for i in own]))
+                rows.append((bucket, _packed((shared, rest, [i[1] for i in same], [len(i[2]) for i in same],
+                                              [i[2] for i in own], [i[3] for i in own]), runs)))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), runs)], schema=runs)
+                yield pa.RecordBatch.from_pydict(dict(zip(("bucket", "run"), zip(*rows))), pa.schema(
+                    [("bucket", pa.int64()), ("run", pa.binary())]))
 
-    runs = pa.schema([("bucket", pa.int64()), ("shared", pa.list_(pa.int32())), ("rest", pa.list_(pa.binary())),
+    runs = pa.schema([("shared", pa.list_(pa.int32())), ("rest", pa.list_(pa.binary())),
                       ("before", pa.list_(pa.binary())), ("copies", pa.list_(pa.int64())), ("row", pa.list_(pa.int64())), ("anchor", pa.list_(pa.int64()))])
 
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
+    def merge(packed: pd.DataFrame) -> pd.DataFrame:
+        group = pa.concat_tables([pa.ipc.open_stream(run).read_all() for run in packed["run"]]).to_pandas()
         offsets = np.concatenate(([0], np.cumsum([len(r) for r in group["rest"]])))
         before = [text for run in group["before"] for text in run]
         every_copies, row, anchor = (np.concatenate(group[c].tolist()) for c in ("copies", "row", "anchor"))
@@ -220,8 +230,7 @@ def _find(documents: DataFrame) -> DataFrame:
                              "end": anchor[copy] + np.repeat(every[last, 1], times) + LENGTH})
 
     return documents.join(wanted, "row").select("row", "text", "anchors").mapInArrow(
-        sort_suffixes, "bucket long, shared array<int>, rest array<binary>, before array<binary>, copies array<long>, "
-                       "row array<long>, anchor array<long>").groupBy("bucket").applyInPandas(merge, "row long, start long, end long")
+        sort_suffixes, "bucket long, run binary").groupBy("bucket").applyInPandas(merge, "row long, start long, end long")
 
 
 def remove_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
