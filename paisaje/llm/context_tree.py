@@ -29,7 +29,7 @@ from paisaje.session import checkpoint_root
 
 #: Context bytes, and bytes of text per block.
 DEPTH = 6
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 9_000_000
 #: Contexts are spread over this many owners by their two nearest bytes.
 OWNERS = 64
 END = b"\n"
@@ -179,11 +179,11 @@ def _counted(codes: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _packed(numbers: np.ndarray) -> bytes:
     """Numbers, compressed byte place by byte place: the high ones hardly change."""
-    return zstandard.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes(), 1)
 
 
 def _unpacked(data: bytes, kind: type = np.uint64) -> np.ndarray:
-    places = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    places = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(places.T).view(kind).ravel()
 
 
@@ -295,8 +295,8 @@ def score(documents: DataFrame, learn: str, key: str = "doc_id", text: str = "te
             bits = _mix(levels, None, None)
             bits = _mix(shared.value, bits, np.searchsorted(shared.value[0][0].codes, upper.codes)[place])
             counts = sum(np.log10(b) for b in bits)
-        values = [counts[np.searchsorted(codes, _unpack_sorted(c))].astype(np.float32 if group[
-            "owner"].iloc[0] < OWNERS else np.float64).tobytes() for c in group["codes"]]
+        form = np.float32 if group["owner"].iloc[0] < OWNERS else np.float64
+        values = [_packed(counts[np.searchsorted(codes, _unpack_sorted(c))].astype(form)) for c in group["codes"]]
         return pd.DataFrame({"block": group["block"], "owner": group["owner"], "found": values})
 
     answers = asks.groupBy("owner").applyInPandas(answer, "block long, owner long, found binary")
@@ -315,7 +315,7 @@ def score(documents: DataFrame, learn: str, key: str = "doc_id", text: str = "te
                 (distinct_codes, distinct_words), _owned(distinct_codes, distinct_words), (np.float32, np.float64)):
             value = np.empty(len(own))
             for o in np.unique(owner).tolist():
-                value[owner == o] = np.frombuffer(replies[o], form)
+                value[owner == o] = _unpacked(replies[o], form)
             values.append(value)
         logs = values[0][code_at]
         known = values[1][word_at]

@@ -19,6 +19,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -166,12 +167,18 @@ def _packed(row: tuple, schema: pa.Schema) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+@F.pandas_udf(T.BinaryType())
+def _compressed(texts: pd.Series) -> pd.Series:
+    """Texts as compressed UTF-8; they are shuffled twice."""
+    return texts.map(lambda t: zstandard.compress(t.encode("utf-8", "surrogatepass"), 1))
+
+
 def _find(documents: DataFrame) -> DataFrame:
-    """(row, start, end) of the repeated strings; ``documents`` has row (a long) and text."""
+    """(row, start, end) of the repeated strings; ``documents`` has row (a long) and text, compressed."""
     def list_anchors(batches):
         for batch in batches:
             for row, text in zip(batch.column(0), batch.column(1)):
-                found = np.unique(anchors((text.as_py() or "").encode("utf-8", "surrogatepass"))[:, :2], axis=0)
+                found = np.unique(anchors(zstandard.decompress(text.as_py()))[:, :2], axis=0)
                 if len(found):
                     hashes, times = np.unique(found[:, 0], return_counts=True)
                     yield pa.RecordBatch.from_pydict(
@@ -186,7 +193,7 @@ def _find(documents: DataFrame) -> DataFrame:
         for batch in batches:
             items: dict[int, list] = {}
             for row, text, chosen in zip(*(batch.column(i) for i in range(3))):
-                data, row = text.as_py().encode("utf-8", "surrogatepass"), row.as_py()
+                data, row = zstandard.decompress(text.as_py()), row.as_py()
                 found = anchors(data)
                 for h, a, first, last in found[np.isin(found[:, 0], chosen.values.to_numpy())].tolist():
                     first = max(first, a - _REACH)
@@ -254,7 +261,7 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
     checkpoint_root(documents.sparkSession)
     row = F.xxhash64(*[F.col(c) for c in documents.columns]) if documents.columns else F.lit(0)
     rows = documents.select(row.alias("__row"), F.struct("*").alias("__own"),
-                            F.coalesce(F.col(text), F.lit("")).alias("__text"))
+                            _compressed(F.coalesce(F.col(text), F.lit(""))).alias("__text"))
     spans = _find(rows.select(F.col("__row").alias("row"), F.col("__text").alias("text"))).groupBy(
         F.col("row").alias("__row")).agg(F.collect_set(F.struct("start", "end")).alias("__spans"))
 
@@ -263,7 +270,7 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         out = []
         for t, spans in zip(texts, found):
-            data, left, gaps = t.encode("utf-8", "surrogatepass"), None, 0
+            data, left, gaps = zstandard.decompress(t), None, 0
             if spans is not None and len(spans):
                 pairs = np.array([(s["start"], s["end"]) for s in spans])
                 left, gaps = remove_spans(data, pairs[:, 0], pairs[:, 1])
