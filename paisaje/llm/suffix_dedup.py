@@ -174,17 +174,17 @@ def _compressed(texts: pd.Series) -> pd.Series:
 
 
 def _find(documents: DataFrame) -> DataFrame:
-    """(row, start, end) of the repeated strings; ``documents`` has row (a long) and text, compressed."""
+    """(row, start, end) of the repeated strings; ``documents`` has row (a long), text and packed, the same compressed."""
     def list_anchors(batches):
         for batch in batches:
             for row, text in zip(batch.column(0), batch.column(1)):
-                found = np.unique(anchors(zstandard.decompress(text.as_py()))[:, :2], axis=0)
+                found = np.unique(anchors(text.as_py().encode("utf-8", "surrogatepass"))[:, :2], axis=0)
                 if len(found):
                     hashes, times = np.unique(found[:, 0], return_counts=True)
                     yield pa.RecordBatch.from_pydict(
                         {"row": np.full(len(hashes), row.as_py()), "anchor": hashes, "times": times})
 
-    listed = documents.mapInArrow(list_anchors, "row long, anchor long, times long").checkpoint()
+    listed = documents.select("row", "text").mapInArrow(list_anchors, "row long, anchor long, times long").checkpoint()
     repeated = listed.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").checkpoint()
     buckets = max(1, -(-(repeated.agg(F.sum("n")).first()[0] or 0) // PER_BUCKET))
     wanted = listed.join(repeated, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
@@ -236,7 +236,7 @@ def _find(documents: DataFrame) -> DataFrame:
         return pd.DataFrame({"row": row[copy], "start": anchor[copy] + np.repeat(every[first, 1], times),
                              "end": anchor[copy] + np.repeat(every[last, 1], times) + LENGTH})
 
-    return documents.join(wanted, "row").select("row", "text", "anchors").mapInArrow(
+    return documents.join(wanted, "row").select("row", "packed", "anchors").mapInArrow(
         sort_suffixes, "bucket long, run binary").groupBy("bucket").applyInPandas(merge, "row long, start long, end long")
 
 
@@ -260,9 +260,10 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
     """
     checkpoint_root(documents.sparkSession)
     row = F.xxhash64(*[F.col(c) for c in documents.columns]) if documents.columns else F.lit(0)
-    rows = documents.select(row.alias("__row"), F.struct("*").alias("__own"),
-                            _compressed(F.coalesce(F.col(text), F.lit(""))).alias("__text"))
-    spans = _find(rows.select(F.col("__row").alias("row"), F.col("__text").alias("text"))).groupBy(
+    whole = F.coalesce(F.col(text), F.lit(""))
+    rows = documents.select(row.alias("__row"), F.struct("*").alias("__own"), whole.alias("__text"),
+                            _compressed(whole).alias("__packed"))
+    spans = _find(rows.select(*[F.col(f"__{c}").alias(c) for c in ("row", "text", "packed")])).groupBy(
         F.col("row").alias("__row")).agg(F.collect_set(F.struct("start", "end")).alias("__spans"))
 
     @F.pandas_udf(T.StructType([T.StructField("bytes", T.BinaryType()), T.StructField("n_bytes", T.LongType()),
@@ -279,7 +280,7 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
         return pd.DataFrame(out, columns=["bytes", "n_bytes", "n_spans"])
 
     own = [F.col("__own")[c].alias(c) for c in documents.columns if c != "kept"]
-    return rows.join(spans, "__row", "left").select(*own, cut("__text", "__spans").alias("kept"))
+    return rows.join(spans, "__row", "left").select(*own, cut("__packed", "__spans").alias("kept"))
 
 
 def dedup_documents(spark: SparkSession, source_dir: str) -> DataFrame:
