@@ -29,8 +29,10 @@ MIN_EQUAL = 0.8
 SEEDS = ((0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 5, 6), (0, 1, 2, 6, 8, 9), (0, 1, 7, 9, 10, 11))
 #: Shorter items are everyday phrases: they are reported, but no reason to remove a document.
 LEAST_REMOVED = 5
-#: The filter of benchmark hashes takes 2 ** bits bits, at most 128 MB; a fuller one lets more hashes through to the join.
-LEAST_BITS, MOST_BITS = 16, 30
+#: The filter of benchmark hashes takes 2 ** bits bits, at most 64 MB; a fuller one lets more hashes through to the join.
+LEAST_BITS, MOST_BITS = 16, 29
+#: Each hash sets the filter's bits that its own bits from these places on name.
+PROBES = range(0, 36, 7)
 _FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, k, 1 << 64) | 1) for k in range(1, MIN_TOKENS + 1)]
 _BLANKED = bytes(c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
 _CACHED = 500_000
@@ -103,8 +105,10 @@ def _regions(schema: pa.Schema, seeds: tuple[tuple[int, ...], ...], widest: int,
             for row, name, text in zip(*batch.columns):
                 codes, hashes, places = words.of(text.as_py()), [], []
                 for found in seed_hashes(codes, seeds):
-                    slot = found >> np.uint64(64 - bits)
-                    at = np.flatnonzero(bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
+                    at = np.arange(len(found))
+                    for place in PROBES:
+                        slot = found[at] >> np.uint64(place) & np.uint64((1 << bits) - 1)
+                        at = at[(bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
                     hashes.append(found[at])
                     places.append(at)
                 at = np.concatenate(places)
@@ -144,9 +148,11 @@ def _passage(document: pd.Series, item: pd.Series, whole: pd.Series) -> pd.DataF
 
 
 def _filter(seeds: DataFrame, bits: int) -> bytes:
-    """A bitmap of the leading ``bits`` bits of all hashes, put together by Spark in pieces of 4 KB."""
-    slot = F.shiftrightunsigned("hash", 64 - bits) + 1
-    pieces = seeds.groupBy(F.bitmap_bucket_number(slot).alias("piece")).agg(
+    """A Bloom filter of all hashes with 2 ** ``bits`` bits, put together by Spark in pieces of 4 KB."""
+    slots = seeds.select(F.explode(F.array(*[
+        F.shiftrightunsigned("hash", place).bitwiseAND((1 << bits) - 1) for place in PROBES])).alias("slot"))
+    slot = F.col("slot") + 1
+    pieces = slots.groupBy(F.bitmap_bucket_number(slot).alias("piece")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bitmap"))
     bitmap = bytearray(1 << (bits - 3))
     for piece, part in pieces.toLocalIterator():
@@ -180,7 +186,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, key: str = "d
     widest, n_hashes, short = items.agg(F.max(size), F.sum(F.size("hashes")), F.collect_set(
         F.when(size < MIN_TOKENS, size))).first()
     seeds = tuple(s for n in [*sorted(short), MIN_TOKENS] for s in seeds_for(n))
-    bits = min(max((16 * (n_hashes or 0)).bit_length(), LEAST_BITS), MOST_BITS)
+    bits = min(max((32 * (n_hashes or 0)).bit_length(), LEAST_BITS), MOST_BITS)
 
     def hits(table: DataFrame, *columns: str) -> DataFrame:
         return table.select(*columns, F.explode(F.arrays_zip("hashes", "places")).alias("hit")).select(
