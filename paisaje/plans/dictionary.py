@@ -189,3 +189,73 @@ WITH RECURSIVE e AS (
 v AS (SELECT nombre_origen AS n FROM traducciones UNION SELECT nombre_destino FROM traducciones),
 reach(n, m) AS (SELECT n, n FROM v UNION SELECT r.n, e.b FROM reach r JOIN e ON r.m = e.a)
 SELECT n AS nombre, min(m) AS componente, count(*) AS tamano FROM reach GROUP BY n"""
+
+
+#: A country is proven for a name by this many documents, and by more than half of the name's documents.
+LEAST_PROOF = 3
+
+
+def repair_dictionary(documents: DataFrame, paises: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The dictionary corrected and completed: a name belongs to the country whose places its documents state.
+
+    A document supports every country with its capital, continent and region.
+    The country proven for a name is the one most of its documents support,
+    see LEAST_PROOF.  Entries without proof stay as they are.
+    """
+    places = ["capital", "continente", "region"]
+    stated = documents.select("_id", "pais", *places).dropna(subset=["pais", *places]).distinct().groupBy(
+        "pais", *places).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    totals = stated.groupBy("pais").agg(F.sum("n").alias("documentos"))
+    support = stated.join(paises.select("nombre_pais", *places).distinct(), places).where(
+        F.col("nombre_pais").isNotNull()).groupBy("pais", "nombre_pais").agg(F.sum("n").alias("apoyo")).checkpoint()
+    # A country supported by more than half may still share its place with another one.
+    proven = support.join(totals, "pais").where((F.col("apoyo") >= LEAST_PROOF) & (2 * F.col("apoyo") > F.col("documentos")))
+    leading = proven.groupBy("pais", "apoyo").agg(F.count(F.lit(1)).alias("n"), F.min("nombre_pais").alias("probado")).groupBy(
+        "pais").agg(F.max_by(F.struct("n", "probado"), "apoyo").alias("best")).where("best.n = 1").select(
+        F.col("pais").alias("nombre_origen"), F.col("best.probado").alias("probado"))
+
+    entries = dictionary.select("nombre_origen", F.col("nombre_destino").alias("anterior")).join(
+        leading, "nombre_origen", "full").where(F.col("anterior").isNotNull() | (F.col("probado") != F.col("nombre_origen")))
+    change = F.when(F.col("probado").isNull(), "sin prueba").when(F.col("anterior").isNull(), "nueva").when(
+        F.col("probado") == F.col("anterior"), "confirmada").otherwise("corregida")
+    repaired = entries.select("nombre_origen", "anterior", F.coalesce("probado", "anterior").alias("nombre_destino"),
+                              change.alias("cambio"))
+    none = F.lit(0).cast("bigint")
+    return repaired.join(totals.withColumnRenamed("pais", "nombre_origen"), "nombre_origen", "left").join(
+        support.select(F.col("pais").alias("nombre_origen"), F.col("nombre_pais").alias("nombre_destino"), "apoyo"),
+        ["nombre_origen", "nombre_destino"], "left").select(
+        "nombre_origen", "anterior", "nombre_destino", "cambio", F.coalesce("documentos", none).alias("documentos"),
+        F.coalesce("apoyo", none).alias("apoyo"))
+
+
+def repair_name_dictionary(spark: SparkSession, source_dir: str, repaired_dir: str | None = None) -> DataFrame:
+    """Every entry of the repaired dictionary with its evidence.
+
+    The dictionary itself is written as ``traducciones.parquet`` into a new
+    folder, in the form in which a refresh reads it from a source folder.
+    """
+    s = Sources(spark, source_dir)
+    repaired = repair_dictionary(s.costos_turisticos, s.paises, s.traducciones).checkpoint()
+    folder = repaired_dir or f"{job_folder(spark, 'repaired-dictionary', source_dir)}/{uuid.uuid4().hex}"
+    repaired.select("nombre_origen", "nombre_destino").write.parquet(f"{folder}/traducciones.parquet")
+    return repaired
+
+
+REPAIRED_DICTIONARY_SQL = """
+WITH d AS (SELECT DISTINCT _id, pais, capital, continente, region FROM costos_turisticos
+           WHERE pais IS NOT NULL AND capital IS NOT NULL AND continente IS NOT NULL AND region IS NOT NULL),
+total AS (SELECT pais, count(*) AS documentos FROM d GROUP BY pais),
+s AS (SELECT d.pais, p.nombre_pais, count(DISTINCT d._id) AS apoyo FROM d JOIN paises p USING (capital, continente, region)
+      WHERE p.nombre_pais IS NOT NULL GROUP BY ALL),
+proven AS (SELECT s.pais, s.nombre_pais FROM s JOIN total USING (pais)
+           WHERE apoyo >= 3 AND 2 * apoyo > documentos AND NOT EXISTS (
+             SELECT 1 FROM s o WHERE o.pais = s.pais AND o.nombre_pais <> s.nombre_pais AND o.apoyo >= s.apoyo)),
+e AS (SELECT coalesce(t.nombre_origen, p.pais) AS nombre_origen, t.nombre_destino AS anterior, p.nombre_pais AS probado
+      FROM traducciones t FULL JOIN proven p ON p.pais = t.nombre_origen
+      WHERE t.nombre_origen IS NOT NULL OR p.pais <> p.nombre_pais)
+SELECT e.nombre_origen, anterior, coalesce(probado, anterior) AS nombre_destino,
+       CASE WHEN probado IS NULL THEN 'sin prueba' WHEN anterior IS NULL THEN 'nueva'
+            WHEN probado = anterior THEN 'confirmada' ELSE 'corregida' END AS cambio,
+       coalesce(documentos, 0) AS documentos, coalesce(apoyo, 0) AS apoyo
+FROM e LEFT JOIN total ON total.pais = e.nombre_origen
+LEFT JOIN s ON s.pais = e.nombre_origen AND s.nombre_pais = coalesce(probado, anterior)"""

@@ -16,11 +16,15 @@ two aggregations over the star extract or the fact and dimension tables.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paisaje.functions.numeric import positive_log10, sum_strict
+from paisaje.operators.skyline import unbeaten
 from paisaje.operators.stats import box_stats, exact_median, exact_quantiles, flag_outliers, grouped_rank
 from paisaje.plans.warehouse import (COST_COLUMNS, WAREHOUSE_CTES, published_pair, star_from)
 from paisaje.session import job_folder
@@ -466,3 +470,21 @@ SELECT continente,
        count(*) AS paises
 FROM q WHERE costo_turistico_diario IS NOT NULL AND precio_big_mac IS NOT NULL
 GROUP BY ALL"""
+
+
+def unbeaten_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per continent the destinations that no other beats on all four travel costs, whichever matters most to a traveller."""
+    dim, fact = published_pair(spark, source_dir)
+    priced = fact.join(dim.select("id_pais", "nombre_pais", "continente"), "id_pais").where(
+        reduce(and_, [F.col(c) > 0 for c in COST_COLUMNS])).select("id_hecho", "nombre_pais", "continente", *COST_COLUMNS)
+    return unbeaten(priced, "continente", COST_COLUMNS)
+
+
+UNBEATEN_SQL = "WITH " + WAREHOUSE_CTES + """, r AS (
+  SELECT f.id_hecho, d.nombre_pais, d.continente, f.costo_hospedaje_promedio AS h, f.costo_comida_promedio AS c,
+         f.costo_transporte_promedio AS t, f.costo_entretenimiento_promedio AS e
+  FROM fact f JOIN dim d USING (id_pais)
+  WHERE d.continente IS NOT NULL AND h > 0 AND c > 0 AND t > 0 AND e > 0)
+SELECT * FROM r WHERE NOT EXISTS (
+  SELECT 1 FROM r o WHERE o.continente = r.continente AND o.h <= r.h AND o.c <= r.c AND o.t <= r.t AND o.e <= r.e
+    AND (o.h < r.h OR o.c < r.c OR o.t < r.t OR o.e < r.e))"""

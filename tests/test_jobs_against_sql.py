@@ -51,6 +51,8 @@ CASES = [
     (price_history.tourist_price_inflation, price_history.INFLATION_SQL),
     (warehouse.refresh_unified_names, warehouse.UNIFIED_FACT_SQL),
     (integrate.integration_lineage, integrate.LINEAGE_SQL),
+    (reports.unbeaten_destinations, reports.UNBEATEN_SQL),
+    (dictionary.repair_name_dictionary, dictionary.REPAIRED_DICTIONARY_SQL),
 ]
 
 
