@@ -6,6 +6,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paisaje.operators.quality import union_all
+
 #: Two names are similar at up to MOST_SLIPS slips, and one slip for each SLIP_LENGTH letters of the longer one.
 MOST_SLIPS, SLIP_LENGTH = 2, 4
 
@@ -41,30 +43,47 @@ def _shortened(name: Column) -> Column:
         F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.char_length(name))))
 
 
-def deletion_keys(name: Column) -> Column:
-    """Hashes of ``name`` with up to MOST_SLIPS letters left out, as many as a similar name can ask for.
+def deletion_keys(name: Column, most: int = MOST_SLIPS) -> Column:
+    """Hashes of ``name`` with up to ``most`` letters left out, as many as a similar name can ask for.
 
     Names that are some slips apart are equal once each has lost that many
-    letters at the right places.
+    letters at the right places.  ``most`` is at most MOST_SLIPS.
     """
-    most = F.least(F.lit(MOST_SLIPS), F.floor((F.char_length(name) + MOST_SLIPS) / SLIP_LENGTH))
-    one = F.when(most >= 1, F.array_distinct(_shortened(name))).otherwise(F.array().cast("array<string>"))
-    two = F.transform(F.array(one), lambda shorter: F.when(most >= 2, F.concat(
+    allowed = F.least(F.lit(most), F.floor((F.char_length(name) + MOST_SLIPS) / SLIP_LENGTH))
+    one = F.when(allowed >= 1, F.array_distinct(_shortened(name))).otherwise(F.array().cast("array<string>"))
+    two = F.transform(F.array(one), lambda shorter: F.when(allowed >= 2, F.concat(
         shorter, F.flatten(F.transform(F.filter(shorter, lambda s: s != ""), _shortened)))).otherwise(shorter))[0]
     return F.array_distinct(F.transform(F.concat(F.array(name), two), lambda s: F.xxhash64(s)))
 
 
-def similar_names(asked: DataFrame, known: DataFrame, name: str) -> DataFrame:
-    """(name, similar, distance) for every pair of distinct, non-empty names that are similar.
+def similar_names(asked: DataFrame, known: DataFrame, name: str, most: int = MOST_SLIPS) -> DataFrame:
+    """(name, similar, distance) for every pair of distinct, non-empty names that are similar at up to ``most`` slips.
 
     Both tables have a column ``name``.  Distance counts typing slips, see
     ``count_slips``; equal names are similar at distance 0.
     """
+    # Names are few bytes but much work: a given number of partitions keeps them from being merged into one task.
+    tasks = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def index(df: DataFrame, column: str) -> DataFrame:
-        names = df.select(F.col(name).alias(column)).where(F.col(column) != "").distinct()
-        return names.select(column, F.explode(deletion_keys(F.col(column))).alias("__key"))
+        names = df.select(F.col(name).alias(column)).where(F.col(column) != "").repartition(tasks, column).distinct()
+        return names.select(column, F.explode(deletion_keys(F.col(column), most)).alias("__key"))
 
     longer = F.greatest(F.char_length("__name"), F.char_length("similar"))
-    pairs = index(asked, "__name").join(index(known, "similar"), "__key").select("__name", "similar").distinct()
+    # The planner takes an index for as small as its names and would broadcast it; it has dozens of rows for each.
+    pairs = index(asked, "__name").join(index(known, "similar").hint("merge"), "__key").select("__name", "similar").distinct()
     return pairs.withColumn("distance", slips(F.col("__name"), F.col("similar"))).where(
-        (F.col("distance") <= MOST_SLIPS) & (SLIP_LENGTH * F.col("distance") <= longer)).withColumnRenamed("__name", name)
+        (F.col("distance") <= most) & (SLIP_LENGTH * F.col("distance") <= longer)).withColumnRenamed("__name", name)
+
+
+def nearest_names(asked: DataFrame, known: DataFrame, name: str) -> DataFrame:
+    """The rows of ``similar_names`` at the least distance of each asked name.
+
+    Only names without a nearer one are compared at more slips, so that the
+    many distant pairs of a large table of names are never made.
+    """
+    names, found = asked.select(name).distinct(), []
+    for most in range(MOST_SLIPS + 1):
+        found.append(similar_names(names, known, name, most).checkpoint())
+        names = names.join(found[-1], name, "left_anti")
+    return union_all(found)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paisaje.functions.names import name_key, translate_column
 from paisaje.operators.graph import connected_components, follow_chains
-from paisaje.operators.similar import similar_names, slips
+from paisaje.operators.similar import nearest_names, similar_names, slips
 from paisaje.session import job_folder
 from paisaje.sources.tables import Sources
 
@@ -114,9 +114,10 @@ def name_match_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Candidates never come from all pairs.  A document name is paired with the
     relational names that differ from it by case, accents or white space
-    (method 'forma') or by up to two typing slips ('errata'), and with those
-    containing its rarest word, the one shared by the fewest relational names
-    ('palabra').  The score is 1 - slips / longer length of the folded names.
+    (method 'forma') or by up to two typing slips ('errata').  A name without
+    any is paired with those containing its rarest word, the one shared by the
+    fewest relational names ('token'); they score less than any similar name.
+    The score is 1 - slips / longer length of the folded names.
     Returns (pais_documento, documentos, id_pais, nombre_pais, puntaje, metodo)
     for the best candidate of each name (ties: smallest id_pais).
     """
@@ -130,15 +131,16 @@ def name_match_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
     unmatched = translated.join(names, F.col("pais") == F.col("nombre_pais"), "left_anti")
     asked = unmatched.withColumn("clave", name_key(F.col("pais"))).checkpoint()
     known = names.withColumn("similar", name_key(F.col("nombre_pais"))).checkpoint()
-    near = similar_names(asked, known.select(F.col("similar").alias("clave")), "clave").withColumn(
+    near = nearest_names(asked, known.select(F.col("similar").alias("clave")), "clave").withColumn(
         "metodo", F.when(F.col("distance") == 0, "forma").otherwise("errata"))
 
     words = known.select("similar", F.explode(_tokens(F.col("similar"))).alias("__t")).distinct()
     frequency = words.groupBy("__t").agg(F.count(F.lit(1)).alias("__f"))
-    rarest = asked.select("clave", F.explode(_tokens(F.col("clave"))).alias("__t")).distinct().join(frequency, "__t").groupBy(
+    others = asked.join(near, "clave", "left_anti")
+    rarest = others.select("clave", F.explode(_tokens(F.col("clave"))).alias("__t")).distinct().join(frequency, "__t").groupBy(
         "clave").agg(F.min(F.struct("__f", "__t"))["__t"].alias("__t"))
     by_word = rarest.join(words, "__t").select("clave", "similar").withColumn(
-        "distance", slips(F.col("clave"), F.col("similar"))).withColumn("metodo", F.lit("palabra"))
+        "distance", slips(F.col("clave"), F.col("similar"))).withColumn("metodo", F.lit("token"))
     score = 1 - F.col("distance") / F.greatest(F.char_length("clave"), F.char_length("similar"))
     order = F.struct(-score, "metodo", "id_pais")
     best = near.unionByName(by_word).join(known, "similar").groupBy("clave").agg(F.min_by(

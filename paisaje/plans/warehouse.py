@@ -162,7 +162,8 @@ def refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = No
 
     version = store.new_version("build")
     dim = store.write_table(version, DIMENSION, dimension_from(integrated))
-    fact = store.write_table(version, FACT, fact_from(integrated, dim, exact=unify_names))
+    facts = fact_from(integrated, dim, exact=True) if unify_names else fact_from(integrated, dim)
+    fact = store.write_table(version, FACT, facts)
     _reject_any(warehouse_checks(dim, fact), store, "staged warehouse breaks key rules")
     store.publish(version, f"{content_digest(dim)}-{content_digest(fact)}")
     return store.read(FACT)

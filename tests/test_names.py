@@ -6,7 +6,7 @@ import random
 from functools import cache
 
 from paisaje.operators.graph import follow_chains
-from paisaje.operators.similar import count_slips, similar_names
+from paisaje.operators.similar import count_slips, nearest_names, similar_names
 from paisaje.plans.dictionary import resolve_names
 
 
@@ -42,6 +42,24 @@ def test_similar_names_match_brute_force(spark):
     assert all(count_slips(a, b) == slips(a, b) for a in list(asked)[:60] for b in list(names)[:60])
 
 
+def test_nearest_names_are_the_similar_ones_at_least_distance(spark):
+    rng = random.Random(5)
+    names = {"".join(rng.choices("abc", k=rng.randint(4, 10))) for _ in range(120)}
+    asked = spark.createDataFrame([(misspell(rng, misspell(rng, n)),) for n in names], "n string")
+    known = spark.createDataFrame([(n,) for n in names], "n string")
+    pairs = [tuple(r) for r in similar_names(asked, known, "n").collect()]
+    least = {a: min(d for x, _, d in pairs if x == a) for a, _, _ in pairs}
+    assert {tuple(r) for r in nearest_names(asked, known, "n").collect()} == {p for p in pairs if p[2] == least[p[0]]}
+
+
+def test_index_of_names_is_never_broadcast(spark, tmp_path):
+    # The names are a small file, from which the planner would take their far larger index to be small too.
+    spark.createDataFrame([(f"name{i:06d}",) for i in range(500)], "n string").write.parquet(f"{tmp_path}/names")
+    names = spark.read.parquet(f"{tmp_path}/names")
+    plan = similar_names(names, names, "n")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_planted_slips_find_their_country(spark):
     rng = random.Random(11)
     countries = sorted({"".join(rng.choice("bdfglmnprst") + rng.choice("aeiou") for _ in range(rng.randint(4, 7))).title()
