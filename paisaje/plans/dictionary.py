@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paisaje.functions.names import name_key, translate_column
 from paisaje.operators.graph import connected_components, follow_chains
-from paisaje.operators.similar import nearest_names, similar_names, slips
+from paisaje.operators.similar import nearest_names, slips
 from paisaje.session import job_folder
 from paisaje.sources.tables import Sources
 
@@ -162,7 +162,7 @@ def resolve_names(received: DataFrame, paises: DataFrame, dictionary: DataFrame)
     known = own.unionAll(aliases).withColumn("similar", name_key(F.col("conocido"))).checkpoint()
     names = received.select("nombre").where(F.col("nombre").isNotNull()).distinct().withColumn(
         "clave", name_key(F.col("nombre"))).checkpoint()
-    near = similar_names(names, known.select(F.col("similar").alias("clave")), "clave")
+    near = nearest_names(names, known.select(F.col("similar").alias("clave")), "clave")
     order = ["distinto", "distance", "alias"]
     best = names.join(near, "clave").join(known, "similar").withColumn(
         "distinto", F.col("nombre") != F.col("conocido")).groupBy("nombre", *order).agg(
