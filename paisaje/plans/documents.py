@@ -176,7 +176,7 @@ def document_price_anomalies(spark: SparkSession, source_dir: str, threshold: fl
     keys = ["continente", "categoria"]
     med = grouped_exact_quantiles(prices, keys, "precio", [0.5]).select(*keys, F.col("q")[0].alias("med"))
     dev = prices.join(med, keys).withColumn("__dev", F.abs(F.col("precio") - F.col("med")))
-    mad = grouped_exact_quantiles(dev, keys, "__dev", [0.5]).select(*keys, F.col("q")[0].alias("mad"))
+    mad = grouped_exact_quantiles(dev, keys, "__dev", [0.5], unbounded_values=True).select(*keys, F.col("q")[0].alias("mad"))
     scored = dev.join(mad, keys).where(F.col("mad") > 0).withColumn(
         "z", (F.col("precio") - F.col("med")) / (F.lit(1.4826) * F.col("mad")))
     return scored.where(F.abs(F.col("z")) > threshold).select("_id", "continente", "categoria", "precio", "z")

@@ -33,3 +33,11 @@ def test_document_jobs_never_gather_rows_in_one_partition(spark, small_dir):
                 documents.document_quality_report, approx.approx_top_document_countries):
         plan = _plan(job(spark, small_dir))
         assert "SinglePartition" not in plan, job.__name__
+
+
+def test_price_deviations_are_ranked_without_holding_a_group(spark, small_dir):
+    # Only the medians of the prices themselves, which have two decimals, may gather a group's distinct values.
+    from paisaje.plans.documents import document_price_anomalies
+
+    plan = document_price_anomalies(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "percentile(__dev" not in plan and plan.count("percentile(") <= 2 and "__first" in plan
