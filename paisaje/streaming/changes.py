@@ -1,10 +1,11 @@
 """Keeping the cost document collection current from a stream of changes.
 
-The stored log has the change that counts for each document and version, the
-document as it was at first being version 0.  A document is then the latest
-value of each of its fields: a whole document (``alta``) sets all of them, so
-whatever came before it no longer matters.  The same log gives the same
-documents in whatever order, and however often, its changes arrived.
+The stored collection is the documents as they were at first, and for each
+document changed since then one net change: the effect of all its changes.  A
+delivery stores the net changes of the documents that it touches and leaves all
+others as they are, so it costs what it brings and not what the collection
+holds.  The same log gives the same documents in whatever order, and however
+often, its changes arrived.
 """
 
 from __future__ import annotations
@@ -13,45 +14,56 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paisaje.functions.documents import flatten_cost_documents
 from paisaje.functions.numeric import nan_to_null
-from paisaje.plans.documents import distinct_cost_documents
 from paisaje.session import job_folder
 from paisaje.sources.tables import COST_CATEGORIES, SCHEMAS, Sources
-from paisaje.streaming.io import KeyedTable, document_stream, run_to_completion
+from paisaje.streaming.io import AppendOnlyTable, document_stream, run_to_completion
 
 FIELDS = ("pais", *COST_CATEGORIES)
 LOG = T.StructType([SCHEMAS["cambios_costos"][c] for c in ("id_documento", "version", "id_cambio", "operacion", "campos", *FIELDS)])
-DOCUMENTS = T.StructType([T.StructField("_id", T.StringType()), *[LOG[c] for c in FIELDS], LOG["version"]])
+FIRST = T.StructType([T.StructField("_id", T.StringType()), *[LOG[c] for c in FIELDS]])
+NET = T.StructType([*FIRST, *[LOG[c] for c in ("version", "operacion", "campos")], T.StructField("paso", T.LongType())])
 #: Updates that one micro-batch may make, one for each delivery in it.
 _STEPS = 10_000
 
 
-def _as_changes(documents: DataFrame) -> DataFrame:
-    """Documents as their own version 0."""
-    return distinct_cost_documents(documents, list(FIELDS)).select(
-        F.col("_id").alias("id_documento"), F.lit(0).cast("long").alias("version"), F.lit(0).cast("long").alias("id_cambio"),
-        F.lit("alta").alias("operacion"), F.array(*map(F.lit, FIELDS)).alias("campos"), *FIELDS)
+def net_changes(log: DataFrame) -> DataFrame:
+    """One change per document with the effect of all its changes in the log.
 
-
-def _newest(current: DataFrame, new: DataFrame) -> DataFrame:
-    """Of several changes with one version, the one with the greatest id."""
+    Of several changes with one version, the one with the greatest id counts.
+    """
     rest = [c for c in LOG.fieldNames() if c not in ("id_documento", "version")]
-    return current.unionByName(new).groupBy("id_documento", "version").agg(F.max_by(F.struct(*rest), "id_cambio").alias("c")).select(
+    counting = log.groupBy("id_documento", "version").agg(F.max_by(F.struct(*rest), "id_cambio").alias("c")).select(
         "id_documento", "version", "c.*")
-
-
-def current_documents(log: DataFrame) -> DataFrame:
-    """(_id, pais, prices, version) of the documents that exist after all changes of the log."""
     whole = F.col("operacion") == "alta"
 
-    def latest(field: str) -> Column:
-        named = F.coalesce(F.array_contains("campos", field), F.lit(False))
-        value = F.when(named, F.col(field) if field == "pais" else nan_to_null(F.col(field)))
-        return F.max_by(value, F.when(whole | ((F.col("operacion") == "cambio") & named), F.col("version"))).alias(field)
+    def named(field: str) -> Column:
+        return F.coalesce(F.array_contains("campos", field), F.lit(False))
 
-    exists = F.max_by(whole, F.when(F.col("operacion") != "cambio", F.col("version")))
-    return log.groupBy(F.col("id_documento").alias("_id")).agg(
-        *[latest(f) for f in FIELDS], F.max("version").alias("version"), exists.alias("exists")).where("exists").drop("exists")
+    def latest(field: str) -> Column:
+        value = F.when(named(field), F.col(field) if field == "pais" else nan_to_null(F.col(field)))
+        return F.max_by(value, F.when(whole | ((F.col("operacion") == "cambio") & named(field)), F.col("version"))).alias(field)
+
+    # Without a whole document or a deletion, only the fields that some change names differ from the first document.
+    changed = F.array_compact(F.array(*[F.when(F.max(named(f)), F.lit(f)) for f in FIELDS]))
+    last = F.max_by("operacion", F.when(F.col("operacion") != "cambio", F.col("version")))
+    return counting.groupBy(F.col("id_documento").alias("_id")).agg(
+        *[latest(f) for f in FIELDS], F.max("version").alias("version"),
+        F.coalesce(last, F.lit("cambio")).alias("operacion"), changed.alias("campos"))
+
+
+def current_documents(first: DataFrame, net: DataFrame) -> DataFrame:
+    """(_id, pais, prices, version) of the documents that exist after the latest net change of each."""
+    rest = [c for c in NET.fieldNames() if c not in ("_id", "paso")]
+    latest = net.groupBy("_id").agg(F.max_by(F.struct(*rest), "paso").alias("net"))
+    # Dealt out by id once, for removing the replays and for the join.
+    documents = first.repartition("_id").distinct().withColumn("version", F.lit(0).cast("long"))
+    whole = F.coalesce(F.col("net.operacion") == "alta", F.lit(False))
+    kept = F.col("version").isNotNull() & F.coalesce(F.col("net.operacion") == "cambio", F.lit(True))
+    fields = [F.when(whole | F.array_contains("net.campos", f), F.col(f"net.{f}")).otherwise(F.col(f)).alias(f) for f in FIELDS]
+    return documents.join(latest, "_id", "full_outer").where(whole | kept).select(
+        "_id", *fields, F.coalesce("net.version", "version").alias("version"))
 
 
 def follow_changes(spark: SparkSession, documents: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
@@ -61,16 +73,18 @@ def follow_changes(spark: SparkSession, documents: DataFrame, changes: DataFrame
     every delivery.  A restart with the same folder goes on where the last run
     stopped.  Unknown operations and field names do nothing.
     """
-    log = KeyedTable(spark, f"{folder}/log", LOG, ["id_documento"])
-    stored = KeyedTable(spark, f"{folder}/documents", DOCUMENTS, ["_id"])
+    first = AppendOnlyTable(spark, f"{folder}/first_documents", FIRST)
+    log = AppendOnlyTable(spark, f"{folder}/received_changes", LOG)
+    net = AppendOnlyTable(spark, f"{folder}/net_changes", NET)
 
     def step(number: int, new: DataFrame) -> None:
-        new = new.select(*LOG.fieldNames())
-        log.update(number, new, _newest)
-        # Both tables are split by the same ids, so the parts of the collection follow from the same parts of the log.
-        ids = new.select(F.col("id_documento").alias("_id"), *FIELDS, "version")
-        parts = [str(r[0]) for r in ids.select(stored.number).distinct().collect()]
-        stored.update(number, ids, lambda _, __: current_documents(log.read(new.sparkSession, parts)))
+        if net.committed(number):
+            return
+        if not log.committed(number):
+            log.append(number, new.select(*LOG.fieldNames()))
+        touched = new.select("id_documento").distinct()
+        history = log.read(new.sparkSession).join(touched, "id_documento", "left_semi")
+        net.append(number, net_changes(history).withColumn("paso", F.lit(number).cast("long")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(F.col("operacion").isin("alta", "cambio", "baja")).persist()
@@ -78,9 +92,10 @@ def follow_changes(spark: SparkSession, documents: DataFrame, changes: DataFrame
             step(1 + batch_id * _STEPS + i, batch.where(F.col("entrega") == delivery))
         batch.unpersist()
 
-    step(0, _as_changes(documents))
-    run_to_completion(changes.writeStream.foreachBatch(apply), f"{folder}/checkpoint")
-    return stored.read()
+    if not first.committed(0):
+        first.append(0, flatten_cost_documents(documents).select(*FIRST.fieldNames()))
+    run_to_completion(changes.writeStream.foreachBatch(apply), f"{folder}/progress")
+    return current_documents(first.read(), net.read())
 
 
 def stream_document_changes(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

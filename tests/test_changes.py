@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from paisaje.sources.tables import COST_ROOT, SCHEMAS
@@ -51,6 +52,20 @@ def test_any_order_and_any_repeats_give_the_same_documents(spark, documents, tmp
     assert {tuple(r) for r in result.collect()} == WANT
 
 
+def test_a_delivery_stores_only_the_documents_it_touches(spark, tmp_path):
+    price = {"hospedaje": {"precio_promedio_usd": 5.0}}
+    many = spark.createDataFrame([(str(i), "Alfa", None, None, None, None, price, None) for i in range(500)],
+                                 SCHEMAS["costos_turisticos"])
+    made_up = [change("7", 1, "cambio", comida=2.0), change("8", 1, "baja"), change("7", 2, "cambio", pais="Beta")]
+    rows = [(r[0], delivery, *r[2:]) for delivery, r in enumerate(made_up, 1)]
+    spark.createDataFrame(rows, SCHEMAS["cambios_costos"]).coalesce(1).write.parquet(str(tmp_path / "changes"))
+    stream = spark.readStream.schema(SCHEMAS["cambios_costos"]).parquet(str(tmp_path / "changes"))
+    result = {r._id: tuple(r)[1:] for r in follow_changes(spark, many, stream, str(tmp_path / "state")).collect()}
+    assert len(result) == 499 and result["7"] == ("Beta", 5.0, 2.0, None, None, 2) and result["9"][-1] == 0
+    written = [pq.ParquetFile(f).metadata.num_rows for f in (tmp_path / "state").rglob("*.parquet")]
+    assert sum(written) == 500 + 2 * len(rows)  # the first documents once; each change, and the document it touches
+
+
 def test_an_update_writes_only_the_parts_of_its_keys(spark, tmp_path):
     df = spark.createDataFrame([(str(i), i) for i in range(100)], "k string, v long")
     table = KeyedTable(spark, str(tmp_path / "t"), df.schema, ["k"])
