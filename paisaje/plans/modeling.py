@@ -101,20 +101,26 @@ def impute_prices(docs: DataFrame) -> DataFrame:
     present = category_rows(docs, ["_id", "pais", "continente"])
     by_country = grouped_exact_quantiles(present.where(F.col("pais").isNotNull()), ["pais", "categoria"],
                                          "precio", [0.5]).select("pais", "categoria", F.col("q")[0].alias("__mp"))
-    by_continent = grouped_exact_quantiles(present.where(F.col("continente").isNotNull()),
-                                           ["continente", "categoria"], "precio", [0.5]).select(
-        "continente", "categoria", F.col("q")[0].alias("__mc"))
+    # Null continents are left out by the join below: a filter here would keep Spark from reusing the documents' shuffle.
+    by_continent = grouped_exact_quantiles(present, ["continente", "categoria"], "precio", [0.5]).select(
+        F.col("continente").alias("__continente"), F.col("categoria").alias("__categoria"), F.col("q")[0].alias("__mc"))
     overall = grouped_exact_quantiles(present, ["categoria"], "precio", [0.5]).select(
         "categoria", F.col("q")[0].alias("__mg"))
-    levels = present.join(by_country, ["pais", "categoria"]).where(F.col("__mp") > 0).groupBy("_id").agg(
-        exact_median(F.col("precio") / F.col("__mp")).alias("nivel"))
-    missing = docs.select("_id", "pais", "continente", F.explode(F.array(*[
-        F.when(F.col(c).isNull(), F.lit(c)) for c in COST_CATEGORIES])).alias("categoria")).where(
-        F.col("categoria").isNotNull())
-    joined = (missing.join(by_country, ["pais", "categoria"], "left")
-              .join(by_continent, ["continente", "categoria"], "left")
-              .join(F.broadcast(overall), "categoria", "left")
-              .join(levels, "_id", "left"))
+    # Only documents that lack a price are joined, each once, with all medians of its country.
+    countries = by_country.groupBy("pais").agg(
+        F.map_from_entries(F.collect_list(F.struct("categoria", "__mp"))).alias("__medians"))
+    incomplete = docs.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in COST_CATEGORIES])).join(
+        countries, "pais", "left")
+    prices = incomplete.select("_id", "pais", "continente", "__medians", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("categoria"), F.col(c).alias("precio")) for c in COST_CATEGORIES])).alias("__p")).select(
+        "_id", "pais", "continente", "__p.*", F.col("__medians")[F.col("__p.categoria")].alias("__mp"))
+    missing = prices.groupBy("_id", "pais", "continente").agg(
+        exact_median(F.when(F.col("__mp") > 0, F.col("precio") / F.col("__mp"))).alias("nivel"),
+        F.collect_list(F.when(F.col("precio").isNull(), F.struct("categoria", "__mp"))).alias("__missing")).select(
+        "_id", "pais", "continente", "nivel", F.inline("__missing"))
+    same = F.col("continente").eqNullSafe(F.col("__continente")) & (F.col("categoria") == F.col("__categoria"))
+    joined = missing.join(by_continent, same & F.col("continente").isNotNull(), "left").join(
+        F.broadcast(overall), "categoria", "left")
     nivel = F.coalesce(F.col("nivel"), F.lit(1.0))
     return joined.select(
         "_id", "pais", "continente", "categoria",

@@ -84,3 +84,17 @@ def test_snapshot_diff_matches_the_two_builds(spark, small_dir):
     removed = facts.where(F.col("cambio") == "eliminado").agg(F.sum("veces")).first()[0] or 0
     assert new.count() - old.count() == added - removed
     assert rows_of(old) != rows_of(new) or (added == 0 and removed == 0)
+
+
+def test_imputation_reads_all_documents_only_to_find_medians(spark, capsys):
+    docs = spark.createDataFrame([("a", "Alfa", "Asia", 1.0, 2.0, None, 4.0), ("b", "Alfa", "Asia", 2.0, 4.0, 6.0, 8.0),
+                                  ("c", None, None, None, 3.0, None, None)],
+                                 "_id string, pais string, continente string, hospedaje double, comida double, "
+                                 "transporte double, entretenimiento double")
+    guesses = modeling.impute_prices(docs)
+    got = {(r._id, r.categoria): (r.precio_estimado, r.fuente, r.nivel) for r in guesses.collect()}
+    assert got["a", "transporte"] == (pytest.approx(6 * 2 / 3), "pais", pytest.approx(2 / 3))
+    assert got["c", "hospedaje"] == (1.5, "global", 1.0) and len(got) == 4
+    modeling.impute_prices(docs).explain()
+    # Once for each kind of median, and once for the documents that lack a price.
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 4
