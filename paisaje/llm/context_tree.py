@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paisaje.llm.columns import read_documents
-from paisaje.session import checkpoint_root
+from paisaje.session import checkpoint_root, shuffle_files_removed
 
 #: Context bytes, and bytes of text per block.
 DEPTH = 6
@@ -201,6 +201,24 @@ def _owned(strings: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return _owner(strings).astype(np.int64), (words % np.uint64(OWNERS)).astype(np.int64) + OWNERS
 
 
+def _distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct codes, and the place of each code among them; hashing beats sorting as most codes repeat."""
+    found, distinct = pd.factorize(codes)
+    order = np.argsort(distinct)
+    place = np.empty(len(order), dtype=np.int64)
+    place[order] = np.arange(len(order))
+    return distinct[order], place[found]
+
+
+def _by_owner(owners: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each owner with the places of what it owns, in order."""
+    places = np.argsort(owners.astype(np.uint16), kind="stable")
+    ends = np.cumsum(np.bincount(owners))
+    for owner, (start, end) in enumerate(zip(np.append(0, ends[:-1]), ends)):
+        if end > start:
+            yield owner, places[start:end]
+
+
 def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per block with its texts (owner -1), and a row per owner with the codes it is asked for."""
     task = TaskContext.get().partitionId()
@@ -211,8 +229,7 @@ def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  _counted(_word_codes(every), np.repeat(training, [t.count(b" ") + 1 for t in texts]))]
         rows = [(block, -1, keys, zstandard.compress(every), b"")]
         for (distinct, counts), owner in zip(found, _owned(found[0][0], found[1][0])):
-            for o in np.unique(owner).tolist():
-                mine = owner == o
+            for o, mine in _by_owner(owner):
                 rows.append((block, o, None, _pack_sorted(distinct[mine]), _packed(counts[mine])))
         yield pd.DataFrame(rows, columns=["block", "owner", "keys", "codes", "counts"])
 
@@ -279,8 +296,9 @@ def score(documents: DataFrame, learn: str, key: str = "doc_id", text: str = "te
     table = documents.select(key, F.coalesce(learn, F.lit(False)), text).mapInArrow(
         ask, f"block long, owner long, keys array<{kind}>, codes binary, counts binary").checkpoint()
     asks = table.where("owner >= 0").drop("keys")
-    parts = asks.groupBy("owner").applyInPandas(
-        _upper_part, "owner long, codes binary, counts binary, sums binary").collect()  # bounded by two-byte strings
+    with shuffle_files_removed(spark):  # the answers below deal the same rows out again
+        parts = asks.groupBy("owner").applyInPandas(
+            _upper_part, "owner long, codes binary, counts binary, sums binary").collect()  # bounded by two-byte strings
     totals = np.sum([np.frombuffer(p.counts) for p in parts if p.owner >= OWNERS] or [np.zeros(2)], axis=0)
     strings = [p for p in parts if p.owner < OWNERS]
     shared = spark.sparkContext.broadcast(_shared_levels(strings) if strings else [])
@@ -308,14 +326,14 @@ def score(documents: DataFrame, learn: str, key: str = "doc_id", text: str = "te
         ends = np.flatnonzero(raw == END[0]) + 1
         codes = np.concatenate([strings_at(raw[a:b]) for a, b in zip(np.concatenate(([0], ends[:-1])), ends)])
         words = _word_codes(data)
-        (distinct_codes, code_at), (distinct_words, word_at) = (np.unique(c, return_inverse=True) for c in (codes, words))
+        (distinct_codes, code_at), (distinct_words, word_at) = map(_distinct, (codes, words))
         replies = dict(zip(found["owner"], found["found"]))
         values = []
         for own, owner, form in zip(
                 (distinct_codes, distinct_words), _owned(distinct_codes, distinct_words), (np.float32, np.float64)):
             value = np.empty(len(own))
-            for o in np.unique(owner).tolist():
-                value[owner == o] = _unpacked(replies[o], form)
+            for o, mine in _by_owner(owner):
+                value[mine] = _unpacked(replies[o], form)
             values.append(value)
         logs = values[0][code_at]
         known = values[1][word_at]

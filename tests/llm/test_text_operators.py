@@ -151,6 +151,20 @@ def test_tree_counts_and_beats_token_frequencies(spark, docs, empty):
     assert context_tree.score(empty.selectExpr("doc_id", "text", "true learn"), "learn").count() == 0
 
 
+def test_tree_leaves_no_shuffle_files_of_its_counts(spark, docs, monkeypatch):
+    setting, seen = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", []
+    before, collect = spark.conf.get(setting), type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda df: seen.append(spark.conf.get(setting)) or collect(df))
+    context_tree.score(docs.selectExpr("doc_id", "text", "true learn"), "learn")
+    assert seen == ["true"] and spark.conf.get(setting) == before
+
+
+def test_distinct_codes_are_sorted_and_give_all_codes_back():
+    codes = np.array([7, 2 ** 63 + 1, 7, 0, 5, 0], np.uint64)
+    distinct, place = context_tree._distinct(codes)
+    assert distinct.tolist() == [0, 5, 7, 2 ** 63 + 1] and (distinct[place] == codes).all()
+
+
 def test_tree_probabilities_sum_to_one():
     data = np.frombuffer(b"abracadabra abracadabra\n", np.uint8)
     seen, counts = np.unique(context_tree.strings_at(data), return_counts=True)
