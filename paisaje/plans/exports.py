@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paisaje.functions.documents import cost_prices
 from paisaje.functions.numeric import nan_to_null
+from paisaje.operators.copies import distinct_by_key
 from paisaje.sources.tables import COST_CATEGORIES, read_document_export, read_table, table_path
 
 
@@ -27,6 +28,7 @@ def load_document_exports(spark: SparkSession, costs: str, big_mac: str, target_
     precios = read_table(spark, target_dir, "indice_big_mac").select(
         F.lit("big_mac").alias("coleccion"), "_id", "pais",
         nan_to_null(F.col("precio_big_mac_usd")).alias("precio_big_mac_usd"), F.col("fecha_publicacion").alias("fecha"))
-    return costos.unionByName(precios, allowMissingColumns=True).select(
+    documents = costos.unionByName(precios, allowMissingColumns=True).select(
         "coleccion", "_id", "pais", "capital", "continente", "region", "poblacion", *COST_CATEGORIES,
-        "precio_big_mac_usd", "fecha").distinct()
+        "precio_big_mac_usd", "fecha")
+    return distinct_by_key(documents, ["coleccion", "_id"])

@@ -42,6 +42,17 @@ def test_accented_and_plain_exports_give_the_same_rows(spark, tmp_path):
     assert loaded[0]["costos", "3"]["capital"] == "Solo" and loaded[0]["big_mac", "1"]["precio_big_mac_usd"] == 4.5
 
 
+def test_exports_compare_only_documents_whose_id_repeats(spark, tmp_path):
+    for name in ("costs", "prices"):
+        lines = [json.dumps({"_id": str(i), "pais": "Alfa"}) for i in [*range(50), 7]]
+        (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
+    df = load_document_exports(spark, str(tmp_path / "costs"), str(tmp_path / "prices"), str(tmp_path / "tables"))
+    assert df.count() == 100
+    plan = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    whole = next(i for i, step in enumerate(plan) if "Aggregate [" in step and "hospedaje" in step)
+    assert any("Filter" in step and "getbit" in step for step in plan[whole + 1:whole + 3])
+
+
 def test_csv_fields_may_hold_line_breaks(spark, tmp_path):
     (tmp_path / "batch.csv").write_text('a,b,c,d,e,f,g\n1,"Alfa\ndel ""Sur""",,,,5.0,7\n2,Beta,,,,,\n', encoding="utf-8")
     rows = read_csv_text(spark, str(tmp_path / "batch.csv"), AGEING_FIELDS, multi_line=True).collect()

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from paisaje.operators import copies
 from paisaje.operators.graph import connected_components, follow_chains
 from paisaje.operators.keys import dense_ids
 from paisaje.operators.stats import box_stats, exact_quantiles
@@ -168,3 +169,14 @@ def test_rank_quantiles_when_groups_span_many_partitions(spark):
     for g in ("hot", "cold"):
         assert got[g] == pytest.approx([float(pdf[pdf.g == g].v.dropna().quantile(p)) for p in probs])
     assert got[None] == pytest.approx([7.0] * len(probs))
+
+
+@pytest.mark.parametrize("marks", [copies._MARKS, 64])
+def test_distinct_by_key_drops_whole_copies_only(spark, monkeypatch, marks):
+    monkeypatch.setattr(copies, "_MARKS", marks)
+    rng = random.Random(marks)
+    rows = [(rng.choice(["b", None]), k, rng.choice([1.5, None])) for k in [*range(3000), *range(0, 3000, 3), *[7] * 200]]
+    rows += rows[:1500] + [(None, None, None)] * 3
+    df = spark.createDataFrame(rows, "a string, k int, v double")
+    found = [tuple(r) for r in copies.distinct_by_key(df, ["a", "k"]).collect()]
+    assert len(found) == len(set(found)) and set(found) == set(rows)
